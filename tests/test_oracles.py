@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck_connection
-from tillsight.plans import reports, sales, shifts
+from tillsight.plans import leaderboard, quality, reports, sales, shifts
 
 CASES = [
     (sales.item_counts, sales.ITEM_COUNTS_SQL),
@@ -45,6 +45,22 @@ CASES = [
     (shifts.overnight_shift_splits, shifts.OVERNIGHT_SHIFT_SPLITS_SQL),
     (reports.busy_hours_report, reports.BUSY_HOURS_REPORT_SQL),
     (reports.sales_questions_report, reports.SALES_QUESTIONS_REPORT_SQL),
+    (quality.pos_column_profile, quality.POS_COLUMN_PROFILE_SQL),
+    (quality.off_grid_lines, quality.OFF_GRID_LINES_SQL),
+    (quality.unknown_item_lines, quality.UNKNOWN_ITEM_LINES_SQL),
+    (quality.item_text_mismatches, quality.ITEM_TEXT_MISMATCHES_SQL),
+    (quality.namesake_employees, quality.NAMESAKE_EMPLOYEES_SQL),
+    (quality.repeated_pos_rows, quality.REPEATED_POS_ROWS_SQL),
+    (quality.late_arrival_summary, quality.LATE_ARRIVAL_SUMMARY_SQL),
+    (quality.refunds_by_location_month, quality.REFUNDS_BY_LOCATION_MONTH_SQL),
+    (quality.off_menu_sales, quality.OFF_MENU_SALES_SQL),
+    (quality.daily_location_sales, quality.DAILY_LOCATION_SALES_SQL),
+    (quality.item_revenue_by_month, quality.ITEM_REVENUE_BY_MONTH_SQL),
+    (leaderboard.latest_agent_scores, leaderboard.LATEST_AGENT_SCORES_SQL),
+    (leaderboard.podium, leaderboard.PODIUM_SQL),
+    (leaderboard.podium_slots, leaderboard.PODIUM_SLOTS_SQL),
+    (leaderboard.medal_table, leaderboard.MEDAL_TABLE_SQL),
+    (leaderboard.employee_sales_podium, leaderboard.EMPLOYEE_SALES_PODIUM_SQL),
 ]
 
 
