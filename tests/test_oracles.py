@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck_connection
-from tillsight.plans import leaderboard, quality, reports, sales, shifts
+from tillsight.plans import ingest, leaderboard, quality, reports, sales, shifts
 
 CASES = [
     (sales.item_counts, sales.ITEM_COUNTS_SQL),
@@ -61,6 +61,10 @@ CASES = [
     (leaderboard.podium_slots, leaderboard.PODIUM_SLOTS_SQL),
     (leaderboard.medal_table, leaderboard.MEDAL_TABLE_SQL),
     (leaderboard.employee_sales_podium, leaderboard.EMPLOYEE_SALES_PODIUM_SQL),
+    (ingest.ingest_pos_csv, ingest.INGEST_POS_CSV_SQL),
+    (ingest.pos_csv_quarantine, ingest.POS_CSV_QUARANTINE_SQL),
+    (ingest.load_pos_table, ingest.LOAD_POS_TABLE_SQL),
+    (ingest.load_pos_files_once, ingest.LOAD_POS_FILES_ONCE_SQL),
 ]
 
 
