@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck_connection
-from tillsight.plans import ingest, leaderboard, quality, reports, sales, shifts
+from tillsight.plans import enrichment, ingest, leaderboard, quality, questions, reports, sales, shifts
 
 CASES = [
     (sales.item_counts, sales.ITEM_COUNTS_SQL),
@@ -65,6 +65,16 @@ CASES = [
     (ingest.pos_csv_quarantine, ingest.POS_CSV_QUARANTINE_SQL),
     (ingest.load_pos_table, ingest.LOAD_POS_TABLE_SQL),
     (ingest.load_pos_files_once, ingest.LOAD_POS_FILES_ONCE_SQL),
+    (enrichment.flagged_fields, enrichment.FLAGGED_FIELDS_SQL),
+    (enrichment.parse_responses, enrichment.PARSE_RESPONSES_SQL),
+    (enrichment.validate_model_replies, enrichment.VALIDATE_MODEL_REPLIES_SQL),
+    (enrichment.enrichment_status_summary, enrichment.ENRICHMENT_STATUS_SUMMARY_SQL),
+    (enrichment.apply_record_corrections, enrichment.APPLY_RECORD_CORRECTIONS_SQL),
+    (questions.read_only_draft_check, questions.READ_ONLY_DRAFT_CHECK_SQL),
+    (questions.draft_attempt_summary, questions.DRAFT_ATTEMPT_SUMMARY_SQL),
+    (questions.question_answer_log, questions.QUESTION_ANSWER_LOG_SQL),
+    (questions.chart_readiness, questions.CHART_READINESS_SQL),
+    (questions.suggest_charts, questions.SUGGEST_CHARTS_SQL),
 ]
 
 

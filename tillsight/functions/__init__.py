@@ -1,6 +1,6 @@
 """Column-expression helpers; all are Spark built-ins, so they stay in generated code."""
 
-from tillsight.functions.timecols import (hours_between, medal, month_start,
+from tillsight.functions.timecols import (exact_sum, hours_between, medal, month_start,
                                           quarter_hour_floor, seconds_between)
 
-__all__ = ["hours_between", "medal", "month_start", "quarter_hour_floor", "seconds_between"]
+__all__ = ["exact_sum", "hours_between", "medal", "month_start", "quarter_hour_floor", "seconds_between"]

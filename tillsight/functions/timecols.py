@@ -37,3 +37,12 @@ def medal(rank) -> Column:
     return (F.when(r == 1, F.lit("gold"))
              .when(r == 2, F.lit("silver"))
              .when(r == 3, F.lit("bronze")))
+
+
+def exact_sum(c) -> Column:
+    """Sum of a DOUBLE money column computed in DECIMAL(38, 9), returned as DOUBLE.
+
+    Decimal addition does not depend on the order rows arrive in, so totals are
+    identical across partitionings and task retries, unlike a floating sum.
+    """
+    return F.sum(_col(c).cast("decimal(38,9)")).cast("double")

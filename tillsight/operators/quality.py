@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions import month_start, quarter_hour_floor, seconds_between
+from tillsight.functions import exact_sum, month_start, quarter_hour_floor, seconds_between
 from tillsight.schema import POS_LINE_COLUMNS
 
 LATE_AFTER_HOURS = 2
@@ -94,7 +94,7 @@ def refunds_by_location_month(lines: DataFrame) -> DataFrame:
     return (lines.where(F.col("ts").isNotNull() & F.col("location").isNotNull() & price.isNotNull())
                  .groupBy("location", month_start("ts").alias("month_start"))
                  .agg(F.count_if(price == 0).alias("n_zero"), F.count_if(price < 0).alias("n_negative"),
-                      F.sum(F.when(price < 0, price).otherwise(F.lit(0.0))).alias("refund_amount"))
+                      exact_sum(F.when(price < 0, price).otherwise(F.lit(0.0))).alias("refund_amount"))
                  .where((F.col("n_zero") + F.col("n_negative")) > 0))
 
 

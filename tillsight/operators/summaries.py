@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions import month_start
+from tillsight.functions import exact_sum, month_start
 
 
 def daily_location_sales(lines: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def daily_location_sales(lines: DataFrame) -> DataFrame:
     """
     base = lines.where(F.col("ts").isNotNull() & F.col("location").isNotNull())
     per_basket = (base.groupBy(F.to_date("ts").alias("sale_date"), "location", "employee_id", "ts")
-                      .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev")))
+                      .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("decimal(38,9)")).alias("rev")))
     per_employee = (per_basket.groupBy("sale_date", "location", "employee_id")
                               .agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"),
                                    F.count(F.lit(1)).alias("baskets")))
@@ -26,7 +26,7 @@ def daily_location_sales(lines: DataFrame) -> DataFrame:
                         .agg(F.sum("n").cast("bigint").alias("n_lines"),
                              F.coalesce(F.sum(F.when(F.col("employee_id").isNotNull(), F.col("baskets"))),
                                         F.lit(0)).cast("bigint").alias("n_baskets"),
-                             F.coalesce(F.sum("rev"), F.lit(0.0)).alias("revenue"),
+                             F.coalesce(F.sum("rev").cast("double"), F.lit(0.0)).alias("revenue"),
                              F.count("employee_id").alias("n_employees")))
 
 
@@ -38,6 +38,6 @@ def item_revenue_by_month(lines: DataFrame, menu: DataFrame) -> DataFrame:
     monthly = (lines.where(F.col("ts").isNotNull() & F.col("item_id").isNotNull())
                     .groupBy(month_start("ts").alias("month_start"), "item_id")
                     .agg(F.count(F.lit(1)).alias("n_lines"),
-                         F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")))
+                         F.coalesce(exact_sum("price"), F.lit(0.0)).alias("revenue")))
     return (monthly.join(menu.select("item_id", "item", "menu_group"), "item_id", "left")
                    .select("month_start", "item_id", "item", "menu_group", "n_lines", "revenue"))

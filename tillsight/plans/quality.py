@@ -117,7 +117,7 @@ FROM pos_lines GROUP BY 1
 REFUNDS_BY_LOCATION_MONTH_SQL = """
 SELECT location, CAST(date_trunc('month', ts) AS DATE) AS month_start,
        COUNT(*) FILTER (WHERE price = 0) AS n_zero, COUNT(*) FILTER (WHERE price < 0) AS n_negative,
-       SUM(CASE WHEN price < 0 THEN price ELSE 0.0 END) AS refund_amount
+       CAST(SUM(CAST(CASE WHEN price < 0 THEN price ELSE 0.0 END AS DECIMAL(38, 9))) AS DOUBLE) AS refund_amount
 FROM pos_lines WHERE ts IS NOT NULL AND location IS NOT NULL AND price IS NOT NULL
 GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE price <= 0) > 0
 """
@@ -133,13 +133,13 @@ GROUP BY 1, 2
 DAILY_LOCATION_SALES_SQL = """
 SELECT CAST(ts AS DATE) AS sale_date, location, COUNT(*) AS n_lines,
        COUNT(DISTINCT CASE WHEN employee_id IS NOT NULL THEN (ts, employee_id) END) AS n_baskets,
-       COALESCE(SUM(price), 0.0) AS revenue, COUNT(DISTINCT employee_id) AS n_employees
+       COALESCE(CAST(SUM(CAST(price AS DECIMAL(38, 9))) AS DOUBLE), 0.0) AS revenue, COUNT(DISTINCT employee_id) AS n_employees
 FROM pos_lines WHERE ts IS NOT NULL AND location IS NOT NULL GROUP BY 1, 2
 """
 
 ITEM_REVENUE_BY_MONTH_SQL = """
 WITH m AS (SELECT CAST(date_trunc('month', ts) AS DATE) AS month_start, item_id, COUNT(*) AS n_lines,
-                  COALESCE(SUM(price), 0.0) AS revenue
+                  COALESCE(CAST(SUM(CAST(price AS DECIMAL(38, 9))) AS DOUBLE), 0.0) AS revenue
            FROM pos_lines WHERE ts IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2)
 SELECT m.month_start, m.item_id, mi.item, mi.menu_group, m.n_lines, m.revenue
 FROM m LEFT JOIN menu_items mi ON m.item_id = mi.item_id
