@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck_connection
-from tillsight.plans import enrichment, ingest, leaderboard, quality, questions, reports, sales, shifts
+from tillsight.plans import approx, enrichment, ingest, leaderboard, quality, questions, reports, sales, shifts
 
 CASES = [
     (sales.item_counts, sales.ITEM_COUNTS_SQL),
@@ -75,6 +75,8 @@ CASES = [
     (questions.question_answer_log, questions.QUESTION_ANSWER_LOG_SQL),
     (questions.chart_readiness, questions.CHART_READINESS_SQL),
     (questions.suggest_charts, questions.SUGGEST_CHARTS_SQL),
+    (approx.approx_top_items_by_location, approx.APPROX_TOP_ITEMS_BY_LOCATION_SQL),
+    (approx.employee_identity_clusters, approx.EMPLOYEE_IDENTITY_CLUSTERS_SQL),
 ]
 
 
