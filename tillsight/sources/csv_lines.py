@@ -107,7 +107,7 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     Each till file is read whole (a till file holds one day of one till, a
     bounded size) so that line numbers are exact; files spread over tasks.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     lines = F.split(F.regexp_replace(F.col("value"), "\n\\z", ""), "\n")
     return files.select("file_name", F.posexplode(lines).alias("pos", "line")) \
