@@ -83,25 +83,32 @@ def merge_intervals(intervals: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFra
                     .select("employee_id", "session_start", "session_end", "n_lines"))
 
 
-def sale_line_handler(out: str):
-    """foreachBatch handler writing late rows, hourly counts, basket counts and sessions of a batch."""
+SALE_OUTPUTS = {"late_rows": late_rows, "hourly_counts": hourly_partials, "basket_counts": basket_partials,
+                "sessions": session_intervals}
+
+
+def sale_line_handler(out: str, outputs=tuple(SALE_OUTPUTS)):
+    """foreachBatch handler writing the chosen outputs (late rows, hourly, basket and session partials)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(late_rows(batch), f"{out}/late_rows", batch_id)
-            write_batch(hourly_partials(batch), f"{out}/hourly_counts", batch_id)
-            write_batch(basket_partials(batch), f"{out}/basket_counts", batch_id)
-            write_batch(session_intervals(batch), f"{out}/sessions", batch_id)
+            for name in outputs:
+                write_batch(SALE_OUTPUTS[name](batch), f"{out}/{name}", batch_id)
         finally:
             batch.unpersist()
     return handle
 
 
 def start_sale_line_streams(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            max_files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Stream landed sale-line files from ``source`` into the late, hourly, basket and session tables."""
+                            max_files_per_batch: int | None = None, available_now: bool = True,
+                            outputs=tuple(SALE_OUTPUTS)) -> StreamingQuery:
+    """Stream landed sale-line files from ``source`` into the chosen output tables under ``out``.
+
+    ``outputs`` picks among ``late_rows``, ``hourly_counts``, ``basket_counts``
+    and ``sessions``; one query per set of outputs shares a single read of each file.
+    """
     stream = stream_files(spark, source, POS_LINE_SCHEMA, max_files_per_batch)
-    return start(stream, sale_line_handler(out), checkpoint, available_now)
+    return start(stream, sale_line_handler(out, tuple(outputs)), checkpoint, available_now)
 
 
 def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
