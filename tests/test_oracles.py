@@ -56,6 +56,9 @@ CASES = [
     (quality.off_menu_sales, quality.OFF_MENU_SALES_SQL),
     (quality.daily_location_sales, quality.DAILY_LOCATION_SALES_SQL),
     (quality.item_revenue_by_month, quality.ITEM_REVENUE_BY_MONTH_SQL),
+    (quality.location_variants, quality.LOCATION_VARIANTS_SQL),
+    (quality.canonical_location_counts, quality.CANONICAL_LOCATION_COUNTS_SQL),
+    (quality.menu_item_popularity, quality.MENU_ITEM_POPULARITY_SQL),
     (leaderboard.latest_agent_scores, leaderboard.LATEST_AGENT_SCORES_SQL),
     (leaderboard.podium, leaderboard.PODIUM_SQL),
     (leaderboard.podium_slots, leaderboard.PODIUM_SLOTS_SQL),

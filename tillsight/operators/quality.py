@@ -7,7 +7,7 @@ side is a fixed-size table that Spark broadcasts by its measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import exact_sum, month_start, quarter_hour_floor, seconds_between
@@ -114,3 +114,51 @@ def off_menu_sales(lines: DataFrame, menu: DataFrame) -> DataFrame:
                  .groupBy("item_id", "location")
                  .agg(F.sum("n").cast("bigint").alias("n_lines"), F.min("lo").alias("first_ts"),
                       F.max("hi").alias("last_ts")))
+
+
+def location_key(location) -> F.Column:
+    """Store name folded for matching: trimmed, inner spaces collapsed, lower case."""
+    c = F.col(location) if isinstance(location, str) else location
+    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+
+
+def location_variants(lines: DataFrame) -> DataFrame:
+    """Store spellings that fold to the same key, with lines per spelling and the key's main spelling.
+
+    Only keys written in more than one way are listed. The main spelling is the
+    most frequent one (ties to the smallest text).
+    """
+    per_text = (lines.where(F.col("location").isNotNull())
+                     .groupBy(location_key("location").alias("location_key"), "location")
+                     .agg(F.count(F.lit(1)).alias("n_lines")))
+    best = F.min(F.struct((-F.col("n_lines")).alias("neg"), F.col("location").alias("text")))
+    per_key = (per_text.groupBy("location_key")
+                       .agg(F.count(F.lit(1)).alias("n_spellings"), best.alias("best"))
+                       .where(F.col("n_spellings") > 1)
+                       .select("location_key", F.col("best.text").alias("canonical_location")))
+    return per_text.join(per_key, "location_key").select("location_key", "location", "canonical_location", "n_lines")
+
+
+def canonical_location_counts(lines: DataFrame) -> DataFrame:
+    """Lines per store after folding case and spacing variants onto the main spelling."""
+    per_text = (lines.where(F.col("location").isNotNull())
+                     .groupBy(location_key("location").alias("location_key"), "location")
+                     .agg(F.count(F.lit(1)).alias("n_lines")))
+    best = F.min(F.struct((-F.col("n_lines")).alias("neg"), F.col("location").alias("text")))
+    return (per_text.groupBy("location_key")
+                    .agg(best.alias("best"), F.sum("n_lines").cast("bigint").alias("items_sold"),
+                         F.count(F.lit(1)).alias("n_spellings"))
+                    .select(F.col("best.text").alias("location"), "items_sold", "n_spellings"))
+
+
+def menu_item_popularity(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Lines and revenue per menu item id with its menu name, whatever the receipt text says.
+
+    ``rank`` orders items by lines (1 + items with strictly more lines).
+    """
+    per_id = (lines.where(F.col("item_id").isNotNull())
+                   .groupBy("item_id").agg(F.count(F.lit(1)).alias("n_lines"),
+                                           F.coalesce(exact_sum("price"), F.lit(0.0)).alias("revenue")))
+    named = per_id.join(menu.select("item_id", "item", "menu_group"), "item_id")
+    return (named.withColumn("rank", F.rank().over(Window.orderBy(F.desc("n_lines"))))
+                 .select("item_id", "item", "menu_group", "n_lines", "revenue", "rank"))

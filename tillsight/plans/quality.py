@@ -63,6 +63,21 @@ def item_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.item_revenue_by_month(pos_lines(spark, data_dir), menu_items(spark, data_dir))
 
 
+def location_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store names written in several ways."""
+    return quality.location_variants(pos_lines(spark, data_dir))
+
+
+def canonical_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per store with spelling variants folded together."""
+    return quality.canonical_location_counts(pos_lines(spark, data_dir))
+
+
+def menu_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, revenue and rank per menu item."""
+    return quality.menu_item_popularity(pos_lines(spark, data_dir), menu_items(spark, data_dir))
+
+
 # Reference SQL (DuckDB).
 
 POS_COLUMN_PROFILE_SQL = """
@@ -144,3 +159,27 @@ WITH m AS (SELECT CAST(date_trunc('month', ts) AS DATE) AS month_start, item_id,
 SELECT m.month_start, m.item_id, mi.item, mi.menu_group, m.n_lines, m.revenue
 FROM m LEFT JOIN menu_items mi ON m.item_id = mi.item_id
 """
+
+_VARIANTS = r"""
+pt AS (SELECT lower(regexp_replace(trim(location), '\s+', ' ', 'g')) AS location_key, location, COUNT(*) AS n_lines
+       FROM pos_lines WHERE location IS NOT NULL GROUP BY 1, 2),
+pk AS (SELECT location_key, COUNT(*) AS n_spellings, SUM(n_lines) AS items_sold,
+              arg_min(location, (-n_lines, location)) AS canonical_location FROM pt GROUP BY 1)
+"""
+
+LOCATION_VARIANTS_SQL = "WITH " + _VARIANTS + """
+SELECT pt.location_key, pt.location, pk.canonical_location, pt.n_lines FROM pt JOIN pk USING (location_key)
+WHERE pk.n_spellings > 1
+"""
+
+CANONICAL_LOCATION_COUNTS_SQL = "WITH " + _VARIANTS + """
+SELECT canonical_location AS location, CAST(items_sold AS BIGINT) AS items_sold, n_spellings FROM pk
+"""
+
+MENU_ITEM_POPULARITY_SQL = """
+WITH p AS (SELECT item_id, COUNT(*) AS n_lines, COALESCE(CAST(SUM(CAST(price AS DECIMAL(38, 9))) AS DOUBLE), 0.0) AS revenue
+           FROM pos_lines WHERE item_id IS NOT NULL GROUP BY 1)
+SELECT p.item_id, m.item, m.menu_group, p.n_lines, p.revenue,
+       CAST(rank() OVER (ORDER BY p.n_lines DESC) AS INTEGER) AS rank
+FROM p JOIN menu_items m USING (item_id)
+"""

@@ -85,3 +85,10 @@ def load_files_once(spark: SparkSession, lines: DataFrame, table_path: str, run_
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("run_id").parquet(ledger_path))
     return read_loaded_lines(spark, table_path)
+
+
+def run_sql(spark: SparkSession, sql: str, views: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Run a SQL query (chained CTEs welcome) after registering ``views`` as temporary views."""
+    for name, df in (views or {}).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
