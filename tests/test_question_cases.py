@@ -54,3 +54,12 @@ def test_chart_suggestions(spark):
     assert questions.suggest_charts(single).count() == 0
     no_measure = questions.chart_readiness(result.select("day", "store"))
     assert not no_measure.first().ready
+
+
+def test_answer_summary_agrees_with_profile_rules(spark):
+    result = spark.createDataFrame([(dt.date(2024, 1, 1), "A", 3, 1.5), (dt.date(2024, 1, 2), "B", 4, 2.5)],
+                                   "day DATE, store STRING, n BIGINT, v DOUBLE")
+    row = questions.answer_summary(result).first()
+    expected = sorted(tuple(r) for r in questions.suggest_charts(questions.chart_readiness(result)).collect())
+    assert row.n_rows == 2 and sorted(tuple(c) for c in row.charts) == expected
+    assert questions.answer_summary(result.limit(1)).first().charts == []

@@ -14,8 +14,10 @@ from tillsight.functions import month_start
 from tillsight.operators.baskets import basket_sizes
 from tillsight.operators.shifts import shift_spans
 
-# Relative standard deviation of the distinct-count sketch (1%, so 5% is five deviations).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch. 2% gives 4,096 registers
+# (about 3 KB per group, whatever the data size); for the few dozen employees of a
+# store-day the sketch counts almost exactly, far inside a 5% tolerance.
+DISTINCT_RSD = 0.02
 # Accuracy of the quantile sketch: rank error about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 

@@ -220,16 +220,40 @@ def suggest_charts(profile: DataFrame, min_bar_values: int = 2, max_bar_values:
     return pairs.select(chart.alias("chart"), "x", "y").where(F.col("chart").isNotNull())
 
 
+def answer_summary(result: DataFrame, min_bar_values: int = 2, max_bar_values: int = 50) -> DataFrame:
+    """One row: ``n_rows`` of an answer and its ``charts`` (``chart, x, y``), from one aggregate.
+
+    The same rules as ``chart_readiness`` and ``suggest_charts``; the candidate
+    pairs come from the answer's schema, and only text dimensions need a
+    distinct count.
+    """
+    fields = result.schema.fields
+    dims = [f for f in fields if _role(f.dataType) == "dimension"]
+    measures = [f for f in fields if _role(f.dataType) == "measure"]
+    texts = [f for f in dims if isinstance(f.dataType, StringType)]
+    aggs = [F.count(F.lit(1)).alias("n_rows")] + [
+        F.count_distinct(F.col(f"`{f.name}`")).alias(f"nd_{i}") for i, f in enumerate(texts)]
+    entries = []
+    for d in dims:
+        if isinstance(d.dataType, StringType):
+            i = texts.index(d)
+            kind = F.when(F.col(f"nd_{i}").between(min_bar_values, max_bar_values), F.lit("bar"))
+        else:
+            kind = F.lit("line")
+        for m in measures:
+            entries.append(F.struct(kind.alias("chart"), F.lit(d.name).alias("x"), F.lit(m.name).alias("y")))
+    charts = F.filter(F.array(*entries), lambda e: e["chart"].isNotNull()) if entries else \
+        F.array().cast("array<struct<chart:string,x:string,y:string>>")
+    ready = F.col("n_rows") >= 2
+    return result.agg(*aggs).select("n_rows", F.when(ready, charts).otherwise(
+        F.array().cast("array<struct<chart:string,x:string,y:string>>")).alias("charts"))
+
+
 def chart_suggestions_for(spark: SparkSession, texts: Sequence[str]) -> DataFrame | None:
-    """Per distinct passing SQL text: its answer's row count and suggested charts, as one union job."""
+    """Per distinct passing SQL text: its answer's row count and chart suggestions, in one job."""
     parts = None
     for t in texts:
-        profile = chart_readiness(spark.sql(wrapped(t)))
-        rows = profile.agg(F.max("n_rows").alias("n_rows"))
-        charts = suggest_charts(profile).agg(F.collect_list(F.struct("chart", "x", "y")).alias("charts"))
-        part = rows.unionByName(charts, allowMissingColumns=True) \
-            .agg(F.max("n_rows").alias("n_rows"), F.max("charts").alias("charts")) \
-            .withColumn("sql_text", F.lit(t))
+        part = answer_summary(spark.sql(wrapped(t))).withColumn("sql_text", F.lit(t))
         parts = part if parts is None else parts.unionByName(part)
     return parts
 

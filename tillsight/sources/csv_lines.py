@@ -29,8 +29,9 @@ def _substring_inner(field: Column) -> Column:
     return F.substring(field, F.lit(2), F.length(field) - 2)
 
 
-def _number_ok(text: Column, shape: str, as_type: str) -> Column:
-    return (text == "") | (text.rlike(shape) & text.try_cast(as_type).isNotNull())
+def _number(text: Column, shape: str, as_type: str) -> Column:
+    """The typed value of a well-formed number field; null when empty or malformed."""
+    return F.when(text.rlike(shape), text.try_cast(as_type))
 
 
 def classify_lines(rows: DataFrame, header: str = CSV_HEADER) -> DataFrame:
@@ -38,41 +39,49 @@ def classify_lines(rows: DataFrame, header: str = CSV_HEADER) -> DataFrame:
 
     Adds ``status`` (``skipped``, ``valid`` or ``invalid``), ``reason`` (the
     first failing check, null unless invalid) and the seven typed columns
-    (null unless valid).
+    (null unless valid). Each field is split, unquoted and cast once; the
+    checks then only test the typed values.
     """
     line = F.regexp_replace(F.col("line"), "\r\\z", "")
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
     split = rows.select("file_name", "line_no", "line", line.alias("clean"), raw.alias("raw"))
-    f = [F.when(F.size("raw") == 7, _unquote_field(F.col("raw")[i])) for i in range(7)]
-    fields = split.select("file_name", "line_no", "line", "clean", "raw",
-                          *[x.alias(f"f{i}") for i, x in enumerate(f)])
-    rebuilt = F.array_join(F.col("raw"), ",") == F.col("clean")
+    seven = F.size("raw") == 7
+    fields = split.select("file_name", "line_no", "line", "clean",
+                          (seven & (F.array_join(F.col("raw"), ",") == F.col("clean"))).alias("seven"),
+                          *[F.when(seven, _unquote_field(F.col("raw")[i])).alias(f"f{i}") for i in range(7)])
     ts_text, loc, item_id, emp_id, name, item, price = [F.col(f"f{i}") for i in range(7)]
-    ts_value = ts_text.try_cast("timestamp_ntz")
-    reason = (F.when((F.size("raw") != 7) | ~rebuilt, "field_count")
-               .when(~(ts_text.rlike(TIMESTAMP_SHAPE) & ts_value.isNotNull()), "bad_timestamp")
-               .when(~_number_ok(item_id, INTEGER_SHAPE, "bigint"), "bad_item_id")
-               .when(~_number_ok(emp_id, INTEGER_SHAPE, "bigint"), "bad_employee_id")
-               .when(~_number_ok(price, DECIMAL_SHAPE, "double"), "bad_price"))
+    typed = fields.select(
+        "file_name", "line_no", "line", "clean", "seven", *[f"f{i}" for i in range(7)],
+        F.when(ts_text.rlike(TIMESTAMP_SHAPE), ts_text.try_cast("timestamp_ntz")).alias("ts_v"),
+        _number(item_id, INTEGER_SHAPE, "bigint").alias("item_v"),
+        _number(emp_id, INTEGER_SHAPE, "bigint").alias("emp_v"),
+        _number(price, DECIMAL_SHAPE, "double").alias("price_v"))
+
+    def bad(text: Column, value: Column) -> Column:
+        return (text != "") & value.isNull()
+
+    reason = (F.when(~F.col("seven"), "field_count")
+               .when(F.col("ts_v").isNull(), "bad_timestamp")
+               .when(bad(item_id, F.col("item_v")), "bad_item_id")
+               .when(bad(emp_id, F.col("emp_v")), "bad_employee_id")
+               .when(bad(price, F.col("price_v")), "bad_price"))
     skipped = (F.col("clean") == "") | (F.col("clean") == F.lit(header))
-    status = F.when(skipped, "skipped").when(reason.isNull(), "valid").otherwise("invalid")
+    checked = typed.select("*", F.when(~skipped, reason).alias("reason"), skipped.alias("skipped"))
+    status = F.when(F.col("skipped"), "skipped").when(F.col("reason").isNull(), "valid").otherwise("invalid")
 
     def empty_null(c: Column) -> Column:
         return F.when(c != "", c)
 
     valid = F.col("status") == "valid"
-    typed = [
-        F.when(valid, ts_value).alias("ts"),
-        F.when(valid, empty_null(loc)).alias("location"),
-        F.when(valid, empty_null(item_id).try_cast("bigint")).alias("item_id"),
-        F.when(valid, empty_null(emp_id).try_cast("bigint")).alias("employee_id"),
-        F.when(valid, empty_null(name)).alias("employee_name"),
-        F.when(valid, empty_null(item)).alias("item"),
-        F.when(valid, empty_null(price).try_cast("double")).alias("price"),
-    ]
-    return (fields.withColumn("status", status)
-                  .withColumn("reason", F.when(F.col("status") == "invalid", reason))
-                  .select("file_name", "line_no", "line", "status", "reason", *typed))
+    return (checked.withColumn("status", status)
+                   .select("file_name", "line_no", "line", "status", "reason",
+                           F.when(valid, F.col("ts_v")).alias("ts"),
+                           F.when(valid, empty_null(loc)).alias("location"),
+                           F.when(valid, F.col("item_v")).alias("item_id"),
+                           F.when(valid, F.col("emp_v")).alias("employee_id"),
+                           F.when(valid, empty_null(name)).alias("employee_name"),
+                           F.when(valid, empty_null(item)).alias("item"),
+                           F.when(valid, F.col("price_v")).alias("price")))
 
 
 def _unquote_field(field: Column) -> Column:

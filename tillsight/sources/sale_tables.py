@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.schema import POS_LINE_COLUMNS, TRANSACTION_COLUMNS
 from tillsight.session import checkpoint_root
+from tillsight.sources.tables import path_exists
 
 TRANSACTION_DDL = ("ts TIMESTAMP_NTZ, location STRING, item_id BIGINT, employee_id BIGINT, "
                    "employee_name STRING, item STRING, price DOUBLE")
@@ -68,22 +69,28 @@ def load_files_once(spark: SparkSession, lines: DataFrame, table_path: str, run_
     duplicated, and files recorded by other runs are skipped.
     """
     ledger_path = _ledger_path(table_path)
+    data_path = _data_path(table_path)
     candidates = first_loads(lines)
     try:
         done = spark.read.parquet(ledger_path).where(F.col("run_id") != F.lit(run_id)).select("source_file")
-        candidates = candidates.join(done, "source_file", "left_anti")
+        # The list of loaded files is small; checkpointing it cuts the plan off the ledger folder
+        # that this run writes to.
+        checkpoint_root(spark)
+        candidates = candidates.join(done.distinct().checkpoint(), "source_file", "left_anti")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    # Cut lineage from the ledger before writing next to it.
-    checkpoint_root(spark)
-    batch = candidates.withColumn("run_id", F.lit(run_id)).checkpoint()
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("run_id").parquet(_data_path(table_path)))
-    (batch.groupBy("run_id", "source_file")
-          .agg(F.min(F.to_date("ingested_at")).alias("load_date"), F.count(F.lit(1)).alias("n_rows"))
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("run_id").parquet(ledger_path))
+    (candidates.withColumn("run_id", F.lit(run_id))
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("run_id").parquet(data_path))
+    if not path_exists(spark, f"{data_path}/run_id={run_id}"):
+        return read_loaded_lines(spark, table_path)
+    written = spark.read.parquet(f"{data_path}/run_id={run_id}")
+    (written.groupBy("source_file")
+            .agg(F.min(F.to_date("ingested_at")).alias("load_date"), F.count(F.lit(1)).alias("n_rows"))
+            .withColumn("run_id", F.lit(run_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id").parquet(ledger_path))
     return read_loaded_lines(spark, table_path)
 
 
