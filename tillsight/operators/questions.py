@@ -13,6 +13,7 @@ needs a session with restricted permissions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,22 +275,18 @@ def question_to_chart(spark: SparkSession, lines: DataFrame, questions_df: DataF
     current = draft_queries(qs, info, model)
     current.write.mode("overwrite").parquet(f"{workdir}/drafts/attempt=1")
     current = spark.read.parquet(f"{workdir}/drafts/attempt=1")
-    finals = None
+    settled = []
     for attempt in range(1, max_attempts + 1):
         checked = check_drafts(spark, current.withColumn("draft_id", F.col("question_id")))
-        done = checked.where(F.col("check_status") == "passed")
         failed = checked.where(F.col("check_status") != "passed")
         if attempt == max_attempts or failed.isEmpty():
-            settled = checked
-        else:
-            settled = done
-            repaired = repair_queries(failed, qs, info, model)
-            path = f"{workdir}/drafts/attempt={attempt + 1}"
-            repaired.write.mode("overwrite").parquet(path)
-            current = spark.read.parquet(path)
-        finals = settled if finals is None else finals.unionByName(settled)
-        if settled is checked:
+            settled.append(checked)
             break
+        settled.append(checked.where(F.col("check_status") == "passed"))
+        path = f"{workdir}/drafts/attempt={attempt + 1}"
+        repair_queries(failed, qs, info, model).write.mode("overwrite").parquet(path)
+        current = spark.read.parquet(path)
+    finals = reduce(DataFrame.unionByName, settled)
     finals = finals.join(qs, "question_id")
     texts = [r["sql_text"] for r in finals.where(F.col("check_status") == "passed")
              .select("sql_text").distinct().toLocalIterator()]
