@@ -59,6 +59,8 @@ CASES = [
     (quality.location_variants, quality.LOCATION_VARIANTS_SQL),
     (quality.canonical_location_counts, quality.CANONICAL_LOCATION_COUNTS_SQL),
     (quality.menu_item_popularity, quality.MENU_ITEM_POPULARITY_SQL),
+    (quality.employee_name_spellings, quality.EMPLOYEE_NAME_SPELLINGS_SQL),
+    (quality.basket_price_check, quality.BASKET_PRICE_CHECK_SQL),
     (leaderboard.latest_agent_scores, leaderboard.LATEST_AGENT_SCORES_SQL),
     (leaderboard.podium, leaderboard.PODIUM_SQL),
     (leaderboard.podium_slots, leaderboard.PODIUM_SLOTS_SQL),

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions import exact_sum, month_start, quarter_hour_floor, seconds_between
-from tillsight.schema import POS_LINE_COLUMNS
+from tillsight.functions import exact_sum, folded_text, month_start, nfc_text, quarter_hour_floor, seconds_between
+from tillsight.schema import BASKET_KEYS, POS_LINE_COLUMNS
 
 LATE_AFTER_HOURS = 2
 
@@ -118,8 +118,7 @@ def off_menu_sales(lines: DataFrame, menu: DataFrame) -> DataFrame:
 
 def location_key(location) -> F.Column:
     """Store name folded for matching: trimmed, inner spaces collapsed, lower case."""
-    c = F.col(location) if isinstance(location, str) else location
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+    return folded_text(location)
 
 
 def location_variants(lines: DataFrame) -> DataFrame:
@@ -162,3 +161,53 @@ def menu_item_popularity(lines: DataFrame, menu: DataFrame) -> DataFrame:
     named = per_id.join(menu.select("item_id", "item", "menu_group"), "item_id")
     return (named.withColumn("rank", F.rank().over(Window.orderBy(F.desc("n_lines"))))
                  .select("item_id", "item", "menu_group", "n_lines", "revenue", "rank"))
+
+
+def employee_name_spellings(lines: DataFrame) -> DataFrame:
+    """Every stored spelling of each employee id's name, with lines per spelling.
+
+    ``name_key`` folds Unicode form (NFC), spacing and case; ``main_name`` is the
+    id's most frequent spelling (ties to the smallest text), the candidate for
+    the directory name. ``n_keys`` above one means the id was typed as names
+    that differ by more than form, spacing or case. Lines are first counted per
+    (id, spelling), so the text helper and the per-id step see one row per
+    spelling, however many lines an id has.
+    """
+    per_text = (lines.where(F.col("employee_id").isNotNull() & F.col("employee_name").isNotNull())
+                     .groupBy("employee_id", "employee_name").agg(F.count(F.lit(1)).alias("n_lines"))
+                     .withColumn("name_key", folded_text(nfc_text("employee_name"))))
+    best = F.min(F.struct((-F.col("n_lines")).alias("neg"), F.col("employee_name").alias("text")))
+    per_id = (per_text.groupBy("employee_id")
+                      .agg(best.alias("best"), F.count(F.lit(1)).alias("n_spellings"),
+                           F.count_distinct("name_key").alias("n_keys"))
+                      .select("employee_id", F.col("best.text").alias("main_name"), "n_spellings", "n_keys"))
+    return (per_text.join(per_id, "employee_id")
+                    .select("employee_id", "employee_name", "name_key", "n_lines", "main_name", "n_spellings",
+                            "n_keys"))
+
+
+def basket_price_check(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Baskets whose charged total differs from the list prices of their items.
+
+    A basket is checked only when every line has a price and a menu item id;
+    baskets with unknown items or missing prices are left to the load checks.
+    Totals are exact decimal sums, so a basket differs only when a charged
+    price really differs from the list price (promotion, refund or a mistyped
+    price); ``n_off_price`` counts those lines. The menu is a fixed-size table
+    joined map-side, so lines shuffle once, on the basket key.
+    """
+    dec = "decimal(38,9)"
+    priced = (lines.where(F.col("ts").isNotNull() & F.col("location").isNotNull() & F.col("employee_id").isNotNull())
+                   .select(*BASKET_KEYS, "item_id", "price")
+                   .join(menu.select("item_id", "base_price"), "item_id", "left"))
+    price, listed = F.col("price"), F.col("base_price")
+    per_basket = (priced.groupBy(*BASKET_KEYS)
+                        .agg(F.count(F.lit(1)).alias("n_lines"),
+                             F.count_if(price.isNull() | listed.isNull()).alias("n_unpriced"),
+                             F.sum(price.cast(dec)).alias("charged"), F.sum(listed.cast(dec)).alias("list"),
+                             F.count_if(price != listed).alias("n_off_price")))
+    return (per_basket.where((F.col("n_unpriced") == 0) & (F.col("charged") != F.col("list")))
+                      .select(*BASKET_KEYS, "n_lines", F.col("charged").cast("double").alias("charged_total"),
+                              F.col("list").cast("double").alias("list_total"),
+                              (F.col("charged") - F.col("list")).cast("double").alias("difference"),
+                              "n_off_price"))

@@ -78,6 +78,16 @@ def menu_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.menu_item_popularity(pos_lines(spark, data_dir), menu_items(spark, data_dir))
 
 
+def employee_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of each employee id's name, with its folded form and the main spelling."""
+    return quality.employee_name_spellings(pos_lines(spark, data_dir))
+
+
+def basket_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets charged differently from the list prices of their items."""
+    return quality.basket_price_check(pos_lines(spark, data_dir), menu_items(spark, data_dir))
+
+
 # Reference SQL (DuckDB).
 
 POS_COLUMN_PROFILE_SQL = """
@@ -183,3 +193,25 @@ SELECT p.item_id, m.item, m.menu_group, p.n_lines, p.revenue,
        CAST(rank() OVER (ORDER BY p.n_lines DESC) AS INTEGER) AS rank
 FROM p JOIN menu_items m USING (item_id)
 """
+
+EMPLOYEE_NAME_SPELLINGS_SQL = r"""
+WITH pt AS (SELECT employee_id, employee_name, COUNT(*) AS n_lines FROM pos_lines
+            WHERE employee_id IS NOT NULL AND employee_name IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT *, lower(regexp_replace(trim(nfc_normalize(employee_name)), '\s+', ' ', 'g')) AS name_key FROM pt),
+pid AS (SELECT employee_id, arg_min(employee_name, (-n_lines, employee_name)) AS main_name,
+               COUNT(*) AS n_spellings, COUNT(DISTINCT name_key) AS n_keys FROM k GROUP BY 1)
+SELECT k.employee_id, k.employee_name, k.name_key, k.n_lines, pid.main_name, pid.n_spellings, pid.n_keys
+FROM k JOIN pid USING (employee_id)
+"""
+
+BASKET_PRICE_CHECK_SQL = """
+WITH b AS (SELECT p.ts, p.location, p.employee_id, COUNT(*) AS n_lines,
+                  COUNT(*) FILTER (WHERE p.price IS NULL OR m.base_price IS NULL) AS n_unpriced,
+                  SUM(CAST(p.price AS DECIMAL(38, 9))) AS charged, SUM(CAST(m.base_price AS DECIMAL(38, 9))) AS list,
+                  COUNT(*) FILTER (WHERE p.price <> m.base_price) AS n_off_price
+           FROM pos_lines p LEFT JOIN menu_items m ON p.item_id = m.item_id
+           WHERE p.ts IS NOT NULL AND p.location IS NOT NULL AND p.employee_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT ts, location, employee_id, n_lines, CAST(charged AS DOUBLE) AS charged_total, CAST(list AS DOUBLE) AS list_total,
+       CAST(charged - list AS DOUBLE) AS difference, n_off_price
+FROM b WHERE n_unpriced = 0 AND charged <> list
+"""
