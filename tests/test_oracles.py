@@ -18,6 +18,7 @@ CASES = [
     (sales.leader_runs, sales.LEADER_RUNS_SQL),
     (sales.leader_change_points, sales.LEADER_CHANGE_POINTS_SQL),
     (sales.daily_hourly_leaders, sales.DAILY_HOURLY_LEADERS_SQL),
+    (sales.canonical_busiest_hours, sales.CANONICAL_BUSIEST_HOURS_SQL),
     (sales.time_parts, sales.TIME_PARTS_SQL),
     (sales.categorize_items, sales.CATEGORIZE_ITEMS_SQL),
     (sales.filter_location_month, sales.FILTER_LOCATION_MONTH_SQL),

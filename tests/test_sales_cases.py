@@ -68,3 +68,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     a = reports.sales_questions_report(df).first()
     b = reports.sales_questions_report(shuffled).first()
     assert a == b
+
+
+def test_folded_spellings_lead_together_under_the_main_spelling(spark):
+    rows = ([{"ts": at("10:00"), "location": "Central"}] * 2 + [{"ts": at("10:15"), "location": "central "}] * 2
+            + [{"ts": at("10:30"), "location": "North"}] * 3 + [{"ts": at("11:00"), "location": "Central"}]
+            + [{"ts": None, "location": "North"}, {"ts": at("11:00"), "location": None}])
+    df = lines(spark, rows)
+    plain = sorted(tuple(r) for r in traffic.leader_runs(traffic.hourly_leader(traffic.hourly_counts(df))).collect())
+    assert plain == [(10, 10, "North"), (11, 11, "Central")]
+    assert sorted(tuple(r) for r in traffic.canonical_busiest_hours(df).collect()) == [(10, 11, "Central", 5)]

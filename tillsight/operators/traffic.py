@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions import folded_text
+
 DEFAULT_CHART_LOCATIONS = ("Central", "North", "South")
 
 
@@ -126,3 +128,28 @@ def daily_hourly_leaders(lines: DataFrame) -> DataFrame:
     dated = lines.where(F.col("ts").isNotNull()).withColumn("sale_date", F.to_date("ts"))
     leaders = hourly_leader(hourly_counts(dated, by=["sale_date"]), by=["sale_date"])
     return leader_runs(leaders, by=["sale_date"], measure="items_sold")
+
+
+def folded_hourly_counts(counts: DataFrame) -> DataFrame:
+    """Hourly counts with store spellings folded onto each store's main spelling.
+
+    Spellings that differ only by case or spacing share a key; the main
+    spelling is the key's most frequent one over all hours (ties to the
+    smallest text). Both come from windows over the counts partitioned by the
+    key, at most 24 rows per spelling, so the lines are scanned once and
+    no count is joined back to itself.
+    """
+    key = Window.partitionBy("location_key")
+    n_lines = F.sum("items_sold").over(Window.partitionBy("location_key", "location"))
+    main = F.min(F.struct((-F.col("n_lines")).alias("neg"), F.col("location").alias("text"))).over(key)
+    return (counts.withColumn("location_key", folded_text("location"))
+                  .withColumn("n_lines", n_lines)
+                  .withColumn("main_location", main["text"])
+                  .groupBy("hour", F.col("main_location").alias("location"))
+                  .agg(F.sum("items_sold").cast("bigint").alias("items_sold")))
+
+
+def canonical_busiest_hours(lines: DataFrame) -> DataFrame:
+    """Runs of hours led by one store, after folding store spellings, with the leader's lines per run."""
+    leaders = hourly_leader(folded_hourly_counts(hourly_counts(lines)))
+    return leader_runs(leaders, measure="items_sold")

@@ -58,6 +58,11 @@ def leader_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.leader_runs(traffic.hourly_leader(traffic.hourly_counts(pos_lines(spark, data_dir))))
 
 
+def canonical_busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive hours led by one store, with store spellings folded."""
+    return traffic.canonical_busiest_hours(pos_lines(spark, data_dir))
+
+
 def leader_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours where a leader run starts or ends."""
     return traffic.leader_change_points(traffic.hourly_leader(traffic.hourly_counts(pos_lines(spark, data_dir))))
@@ -252,3 +257,17 @@ SELECT n_lines, COUNT(*) AS n_baskets FROM
    WHERE ts IS NOT NULL AND location IS NOT NULL AND employee_id IS NOT NULL GROUP BY ts, location, employee_id)
 GROUP BY n_lines
 """
+
+CANONICAL_BUSIEST_HOURS_SQL = r"""
+WITH hc AS (SELECT hour(ts) AS hour, location, COUNT(*) AS n FROM pos_lines
+            WHERE ts IS NOT NULL AND location IS NOT NULL GROUP BY 1, 2),
+pt AS (SELECT lower(regexp_replace(trim(location), '\s+', ' ', 'g')) AS k, location, SUM(n) AS n_lines FROM hc GROUP BY 1, 2),
+pk AS (SELECT k, arg_min(location, (-n_lines, location)) AS main_location FROM pt GROUP BY 1),
+f AS (SELECT hc.hour, pk.main_location AS location, SUM(hc.n) AS items_sold
+      FROM hc JOIN pt USING (location) JOIN pk USING (k) GROUP BY 1, 2),
+l AS (SELECT hour, arg_min(location, (-items_sold, location)) AS location, MAX(items_sold) AS items_sold FROM f GROUP BY 1),
+c AS (SELECT *, CASE WHEN lag(location) OVER (ORDER BY hour) IS NOT DISTINCT FROM location THEN 0 ELSE 1 END AS changed FROM l),
+r AS (SELECT *, SUM(changed) OVER (ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id FROM c)
+SELECT MIN(hour) AS start_hour, MAX(hour) AS end_hour, location, CAST(SUM(items_sold) AS BIGINT) AS items_sold
+FROM r GROUP BY run_id, location
+"""
