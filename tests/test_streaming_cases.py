@@ -94,3 +94,22 @@ def test_csv_stream_matches_batch_ingest(spark, tmp_path):
     assert sorted(map(tuple, csv_stream.read_ingested(spark, out).collect())) == \
         sorted(map(tuple, csv_lines.ingest_pos_csv(rows).collect()))
     assert [r.reason for r in csv_stream.read_quarantine(spark, out).collect()] == ["bad_price"]
+
+
+def test_refund_alerts_add_up_across_restarts(spark, tmp_path):
+    def line(hhmm, price, location="Central", late=False):
+        ts = at(hhmm)
+        return {"ts": ts, "location": location, "employee_id": 1, "item_id": 1, "price": price,
+                "ingested_at": ts + (dt.timedelta(hours=5) if late else dt.timedelta(minutes=1))}
+    first = lines(spark, [line("10:00", -5.5), line("10:15", 5.5), line("11:00", 0.0, "North")])
+    second = lines(spark, [line("10:45", 0.0), line("10:30", -1.95, late=True), line("10:50", None),
+                           line("12:00", -2.75, None)])
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(first, landing, 2)
+    sale_streams.start_sale_line_streams(spark, landing, out, f"{out}/_cp", max_files_per_batch=1,
+                                         outputs=["refunds"]).awaitTermination()
+    _land(second, landing, 2)
+    sale_streams.start_sale_line_streams(spark, landing, out, f"{out}/_cp", max_files_per_batch=1,
+                                         outputs=["refunds"]).awaitTermination()
+    got = sorted(tuple(r) for r in sale_streams.read_refund_alerts(spark, out).collect())
+    assert got == [(at("10:00"), "Central", 1, 1, -5.5, True), (at("11:00"), "North", 1, 0, 0.0, False)]

@@ -1,4 +1,4 @@
-"""Streaming jobs over landed sale lines: late routing, hourly counts, basket combos, work sessions.
+"""Streaming jobs over landed sale lines: late routing, hourly counts, basket combos, work sessions, refund alerts.
 
 A row is late when it arrives more than two hours after its sale time. Late
 rows are routed to their own table and left out of the counts, combos and
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tillsight.functions import seconds_between
 from tillsight.operators.baskets import _category_count_columns
@@ -20,6 +20,7 @@ from tillsight.schema import BASKET_KEYS, COMBO_CATEGORIES, POS_LINE_COLUMNS, PO
 from tillsight.streaming.batches import read_batches, start, stream_files, write_batch
 
 SESSION_GAP_S = 900
+REFUND_ALERT_LINES = 2
 
 LATE_SCHEMA = StructType(POS_LINE_SCHEMA.fields + [StructField("delay_s", LongType())])
 HOURLY_SCHEMA = StructType([StructField("window_start", TimestampNTZType()), StructField("location", StringType()),
@@ -27,6 +28,9 @@ HOURLY_SCHEMA = StructType([StructField("window_start", TimestampNTZType()), Str
 BASKET_SCHEMA = StructType([StructField("ts", TimestampNTZType()), StructField("location", StringType()),
                             StructField("employee_id", LongType())]
                            + [StructField(f"n_cat_{c}", LongType()) for c in sorted(set(COMBO_CATEGORIES.values()))])
+REFUND_SCHEMA = StructType([StructField("window_start", TimestampNTZType()), StructField("location", StringType()),
+                            StructField("n_zero", LongType()), StructField("n_negative", LongType()),
+                            StructField("refund_amount", DecimalType(38, 9))])
 SESSION_SCHEMA = StructType([StructField("employee_id", LongType()), StructField("session_start", TimestampNTZType()),
                              StructField("session_end", TimestampNTZType()), StructField("n_lines", LongType())])
 
@@ -56,6 +60,15 @@ def basket_partials(lines: DataFrame) -> DataFrame:
             .groupBy(*BASKET_KEYS).agg(*_category_count_columns(COMBO_CATEGORIES)))
 
 
+def refund_partials(lines: DataFrame) -> DataFrame:
+    """Free and refunded on-time lines of one batch per clock hour and store; the amount stays exact."""
+    price = F.col("price")
+    return (on_time(lines).where(F.col("location").isNotNull() & (price <= 0))
+            .groupBy(hour_start("ts").alias("window_start"), "location")
+            .agg(F.count_if(price == 0).alias("n_zero"), F.count_if(price < 0).alias("n_negative"),
+                 F.sum(F.when(price < 0, price).otherwise(F.lit(0.0)).cast("decimal(38,9)")).alias("refund_amount")))
+
+
 def session_intervals(lines: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Sessions within one batch: rows of an employee at most ``gap_s`` apart.
 
@@ -84,7 +97,7 @@ def merge_intervals(intervals: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFra
 
 
 SALE_OUTPUTS = {"late_rows": late_rows, "hourly_counts": hourly_partials, "basket_counts": basket_partials,
-                "sessions": session_intervals}
+                "sessions": session_intervals, "refunds": refund_partials}
 
 
 def sale_line_handler(out: str, outputs=tuple(SALE_OUTPUTS)):
@@ -104,8 +117,8 @@ def start_sale_line_streams(spark: SparkSession, source: str, out: str, checkpoi
                             outputs=tuple(SALE_OUTPUTS)) -> StreamingQuery:
     """Stream landed sale-line files from ``source`` into the chosen output tables under ``out``.
 
-    ``outputs`` picks among ``late_rows``, ``hourly_counts``, ``basket_counts``
-    and ``sessions``; one query per set of outputs shares a single read of each file.
+    ``outputs`` picks among ``late_rows``, ``hourly_counts``, ``basket_counts``,
+    ``sessions`` and ``refunds``; one query per set of outputs shares a single read of each file.
     """
     stream = stream_files(spark, source, POS_LINE_SCHEMA, max_files_per_batch)
     return start(stream, sale_line_handler(out, tuple(outputs)), checkpoint, available_now)
@@ -131,3 +144,12 @@ def read_basket_combos(spark: SparkSession, out: str) -> DataFrame:
 
 def read_sessions(spark: SparkSession, out: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
     return merge_intervals(read_batches(spark, f"{out}/sessions", SESSION_SCHEMA), gap_s)
+
+
+def read_refund_alerts(spark: SparkSession, out: str, min_lines: int = REFUND_ALERT_LINES) -> DataFrame:
+    """Free and refunded lines per store and clock hour so far; ``alert`` when they reach ``min_lines``."""
+    return (read_batches(spark, f"{out}/refunds", REFUND_SCHEMA)
+            .groupBy("window_start", "location")
+            .agg(F.sum("n_zero").cast("bigint").alias("n_zero"), F.sum("n_negative").cast("bigint").alias("n_negative"),
+                 F.sum("refund_amount").cast("double").alias("refund_amount"))
+            .withColumn("alert", (F.col("n_zero") + F.col("n_negative")) >= F.lit(min_lines)))
