@@ -12,7 +12,8 @@ needs a session with restricted permissions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from tillsight.operators.enrichment import ModelFactory, complete_prompts
 from tillsight.schema import TRANSACTION_COLUMNS
 
 TRANSACTIONS_VIEW = "transactions"
+PLANNING_THREADS = 8
 DRAFT_INSTRUCTION = ("Write one Spark SQL SELECT statement over the view described below that answers the "
                      "question. Reply with the SQL only.\n")
 REPAIR_INSTRUCTION = ("The Spark SQL below failed its check with the error shown. Reply with a corrected "
@@ -92,6 +94,18 @@ def wrapped(sql_text: str) -> str:
     return f"SELECT * FROM ({stripped}) AS draft"
 
 
+def planned_each(fn: Callable, items: Sequence) -> list:
+    """``[fn(x) for x in items]`` with driver-side planning of several texts at once.
+
+    Parsing and analysis run on the Spark driver; independent texts are
+    planned from a few threads so the driver's cores share the work.
+    """
+    if len(items) < 2:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(PLANNING_THREADS, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def analyse_sql(spark: SparkSession, sql_text: str) -> str | None:
     """None when Spark can analyse the wrapped draft; else the error text. Nothing runs."""
     try:
@@ -113,8 +127,8 @@ def check_drafts(spark: SparkSession, drafts: DataFrame) -> DataFrame:
     distinct accepted text is analysed once on the driver.
     """
     marked = drafts.withColumn("accepted", is_read_only(F.col("sql_text")))
-    texts = marked.where("accepted").select("sql_text").distinct()
-    verdicts = [(row["sql_text"], analyse_sql(spark, row["sql_text"])) for row in texts.toLocalIterator()]
+    texts = [row["sql_text"] for row in marked.where("accepted").select("sql_text").distinct().toLocalIterator()]
+    verdicts = list(zip(texts, planned_each(lambda t: analyse_sql(spark, t), texts)))
     checked = spark.createDataFrame(verdicts, CHECK_SCHEMA)
     j = marked.join(F.broadcast(checked), "sql_text", "left")
     status = (F.when(~F.col("accepted"), "refused")
@@ -133,10 +147,9 @@ def run_checked(spark: SparkSession, checked: DataFrame) -> DataFrame:
              checked.where(F.col("check_status") == "passed").select("sql_text").distinct().toLocalIterator()]
     if not texts:
         return checked.withColumn("n_result_rows", F.lit(None).cast("bigint"))
-    counts = None
-    for t in texts:
-        part = spark.sql(wrapped(t)).agg(F.count(F.lit(1)).alias("n_result_rows")).withColumn("sql_text", F.lit(t))
-        counts = part if counts is None else counts.unionByName(part)
+    parts = planned_each(lambda t: spark.sql(wrapped(t)).agg(F.count(F.lit(1)).alias("n_result_rows"))
+                                   .withColumn("sql_text", F.lit(t)), texts)
+    counts = reduce(DataFrame.unionByName, parts)
     return checked.join(F.broadcast(counts), "sql_text", "left").select(*checked.columns, "n_result_rows")
 
 
@@ -252,11 +265,10 @@ def answer_summary(result: DataFrame, min_bar_values: int = 2, max_bar_values: i
 
 def chart_suggestions_for(spark: SparkSession, texts: Sequence[str]) -> DataFrame | None:
     """Per distinct passing SQL text: its answer's row count and chart suggestions, in one job."""
-    parts = None
-    for t in texts:
-        part = answer_summary(spark.sql(wrapped(t))).withColumn("sql_text", F.lit(t))
-        parts = part if parts is None else parts.unionByName(part)
-    return parts
+    if not texts:
+        return None
+    parts = planned_each(lambda t: answer_summary(spark.sql(wrapped(t))).withColumn("sql_text", F.lit(t)), texts)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def question_to_chart(spark: SparkSession, lines: DataFrame, questions_df: DataFrame, model: ModelFactory,
