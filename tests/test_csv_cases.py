@@ -57,3 +57,11 @@ def test_every_line_lands_once(spark, data_root):
     assert csv_lines.pos_csv_quarantine(rows).count() == counts["invalid"]
     skipped = classified.where(F.col("status") == "skipped")
     assert skipped.where(~F.regexp_replace("line", "\r\\z", "").isin("", CSV_HEADER)).count() == 0
+
+
+def test_each_line_is_split_once_whatever_is_filtered(spark):
+    rows = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(LINES)],
+                                 "file_name string, line_no bigint, line string")
+    for df in (csv_lines.ingest_pos_csv(rows), csv_lines.pos_csv_quarantine(rows)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("regexp_extract_all") == 1, plan

@@ -73,15 +73,19 @@ def classify_lines(rows: DataFrame, header: str = CSV_HEADER) -> DataFrame:
         return F.when(c != "", c)
 
     valid = F.col("status") == "valid"
-    return (checked.withColumn("status", status)
-                   .select("file_name", "line_no", "line", "status", "reason",
-                           F.when(valid, F.col("ts_v")).alias("ts"),
-                           F.when(valid, empty_null(loc)).alias("location"),
-                           F.when(valid, F.col("item_v")).alias("item_id"),
-                           F.when(valid, F.col("emp_v")).alias("employee_id"),
-                           F.when(valid, empty_null(name)).alias("employee_name"),
-                           F.when(valid, empty_null(item)).alias("item"),
-                           F.when(valid, F.col("price_v")).alias("price")))
+    out = (checked.withColumn("status", status)
+                  .select("file_name", "line_no", "line", "status", "reason",
+                          F.when(valid, F.col("ts_v")).alias("ts"),
+                          F.when(valid, empty_null(loc)).alias("location"),
+                          F.when(valid, F.col("item_v")).alias("item_id"),
+                          F.when(valid, F.col("emp_v")).alias("employee_id"),
+                          F.when(valid, empty_null(name)).alias("employee_name"),
+                          F.when(valid, empty_null(item)).alias("item"),
+                          F.when(valid, F.col("price_v")).alias("price")))
+    # A filter on ``status`` would otherwise be pushed below these projections
+    # with every field expression inlined into it, splitting each line once per
+    # reference. A one-row generator is a boundary filters do not cross.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def _unquote_field(field: Column) -> Column:
