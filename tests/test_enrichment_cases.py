@@ -141,3 +141,11 @@ def test_retries_resend_failed_records(spark, records, tmp_path):
     result = enrichment.retry_failed(spark, records, first, fixing_model, str(tmp_path / "retries"))
     rows = sorted((r.attempt, r.status) for r in result.where(F.col("record_id") == 3).collect())
     assert rows == [(1, "malformed"), (2, "ok")]
+
+
+def test_each_reply_is_parsed_once(spark, data_root):
+    replies = spark.read.parquet(f"{data_root}/odd/model_replies.parquet")
+    records = spark.read.parquet(f"{data_root}/odd/employee_records.parquet")
+    for df in (enrichment.parse_responses(replies), enrichment.validate_replies(replies, records)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") == 1 and plan.count("parseJson(") == 1, plan

@@ -135,19 +135,28 @@ def persist_replies(spark: SparkSession, replies: DataFrame, path: str) -> DataF
     return spark.read.parquet(path)
 
 
-def _parsed_columns(reply: Column) -> dict[str, Column]:
+def _with_parsed(replies: DataFrame) -> DataFrame:
+    """Adds ``is_object, keys, parsed, types`` from ``reply``, parsing each reply once.
+
+    Each stage is its own projection: a stage result used more than once is
+    kept as a column rather than inlined, so the JSON parsers run once per reply.
+    """
+    reply = F.col("reply")
     trimmed = F.regexp_replace(reply, r"^\s+|\s+$", "")
-    wrapped = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<string>", STRICT_JSON)
-    one_object = trimmed.startswith("{") & F.coalesce(F.size(wrapped) == 1, F.lit(False))
-    is_object = F.when(reply.isNotNull(), one_object)
-    members = F.try_variant_get(F.try_parse_json(trimmed), "$", "map<string,variant>")
-    members = F.when(is_object, members)
-    types = F.transform_values(members, lambda k, v: F.schema_of_variant(v))
-    values = F.transform_values(members, lambda k, v: F.when(F.schema_of_variant(v) == "STRING",
-                                                              F.variant_get(v, "$", "string"))
-                                                        .when(F.schema_of_variant(v) == "VOID", F.lit(None))
-                                                        .otherwise(F.to_json(v)))
-    return {"is_object": is_object, "keys": F.array_sort(F.map_keys(members)), "parsed": values, "types": types}
+    staged = replies.withColumn("_trimmed", trimmed)
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("_trimmed"), F.lit("]")), "array<string>", STRICT_JSON)
+    one_object = F.col("_trimmed").startswith("{") & F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    staged = staged.withColumn("is_object", F.when(reply.isNotNull(), one_object))
+    members = F.try_variant_get(F.try_parse_json(F.col("_trimmed")), "$", "map<string,variant>")
+    staged = staged.withColumn("_members", F.when(F.col("is_object"), members))
+    m = F.col("_members")
+    types = F.transform_values(m, lambda k, v: F.schema_of_variant(v))
+    values = F.transform_values(m, lambda k, v: F.when(F.schema_of_variant(v) == "STRING",
+                                                        F.variant_get(v, "$", "string"))
+                                                  .when(F.schema_of_variant(v) == "VOID", F.lit(None))
+                                                  .otherwise(F.to_json(v)))
+    return (staged.withColumn("keys", F.array_sort(F.map_keys(m))).withColumn("parsed", values)
+                  .withColumn("types", types).drop("_trimmed", "_members"))
 
 
 def parse_responses(replies: DataFrame) -> DataFrame:
@@ -158,9 +167,7 @@ def parse_responses(replies: DataFrame) -> DataFrame:
     not. ``parsed`` maps members to text: strings as their text, JSON null as
     null, anything else as compact JSON.
     """
-    c = _parsed_columns(F.col("reply"))
-    return replies.select("reply_id", c["is_object"].alias("is_object"), c["keys"].alias("keys"),
-                          c["parsed"].alias("parsed"))
+    return _with_parsed(replies.select("reply_id", "reply")).select("reply_id", "is_object", "keys", "parsed")
 
 
 def validate_replies(replies: DataFrame, records: DataFrame) -> DataFrame:
@@ -172,10 +179,9 @@ def validate_replies(replies: DataFrame, records: DataFrame) -> DataFrame:
     ``hired_on`` date), ``locked_field`` (a locked or non-editable column),
     else ``ok``. ``enrichment`` holds the members only when ``ok``.
     """
-    c = _parsed_columns(F.col("reply"))
-    parsed = replies.select("reply_id", "record_id", "attempt", F.col("reply").isNull().alias("no_reply"),
-                            c["is_object"].alias("is_object"), c["keys"].alias("keys"),
-                            c["parsed"].alias("parsed"), c["types"].alias("types"))
+    parsed = _with_parsed(replies.select("reply_id", "record_id", "attempt", "reply")).select(
+        "reply_id", "record_id", "attempt", F.col("reply").isNull().alias("no_reply"), "is_object", "keys", "parsed",
+        "types")
     flags = flagged_fields(records).select("record_id", "must_fix", "locked", F.lit(True).alias("known"))
     j = parsed.join(flags, "record_id", "left")
     keys, values = F.col("keys"), F.col("parsed")
