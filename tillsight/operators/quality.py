@@ -125,17 +125,17 @@ def location_variants(lines: DataFrame) -> DataFrame:
     """Store spellings that fold to the same key, with lines per spelling and the key's main spelling.
 
     Only keys written in more than one way are listed. The main spelling is the
-    most frequent one (ties to the smallest text).
+    most frequent one (ties to the smallest text). Windows over the per-spelling
+    counts, one row per spelling, keep it to one scan of the lines.
     """
     per_text = (lines.where(F.col("location").isNotNull())
                      .groupBy(location_key("location").alias("location_key"), "location")
                      .agg(F.count(F.lit(1)).alias("n_lines")))
-    best = F.min(F.struct((-F.col("n_lines")).alias("neg"), F.col("location").alias("text")))
-    per_key = (per_text.groupBy("location_key")
-                       .agg(F.count(F.lit(1)).alias("n_spellings"), best.alias("best"))
-                       .where(F.col("n_spellings") > 1)
-                       .select("location_key", F.col("best.text").alias("canonical_location")))
-    return per_text.join(per_key, "location_key").select("location_key", "location", "canonical_location", "n_lines")
+    key = Window.partitionBy("location_key")
+    best = F.min(F.struct((-F.col("n_lines")).alias("neg"), F.col("location").alias("text"))).over(key)
+    return (per_text.withColumn("n_spellings", F.count(F.lit(1)).over(key))
+                    .where(F.col("n_spellings") > 1)
+                    .select("location_key", "location", best["text"].alias("canonical_location"), "n_lines"))
 
 
 def canonical_location_counts(lines: DataFrame) -> DataFrame:
