@@ -7,7 +7,7 @@ the lines still ships one small sketch per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import month_start
@@ -50,11 +50,12 @@ def approx_top_items_by_location(lines: DataFrame, share: float = 0.05) -> DataF
     Counts per (location, item) are grouped with map-side partial counts, so the
     shuffle carries at most one row per pair and partition; that is smaller
     than a frequency sketch per location would be, and the counts are exact,
-    well inside the allowed estimate error.
+    well inside the allowed estimate error. Store totals are a window over
+    those counts, one row per item text, so the lines are scanned once.
     """
     counts = (lines.where(F.col("location").isNotNull() & F.col("item").isNotNull())
                    .groupBy("location", "item").agg(F.count(F.lit(1)).alias("est_lines")))
-    totals = counts.groupBy("location").agg(F.sum("est_lines").alias("n"))
-    return (counts.join(totals, "location")
+    n = F.sum("est_lines").over(Window.partitionBy("location"))
+    return (counts.withColumn("n", n)
                   .where(F.col("est_lines") >= F.col("n") * F.lit(share))
                   .select("location", "item", "est_lines"))

@@ -171,19 +171,17 @@ def employee_name_spellings(lines: DataFrame) -> DataFrame:
     the directory name. ``n_keys`` above one means the id was typed as names
     that differ by more than form, spacing or case. Lines are first counted per
     (id, spelling), so the text helper and the per-id step see one row per
-    spelling, however many lines an id has.
+    spelling, however many lines an id has; the per-id figures are windows
+    over those rows, so the lines are scanned once.
     """
     per_text = (lines.where(F.col("employee_id").isNotNull() & F.col("employee_name").isNotNull())
                      .groupBy("employee_id", "employee_name").agg(F.count(F.lit(1)).alias("n_lines"))
                      .withColumn("name_key", folded_text(nfc_text("employee_name"))))
-    best = F.min(F.struct((-F.col("n_lines")).alias("neg"), F.col("employee_name").alias("text")))
-    per_id = (per_text.groupBy("employee_id")
-                      .agg(best.alias("best"), F.count(F.lit(1)).alias("n_spellings"),
-                           F.count_distinct("name_key").alias("n_keys"))
-                      .select("employee_id", F.col("best.text").alias("main_name"), "n_spellings", "n_keys"))
-    return (per_text.join(per_id, "employee_id")
-                    .select("employee_id", "employee_name", "name_key", "n_lines", "main_name", "n_spellings",
-                            "n_keys"))
+    by_id = Window.partitionBy("employee_id")
+    best = F.min(F.struct((-F.col("n_lines")).alias("neg"), F.col("employee_name").alias("text"))).over(by_id)
+    return per_text.select("employee_id", "employee_name", "name_key", "n_lines", best["text"].alias("main_name"),
+                           F.count(F.lit(1)).over(by_id).alias("n_spellings"),
+                           F.size(F.collect_set("name_key").over(by_id)).cast("bigint").alias("n_keys"))
 
 
 def basket_price_check(lines: DataFrame, menu: DataFrame) -> DataFrame:

@@ -54,11 +54,13 @@ def hourly_leader(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def hourly_leaders_with_ties(counts: DataFrame) -> DataFrame:
     """Every location whose count equals the peak of the same hour; ties kept.
 
-    Joining on hour and count (not count alone) keeps another hour's peak from
-    promoting a location that lost its own hour.
+    The peak is taken within each hour (a window over at most one row per
+    location), so another hour's peak never promotes a location that lost its
+    own hour, and the counts are computed once.
     """
-    peak = hourly_peak(counts).withColumnRenamed("peak_items_sold", "items_sold")
-    return counts.join(peak, ["hour", "items_sold"], "left_semi").select("hour", "location", "items_sold")
+    peak = F.max("items_sold").over(Window.partitionBy("hour"))
+    return (counts.withColumn("peak", peak).where(F.col("items_sold") == F.col("peak"))
+                  .select("hour", "location", "items_sold"))
 
 
 def _ordered(by: Sequence[str]):
