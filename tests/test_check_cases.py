@@ -1,4 +1,4 @@
-"""Name spellings per employee and basket price checks, on small hand-built lines."""
+"""Name spellings per employee, basket price checks and refund rates, on small hand-built lines."""
 
 import unicodedata
 
@@ -77,3 +77,13 @@ def test_price_check_matches_brute_force_per_basket(spark, data_root):
         if cents != 0:
             want[key] = round(cents / 100, 6)
     assert got == want
+
+
+def test_refund_rates_count_every_line_of_the_month(spark):
+    rows = [{"ts": at("10:00"), "employee_id": 1, "price": 5.5}, {"ts": at("10:15"), "employee_id": 1, "price": 0.0},
+            {"ts": at("10:30"), "employee_id": 1, "price": -2.75}, {"ts": at("10:45"), "employee_id": 1, "price": None},
+            {"ts": at("10:00", day=30), "employee_id": 1, "price": 1.0},
+            {"ts": None, "employee_id": 1, "price": -1.0}, {"ts": at("11:00"), "employee_id": None, "price": -1.0}]
+    got = sorted(tuple(r) for r in quality.employee_refund_rates(lines(spark, rows)).collect())
+    assert [g[2:] for g in got] == [(4, 1, 1, -2.75, 0.5), (1, 0, 0, 0.0, 0.0)]
+    assert [(g[0], g[1].month) for g in got] == [(1, 4), (1, 5)]

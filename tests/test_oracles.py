@@ -54,6 +54,7 @@ CASES = [
     (quality.repeated_pos_rows, quality.REPEATED_POS_ROWS_SQL),
     (quality.late_arrival_summary, quality.LATE_ARRIVAL_SUMMARY_SQL),
     (quality.refunds_by_location_month, quality.REFUNDS_BY_LOCATION_MONTH_SQL),
+    (quality.employee_refund_rates, quality.EMPLOYEE_REFUND_RATES_SQL),
     (quality.off_menu_sales, quality.OFF_MENU_SALES_SQL),
     (quality.daily_location_sales, quality.DAILY_LOCATION_SALES_SQL),
     (quality.item_revenue_by_month, quality.ITEM_REVENUE_BY_MONTH_SQL),

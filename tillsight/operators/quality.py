@@ -98,6 +98,23 @@ def refunds_by_location_month(lines: DataFrame) -> DataFrame:
                  .where((F.col("n_zero") + F.col("n_negative")) > 0))
 
 
+def employee_refund_rates(lines: DataFrame) -> DataFrame:
+    """Per employee and month: lines, free and refunded lines, refunded amount and their share of the lines.
+
+    Every employee-month with lines is listed, so the share has its
+    denominator; a line without a price counts as a line but neither free nor
+    refunded.
+    """
+    price = F.col("price")
+    n_refund = F.count_if(price <= 0)
+    return (lines.where(F.col("ts").isNotNull() & F.col("employee_id").isNotNull())
+                 .groupBy("employee_id", month_start("ts").alias("month_start"))
+                 .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(price == 0).alias("n_zero"),
+                      F.count_if(price < 0).alias("n_negative"),
+                      exact_sum(F.when(price < 0, price).otherwise(F.lit(0.0))).alias("refund_amount"),
+                      (n_refund / F.count(F.lit(1))).alias("refund_share")))
+
+
 def off_menu_sales(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Sales of menu items before their introduction or after their retirement.
 

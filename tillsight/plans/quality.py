@@ -48,6 +48,11 @@ def refunds_by_location_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.refunds_by_location_month(pos_lines(spark, data_dir))
 
 
+def employee_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free and refunded lines per employee and month, with their share of the lines."""
+    return quality.employee_refund_rates(pos_lines(spark, data_dir))
+
+
 def off_menu_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales outside an item's menu dates."""
     return quality.off_menu_sales(pos_lines(spark, data_dir), menu_items(spark, data_dir))
@@ -215,3 +220,11 @@ SELECT ts, location, employee_id, n_lines, CAST(charged AS DOUBLE) AS charged_to
        CAST(charged - list AS DOUBLE) AS difference, n_off_price
 FROM b WHERE n_unpriced = 0 AND charged <> list
 """
+
+EMPLOYEE_REFUND_RATES_SQL = """
+SELECT employee_id, CAST(date_trunc('month', ts) AS DATE) AS month_start, COUNT(*) AS n_lines,
+       COUNT(*) FILTER (WHERE price = 0) AS n_zero, COUNT(*) FILTER (WHERE price < 0) AS n_negative,
+       CAST(SUM(CAST(CASE WHEN price < 0 THEN price ELSE 0.0 END AS DECIMAL(38, 9))) AS DOUBLE) AS refund_amount,
+       COUNT(*) FILTER (WHERE price <= 0) / COUNT(*) AS refund_share
+FROM pos_lines WHERE ts IS NOT NULL AND employee_id IS NOT NULL GROUP BY 1, 2
+"""
