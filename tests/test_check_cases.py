@@ -1,4 +1,4 @@
-"""Name spellings per employee, basket price checks and refund rates, on small hand-built lines."""
+"""Name spellings per employee, basket price checks, refund rates and file reloads, on small hand-built lines."""
 
 import unicodedata
 
@@ -87,3 +87,16 @@ def test_refund_rates_count_every_line_of_the_month(spark):
     got = sorted(tuple(r) for r in quality.employee_refund_rates(lines(spark, rows)).collect())
     assert [g[2:] for g in got] == [(4, 1, 1, -2.75, 0.5), (1, 0, 0, 0.0, 0.0)]
     assert [(g[0], g[1].month) for g in got] == [(1, 4), (1, 5)]
+
+
+def test_reloads_are_compared_row_for_row_with_nulls_equal(spark):
+    day1, day2, day3 = (at("09:00", day=d) for d in (1, 2, 3))
+    base = {"ts": at("08:00"), "location": "Central", "employee_id": 1, "item_id": 1, "item": None, "price": 5.5}
+    changed = dict(base, price=4.5)
+    rows = ([dict(base, source_file="a", ingested_at=day1)] * 2 + [dict(base, source_file="a", ingested_at=day2)]
+            + [dict(base, source_file="b", ingested_at=day1), dict(base, source_file="b", ingested_at=day3),
+               dict(changed, source_file="b", ingested_at=day3)]
+            + [dict(base, source_file="c", ingested_at=day1)])
+    got = sorted(tuple(r) for r in quality.reloaded_till_files(lines(spark, rows)).collect())
+    assert [(g[0], g[1], g[4], g[5], g[6]) for g in got] == [("a", 2, 2, 1, 0), ("b", 2, 1, 2, 1)]
+    assert (got[1][2].day, got[1][3].day) == (day1.day, day3.day)

@@ -52,6 +52,7 @@ CASES = [
     (quality.item_text_mismatches, quality.ITEM_TEXT_MISMATCHES_SQL),
     (quality.namesake_employees, quality.NAMESAKE_EMPLOYEES_SQL),
     (quality.repeated_pos_rows, quality.REPEATED_POS_ROWS_SQL),
+    (quality.reloaded_till_files, quality.RELOADED_TILL_FILES_SQL),
     (quality.late_arrival_summary, quality.LATE_ARRIVAL_SUMMARY_SQL),
     (quality.refunds_by_location_month, quality.REFUNDS_BY_LOCATION_MONTH_SQL),
     (quality.employee_refund_rates, quality.EMPLOYEE_REFUND_RATES_SQL),

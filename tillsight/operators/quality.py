@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import exact_sum, folded_text, month_start, nfc_text, quarter_hour_floor, seconds_between
-from tillsight.schema import BASKET_KEYS, POS_LINE_COLUMNS
+from tillsight.schema import BASKET_KEYS, POS_LINE_COLUMNS, TRANSACTION_COLUMNS
 
 LATE_AFTER_HOURS = 2
 
@@ -75,6 +75,34 @@ def repeated_pos_rows(lines: DataFrame) -> DataFrame:
                  .where(F.col("n_copies") > 1))
 
 
+def reloaded_till_files(lines: DataFrame) -> DataFrame:
+    """Till files loaded on more than one arrival date, with the size of each side and unmatched rows.
+
+    A load is a file's rows that arrived on one date. ``n_unmatched`` counts
+    rows of later loads with no equal row (the seven till columns, null equal
+    to null) in the first load, so zero means the file was loaded again as it
+    was. Only reloaded files, found from a one-row-per-file summary, reach the
+    comparison: one grouping by file and till columns (where nulls group
+    together) counts each distinct row in the first and in later loads.
+    """
+    dated = lines.select("source_file", F.to_date("ingested_at").alias("load_date"), *TRANSACTION_COLUMNS)
+    per_load = dated.groupBy("source_file", "load_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    per_file = (per_load.groupBy("source_file")
+                        .agg(F.count(F.lit(1)).alias("n_loads"), F.min("load_date").alias("first_load_date"),
+                             F.max("load_date").alias("last_load_date"),
+                             F.min_by("n_rows", "load_date").alias("first_rows"), F.sum("n_rows").alias("all_rows"))
+                        .where(F.col("n_loads") > 1))
+    stats = ["source_file", "n_loads", "first_load_date", "last_load_date", "first_rows", "all_rows"]
+    first = F.col("load_date") == F.col("first_load_date")
+    per_row = (dated.join(per_file, "source_file")
+                    .groupBy(*stats, *TRANSACTION_COLUMNS)
+                    .agg(F.count_if(first).alias("in_first"), F.count_if(~first).alias("in_later")))
+    unmatched = F.sum(F.when(F.col("in_first") == 0, F.col("in_later")).otherwise(F.lit(0)))
+    return (per_row.groupBy(*stats).agg(unmatched.cast("bigint").alias("n_unmatched"))
+                   .select("source_file", "n_loads", "first_load_date", "last_load_date", "first_rows",
+                           (F.col("all_rows") - F.col("first_rows")).alias("reloaded_rows"), "n_unmatched"))
+
+
 def is_late(ts="ts", ingested_at="ingested_at", hours: int = LATE_AFTER_HOURS):
     """True when the row arrived more than ``hours`` after its sale time (exact to the microsecond)."""
     return F.col(ts).isNotNull() & (F.col(ingested_at) > F.col(ts) + F.make_dt_interval(hours=F.lit(hours)))

@@ -38,6 +38,11 @@ def repeated_pos_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_pos_rows(pos_lines(spark, data_dir))
 
 
+def reloaded_till_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Till files loaded on several dates, with reloaded and unmatched rows."""
+    return quality.reloaded_till_files(pos_lines(spark, data_dir))
+
+
 def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rows per arrival date."""
     return quality.late_arrival_summary(pos_lines(spark, data_dir))
@@ -228,3 +233,25 @@ SELECT employee_id, CAST(date_trunc('month', ts) AS DATE) AS month_start, COUNT(
        COUNT(*) FILTER (WHERE price <= 0) / COUNT(*) AS refund_share
 FROM pos_lines WHERE ts IS NOT NULL AND employee_id IS NOT NULL GROUP BY 1, 2
 """
+
+RELOADED_TILL_FILES_SQL = """
+WITH d AS (SELECT source_file, CAST(ingested_at AS DATE) AS load_date, ts, location, item_id, employee_id,
+                  employee_name, item, price FROM pos_lines),
+pl AS (SELECT source_file, load_date, COUNT(*) AS n FROM d GROUP BY 1, 2),
+pf AS (SELECT source_file, COUNT(*) AS n_loads, MIN(load_date) AS first_load_date, MAX(load_date) AS last_load_date,
+              arg_min(n, load_date) AS first_rows, SUM(n) - arg_min(n, load_date) AS reloaded_rows
+       FROM pl GROUP BY 1 HAVING COUNT(*) > 1),
+f AS (SELECT DISTINCT d.source_file, ts, location, item_id, employee_id, employee_name, item, price
+      FROM d JOIN pf ON d.source_file = pf.source_file AND d.load_date = pf.first_load_date),
+l AS (SELECT d.* FROM d JOIN pf ON d.source_file = pf.source_file AND d.load_date > pf.first_load_date),
+u AS (SELECT l.source_file, COUNT(*) AS n FROM l
+      WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.source_file = l.source_file AND f.ts IS NOT DISTINCT FROM l.ts
+                        AND f.location IS NOT DISTINCT FROM l.location AND f.item_id IS NOT DISTINCT FROM l.item_id
+                        AND f.employee_id IS NOT DISTINCT FROM l.employee_id
+                        AND f.employee_name IS NOT DISTINCT FROM l.employee_name
+                        AND f.item IS NOT DISTINCT FROM l.item AND f.price IS NOT DISTINCT FROM l.price)
+      GROUP BY 1)
+SELECT pf.source_file, n_loads, first_load_date, last_load_date, first_rows, reloaded_rows,
+       COALESCE(u.n, 0) AS n_unmatched
+FROM pf LEFT JOIN u USING (source_file)
+"""
