@@ -78,3 +78,11 @@ def test_folded_spellings_lead_together_under_the_main_spelling(spark):
     plain = sorted(tuple(r) for r in traffic.leader_runs(traffic.hourly_leader(traffic.hourly_counts(df))).collect())
     assert plain == [(10, 10, "North"), (11, 11, "Central")]
     assert sorted(tuple(r) for r in traffic.canonical_busiest_hours(df).collect()) == [(10, 11, "Central", 5)]
+
+
+def test_untimed_lines_count_for_the_busiest_store_but_never_lead_an_hour(spark):
+    rows = ([{"ts": None, "location": "North"}] * 3 + [{"ts": at("00:00"), "location": "Central"}] * 2
+            + [{"ts": at("01:00"), "location": "Central"}, {"ts": at("02:00"), "location": "North"}])
+    got = reports.busy_hours_report(lines(spark, rows)).collect()[0]
+    assert (got.busiest_location, got.items_sold) == ("North", 4)
+    assert got.runs == "0-1 Central, 2-2 North"
