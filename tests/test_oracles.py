@@ -28,6 +28,7 @@ CASES = [
     (sales.combo_total, sales.COMBO_TOTAL_SQL),
     (sales.combo_totals_by_location_month, sales.COMBO_TOTALS_BY_LOCATION_MONTH_SQL),
     (sales.basket_size_distribution, sales.BASKET_SIZE_DISTRIBUTION_SQL),
+    (sales.near_combo_baskets, sales.NEAR_COMBO_BASKETS_SQL),
     (shifts.transaction_gaps, shifts.TRANSACTION_GAPS_SQL),
     (shifts.flag_long_breaks, shifts.FLAG_LONG_BREAKS_SQL),
     (shifts.shift_spans, shifts.SHIFT_SPANS_SQL),

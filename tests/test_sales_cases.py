@@ -86,3 +86,17 @@ def test_untimed_lines_count_for_the_busiest_store_but_never_lead_an_hour(spark)
     got = reports.busy_hours_report(lines(spark, rows)).collect()[0]
     assert (got.busiest_location, got.items_sold) == ("North", 4)
     assert got.runs == "0-1 Central, 2-2 North"
+
+
+def test_near_combo_baskets_name_the_missing_category(spark):
+    def basket(hhmm, *items, employee_id=1, day=0):
+        return [{"ts": at(hhmm, day=day), "location": "Central", "employee_id": employee_id, "item_id": i}
+                for i in items]
+    rows = (basket("10:00", 1, 2)            # burger and fry: short of a beverage
+            + basket("10:15", 3, 4)          # drink and shake pool into one category: not near
+            + basket("10:30", 1, 99, 4)      # an unknown item does not count: short of a fry
+            + basket("10:45", 1, 2, 3)       # a whole combo
+            + basket("11:00", 1, 2, employee_id=None)  # no employee, so not a basket
+            + basket("10:00", 2, 3, day=30))  # next month: short of a burger
+    got = sorted(tuple(r)[2:] for r in baskets.near_combo_baskets(lines(spark, rows)).collect())
+    assert got == [(1, 1, 1, 0, 0), (4, 2, 0, 1, 1)]

@@ -14,7 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.schema import BASKET_KEYS, COMBO_CATEGORIES
+from tillsight.functions import month_start
+from tillsight.schema import BASKET_KEYS, COMBO_CATEGORIES, COMBO_CATEGORY_NAMES
 
 
 def category_of(item_id: Column, mapping: Mapping[int, int] = COMBO_CATEGORIES) -> Column:
@@ -128,6 +129,24 @@ def combo_totals_by_location_month(lines: DataFrame, mapping: Mapping[int, int]
                       .agg(F.sum("combos").cast("bigint").alias("combos")))
 
 
+def near_combo_baskets(lines: DataFrame, mapping: Mapping[int, int] = COMBO_CATEGORIES,
+                       names: Mapping[int, str] = COMBO_CATEGORY_NAMES) -> DataFrame:
+    """Per location and calendar month: baskets, baskets one category short of a combo, and which one.
+
+    A near-combo basket holds exactly two of the three combo categories;
+    ``missing_<category>`` counts those lacking that category. Categories are
+    counted per basket in one grouping, then baskets per store and month.
+    """
+    cats = sorted(set(mapping.values()))
+    present = {c: F.col(f"n_cat_{c}") > 0 for c in cats}
+    near = sum((p.cast("int") for p in present.values()), F.lit(0)) == len(cats) - 1
+    per_basket = (_basket_lines(lines).groupBy(*BASKET_KEYS).agg(*_category_count_columns(mapping))
+                  .withColumn("near", near))
+    missing = [F.count_if(F.col("near") & ~present[c]).alias(f"missing_{names[c]}") for c in cats]
+    return (per_basket.groupBy("location", month_start("ts").alias("month_start"))
+                      .agg(F.count(F.lit(1)).alias("n_baskets"), F.count_if("near").alias("n_near_combo"), *missing))
+
+
 def basket_size_distribution(lines: DataFrame) -> DataFrame:
     """``(n_lines, n_baskets)``: how many baskets have each number of lines."""
     return (_basket_lines(lines).groupBy(*BASKET_KEYS).agg(F.count(F.lit(1)).alias("n_lines"))

@@ -113,6 +113,11 @@ def combo_totals_by_location_month(spark: SparkSession, data_dir: str) -> DataFr
     return baskets.combo_totals_by_location_month(pos_lines(spark, data_dir))
 
 
+def near_combo_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets one category short of a combo, per store and month."""
+    return baskets.near_combo_baskets(pos_lines(spark, data_dir))
+
+
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets per basket size."""
     return baskets.basket_size_distribution(pos_lines(spark, data_dir))
@@ -271,3 +276,14 @@ r AS (SELECT *, SUM(changed) OVER (ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDIN
 SELECT MIN(hour) AS start_hour, MAX(hour) AS end_hour, location, CAST(SUM(items_sold) AS BIGINT) AS items_sold
 FROM r GROUP BY run_id, location
 """
+
+NEAR_COMBO_BASKETS_SQL = f"""
+WITH b AS (SELECT ts, location, employee_id, COUNT(*) FILTER (WHERE {_CATEGORY} = 1) AS c1,
+                  COUNT(*) FILTER (WHERE {_CATEGORY} = 2) AS c2, COUNT(*) FILTER (WHERE {_CATEGORY} = 3) AS c3
+           FROM pos_lines WHERE ts IS NOT NULL AND location IS NOT NULL AND employee_id IS NOT NULL GROUP BY 1, 2, 3),
+n AS (SELECT *, CAST(c1 > 0 AS INTEGER) + CAST(c2 > 0 AS INTEGER) + CAST(c3 > 0 AS INTEGER) = 2 AS near FROM b)
+SELECT location, CAST(date_trunc('month', ts) AS DATE) AS month_start, COUNT(*) AS n_baskets,
+       COUNT(*) FILTER (WHERE near) AS n_near_combo, COUNT(*) FILTER (WHERE near AND c1 = 0) AS missing_burger,
+       COUNT(*) FILTER (WHERE near AND c2 = 0) AS missing_fry, COUNT(*) FILTER (WHERE near AND c3 = 0) AS missing_beverage
+FROM n GROUP BY 1, 2
+"""

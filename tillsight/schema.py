@@ -29,6 +29,8 @@ CSV_HEADER = "DateTime,Location,ItemID,Transaction EmployeeID,Employee Name,Item
 
 # Combo categories of the menu: burger 1, fry 2, drink and shake pooled as beverage 3.
 COMBO_CATEGORIES = {1: 1, 2: 2, 3: 3, 4: 3}
+# Names of the combo categories, for report columns.
+COMBO_CATEGORY_NAMES = {1: "burger", 2: "fry", 3: "beverage"}
 
 # A basket is the lines rung by one employee at one location at one time.
 BASKET_KEYS = ["ts", "location", "employee_id"]
