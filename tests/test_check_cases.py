@@ -1,9 +1,9 @@
-"""Name spellings per employee, basket price checks, refund rates and file reloads, on small hand-built lines."""
+"""Name spellings, basket price checks, refund rates, file reloads and staffing, on small hand-built lines."""
 
 import unicodedata
 
 from tests.helpers import at, lines
-from tillsight.operators import quality
+from tillsight.operators import quality, summaries
 
 
 def _menu(spark):
@@ -100,3 +100,13 @@ def test_reloads_are_compared_row_for_row_with_nulls_equal(spark):
     got = sorted(tuple(r) for r in quality.reloaded_till_files(lines(spark, rows)).collect())
     assert [(g[0], g[1], g[4], g[5], g[6]) for g in got] == [("a", 2, 2, 1, 0), ("b", 2, 1, 2, 1)]
     assert (got[1][2].day, got[1][3].day) == (day1.day, day3.day)
+
+
+def test_staffing_counts_each_employee_once_per_date_hour(spark):
+    rows = ([{"ts": at("10:00"), "location": "Central", "employee_id": 1}] * 3
+            + [{"ts": at("10:30"), "location": "Central", "employee_id": 2},
+               {"ts": at("10:00", day=1), "location": "Central", "employee_id": 1},
+               {"ts": at("11:00"), "location": "Central", "employee_id": None},
+               {"ts": None, "location": "Central", "employee_id": 1}])
+    got = {r.hour: tuple(r)[2:] for r in summaries.staffing_by_location_hour(lines(spark, rows)).collect()}
+    assert got == {10: (2, 3, 5, 1.5, 5 / 3), 11: (1, 0, 1, 0.0, None)}

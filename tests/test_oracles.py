@@ -59,6 +59,7 @@ CASES = [
     (quality.employee_refund_rates, quality.EMPLOYEE_REFUND_RATES_SQL),
     (quality.off_menu_sales, quality.OFF_MENU_SALES_SQL),
     (quality.daily_location_sales, quality.DAILY_LOCATION_SALES_SQL),
+    (quality.staffing_by_location_hour, quality.STAFFING_BY_LOCATION_HOUR_SQL),
     (quality.item_revenue_by_month, quality.ITEM_REVENUE_BY_MONTH_SQL),
     (quality.location_variants, quality.LOCATION_VARIANTS_SQL),
     (quality.canonical_location_counts, quality.CANONICAL_LOCATION_COUNTS_SQL),

@@ -1,4 +1,4 @@
-"""Daily store and monthly item sales summaries."""
+"""Daily store, hourly staffing and monthly item sales summaries."""
 
 from __future__ import annotations
 
@@ -30,6 +30,28 @@ def daily_location_sales(lines: DataFrame) -> DataFrame:
                              F.count("employee_id").alias("n_employees")))
 
 
+def staffing_by_location_hour(lines: DataFrame) -> DataFrame:
+    """Per (location, hour of day): days with lines, staff-hours, lines, average staff and lines per staff-hour.
+
+    Staff in a date-hour are the distinct employees who rang a line at the
+    store in it. Lines fold to (store, date, hour, employee), those to the
+    date-hour and those to the hour of day, each step combining map-side. A
+    date-hour whose lines have no employee adds lines but no staff.
+    """
+    per_employee = (lines.where(F.col("ts").isNotNull() & F.col("location").isNotNull())
+                         .groupBy("location", F.to_date("ts").alias("sale_date"), F.hour("ts").alias("hour"),
+                                  "employee_id")
+                         .agg(F.count(F.lit(1)).alias("n")))
+    per_date_hour = (per_employee.groupBy("location", "sale_date", "hour")
+                                 .agg(F.count("employee_id").alias("n_staff"), F.sum("n").alias("n")))
+    staff_hours = F.sum("n_staff").cast("bigint")
+    return (per_date_hour.groupBy("location", "hour")
+                         .agg(F.count(F.lit(1)).alias("n_days"), staff_hours.alias("staff_hours"),
+                              F.sum("n").cast("bigint").alias("n_lines"))
+                         .withColumn("avg_staff", F.col("staff_hours") / F.col("n_days"))
+                         .withColumn("lines_per_staff_hour", F.try_divide(F.col("n_lines"), F.col("staff_hours"))))
+
+
 def item_revenue_by_month(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Per (month_start, item_id): lines and revenue, named and grouped from the menu.
 

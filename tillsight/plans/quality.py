@@ -63,6 +63,11 @@ def off_menu_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.off_menu_sales(pos_lines(spark, data_dir), menu_items(spark, data_dir))
 
 
+def staffing_by_location_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff and lines per store and hour of day."""
+    return summaries.staffing_by_location_hour(pos_lines(spark, data_dir))
+
+
 def daily_location_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily lines, baskets, revenue and staff per store."""
     return summaries.daily_location_sales(pos_lines(spark, data_dir))
@@ -255,3 +260,13 @@ SELECT pf.source_file, n_loads, first_load_date, last_load_date, first_rows, rel
        COALESCE(u.n, 0) AS n_unmatched
 FROM pf LEFT JOIN u USING (source_file)
 """
+
+STAFFING_BY_LOCATION_HOUR_SQL = """
+WITH e AS (SELECT location, CAST(ts AS DATE) AS d, hour(ts) AS h, employee_id, COUNT(*) AS n FROM pos_lines
+           WHERE ts IS NOT NULL AND location IS NOT NULL GROUP BY 1, 2, 3, 4),
+dh AS (SELECT location, d, h, COUNT(employee_id) AS n_staff, SUM(n) AS n FROM e GROUP BY 1, 2, 3)
+SELECT location, h AS hour, COUNT(*) AS n_days, SUM(n_staff) AS staff_hours, SUM(n) AS n_lines,
+       SUM(n_staff) / COUNT(*) AS avg_staff,
+       CASE WHEN SUM(n_staff) > 0 THEN SUM(n) / SUM(n_staff) END AS lines_per_staff_hour
+FROM dh GROUP BY 1, 2
+"""
