@@ -212,15 +212,16 @@ def employee_shift_summary(stats: DataFrame) -> DataFrame:
 def overnight_shift_splits(spans: DataFrame, max_gap_s: int = 3600) -> DataFrame:
     """Pairs of shifts on consecutive dates that the midnight split cut from one stretch.
 
-    An equi-join of the spans with themselves on employee and next date.
+    Each shift is set beside the employee's previous shift by a window over the
+    spans (one row per employee and date, so a partition holds one row per
+    working day, not per line); a pair counts when the previous shift is on the
+    day before. Reading the spans once keeps it to one scan of the lines.
     """
-    early = spans.select("employee_id", F.col("shift_date").alias("first_date"),
-                         F.date_add("shift_date", 1).alias("next_date"),
-                         F.col("first_ts").alias("a_first"), F.col("last_ts").alias("a_last"))
-    late = spans.select("employee_id", F.col("shift_date").alias("next_date"),
-                        F.col("first_ts").alias("b_first"), F.col("last_ts").alias("b_last"))
-    gap = seconds_between("a_last", "b_first")
-    return (early.join(late, ["employee_id", "next_date"])
-                 .where(gap <= F.lit(max_gap_s))
-                 .select("employee_id", "first_date", gap.alias("gap_s"),
-                         seconds_between("a_first", "b_last").alias("combined_span_s")))
+    w = Window.partitionBy("employee_id").orderBy("shift_date")
+    paired = spans.select("employee_id", "shift_date", "first_ts", "last_ts",
+                          F.lag("shift_date").over(w).alias("first_date"),
+                          F.lag("first_ts").over(w).alias("a_first"), F.lag("last_ts").over(w).alias("a_last"))
+    gap = seconds_between("a_last", "first_ts")
+    return (paired.where((F.col("first_date") == F.date_sub("shift_date", 1)) & (gap <= F.lit(max_gap_s)))
+                  .select("employee_id", "first_date", gap.alias("gap_s"),
+                          seconds_between("a_first", "last_ts").alias("combined_span_s")))
