@@ -89,3 +89,14 @@ def test_many_lines_at_one_time_keep_every_row(spark):
 def test_idle_time_stays_within_span(spark, data_root):
     stats = shifts.shift_stats(spark.read.parquet(f"{data_root}/odd/pos_lines.parquet"))
     assert stats.where((F.col("idle_s") < 0) | (F.col("idle_s") > F.col("span_s"))).count() == 0
+
+
+def test_overnight_pairs_need_the_next_date_and_a_short_gap(spark):
+    def sale(hhmm, day, employee_id=1):
+        return {"ts": at(hhmm, day=day), "location": "Central", "employee_id": employee_id}
+    rows = [sale("22:00", 0), sale("23:45", 0), sale("00:30", 1), sale("02:00", 1),  # split at midnight
+            sale("23:00", 2), sale("01:00", 4),                                     # two days apart
+            sale("20:00", 5), sale("23:00", 6),                                     # next day, but not a stretch
+            sale("23:30", 0, employee_id=2), sale("00:15", 1, employee_id=2)]
+    got = sorted(tuple(r) for r in shifts.overnight_shift_splits(shifts.shift_spans(lines(spark, rows))).collect())
+    assert got == [(1, at("00:00").date(), 45 * 60, 4 * 3600), (2, at("00:00").date(), 45 * 60, 45 * 60)]
