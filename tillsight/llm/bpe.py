@@ -10,6 +10,7 @@ normalizer and splitting are used through the tokenizers library for words beyon
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from collections.abc import Iterator
@@ -22,118 +23,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillsight.llm.batches import bounded_slices
-from tillsight.llm.token_ids import REMEMBERED_WORDS, SEPARATOR_CODES, tokenizer_text
+from tillsight.llm.pair_index import PairIndex, byte_letters, encode_bytes
+from tillsight.llm.token_ids import PLAIN_WORD, REMEMBERED_WORDS, SEPARATOR_CODES, tokenizer_text
 
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
-def byte_letters() -> dict[int, str]:
-    """The printable letter that byte-level vocabularies write for each byte."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
-
-
-class PairIndex:
-    """The merges of a vocabulary, applied to all words of a batch at once.
-
-    The index holds, for every position of every word, the rank of the pair that stands there.
-    In each pass every word merges its lowest active rank, at all positions of that pair, and
-    only the pairs beside a merge are looked up anew. A token comes from one merge only, so ranks
-    rise from pass to pass, and a word leaves the index when no pair of it can be merged.
-    """
-
-    def __init__(self, merges: list[tuple[int, int, int]]):
-        left, right, self.made = np.array(merges, np.int64).reshape(-1, 3).T
-        if len(np.unique(self.made)) < len(merges):
-            raise ValueError("two merges make the same token, so ranks don't only rise as words are merged")
-        self.none = len(merges)
-        self.made = np.append(self.made, -1).astype(np.int32)
-        size = 1 << max(4, int(8 * len(merges)).bit_length())
-        self.mask = np.int64(size - 1)
-        self.keys, self.ranks = np.full(size, -1, np.int64), np.full(size, self.none, np.int32)
-        pairs, todo = left << 32 | right, np.arange(len(merges))
-        slot = self._slot(pairs)
-        while len(todo):  # each free slot takes one pair; the others try the next slot
-            free = self.keys[slot[todo]] == -1
-            self.keys[slot[todo[free]]] = pairs[todo[free]]
-            done = self.keys[slot[todo]] == pairs[todo]
-            self.ranks[slot[todo[done]]] = todo[done]
-            todo = todo[~done]
-            slot[todo] = (slot[todo] + 1) & self.mask
-
-    def _slot(self, pairs: np.ndarray) -> np.ndarray:
-        h = pairs * np.int64(0x1B873593CC9E2D51)
-        return (h ^ (h >> 32)) & self.mask
-
-    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair, or the number of merges where there is none."""
-        pairs = left.astype(np.int64) << 32 | right
-        slot = self._slot(pairs)
-        at = self.keys[slot]
-        out = np.where(at == pairs, self.ranks[slot], self.none).astype(np.int32)
-        todo = np.flatnonzero((at != pairs) & (at != -1))
-        while len(todo):
-            slot[todo] = (slot[todo] + 1) & self.mask
-            at = self.keys[slot[todo]]
-            hit = at == pairs[todo]
-            out[todo[hit]] = self.ranks[slot[todo[hit]]]
-            todo = todo[~hit & (at != -1)]
-        return out
-
-    def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge words given as one run of symbols; returns the ids in one run and each word's count.
-
-        Every word holds a symbol at least.
-        """
-        words = np.arange(len(lengths))
-        counts = lengths.astype(np.int64)
-        done: list[tuple[np.ndarray, np.ndarray]] = []
-        ranks = np.full(len(symbols), self.none, np.int32)
-        if len(symbols) > 1:
-            ranks[:-1] = self.rank(symbols[:-1], symbols[1:])
-        ranks[np.cumsum(counts) - 1] = self.none  # no pair reaches into the next word
-        while len(words):
-            starts = np.cumsum(counts) - counts
-            lowest = np.minimum.reduceat(ranks, starts)
-            active = lowest < self.none
-            if not active.all():
-                stay = np.repeat(active, counts)
-                done.append((words[~active], counts[~active], symbols[~stay]))
-                words, counts, lowest = words[active], counts[active], lowest[active]
-                symbols, ranks = symbols[stay], ranks[stay]
-                if not len(words):
-                    break
-            at = np.flatnonzero(ranks == np.repeat(lowest, counts))
-            follows = np.concatenate(([False], np.diff(at) == 1))
-            if follows.any():  # of overlapping pairs, as in "aaa", every other one merges, from the left
-                begins = np.maximum.accumulate(np.where(follows, 0, np.arange(len(at))))
-                at = at[(np.arange(len(at)) - begins) % 2 == 0]
-            word = np.searchsorted(np.cumsum(counts), at, "right")
-            symbols[at] = self.made[ranks[at]]
-            ends = np.zeros(len(symbols), bool)
-            ends[np.cumsum(counts) - 1] = True
-            closes = ends[at + 1]
-            keep = np.ones(len(symbols), bool)
-            keep[at + 1] = False
-            ends[at] |= closes
-            new = at - np.arange(len(at))
-            symbols, ranks, ends = symbols[keep], ranks[keep], ends[keep]
-            counts = counts - np.bincount(word, minlength=len(words))
-            touched = np.unique(np.concatenate((new, new[new > 0] - 1)))
-            inner = touched[~ends[touched]]
-            ranks[touched] = self.none
-            ranks[inner] = self.rank(symbols[inner], symbols[inner + 1])
-        order = np.concatenate([w for w, *_ in done] or [words])
-        sizes = np.zeros(len(lengths), np.int64)
-        sizes[order] = np.concatenate([c for _, c, _ in done] or [counts])
-        ids = np.zeros(int(sizes.sum()), np.int32)
-        starts = np.cumsum(sizes) - sizes
-        for own, n, flat in done:
-            ids[np.repeat(starts[own] - (np.cumsum(n) - n), n) + np.arange(len(flat))] = flat
-        return ids, sizes
-
-
 class WordCodec:
     """Encode texts to ids and ids to text, word by word."""
 
@@ -162,11 +57,18 @@ class WordCodec:
                 text = text.replace(token, f" {token} ")
         return [w for w in WHITE_SPACE.split(text) if w] if SEPARATOR_CODES.search(text) else text.split()
 
-    def _pieces(self, words: list[str]) -> list[list[str]]:
-        """The normalized pieces of each word, in the bytes' letters."""
-        split = self.ascii_pieces.findall
-        out = [([w.lower()] if w.isalpha() else split(w.lower())) if w.isascii() else [] for w in words]
-        other = [i for i, w in enumerate(words) if not w.isascii()]
+    def _pieces(self, words: list[str]) -> list[list[bytes]]:
+        """The normalized pieces of each word, as UTF-8."""
+        out, other = [], []
+        for i, word in enumerate(words):
+            low = word.lower()
+            if plain := PLAIN_WORD.fullmatch(low):
+                out.append([p.encode() for p in plain.groups() if p])
+            elif word.isascii():
+                out.append([p.encode() for p in self.ascii_pieces.findall(low)])
+            else:
+                out.append([])
+                other.append(i)
         if other:
             text = self.library.normalizer.normalize_str(" ".join(words[i] for i in other))
             ends, at = [], -1
@@ -177,7 +79,7 @@ class WordCodec:
             for piece, (start, _) in self.library.pre_tokenizer.pre_tokenize_str(text):
                 while start >= ends[k]:
                     k += 1
-                out[other[k]].append(piece)
+                out[other[k]].append(bytes([self.codes[c] for c in piece]))
         return out
 
     def learn(self, words: set[str]) -> None:
@@ -186,18 +88,13 @@ class WordCodec:
             self.known[token] = self.special[token].to_bytes(4, "little"), token
         new = [w for w in words if w not in self.known]
         pieces = self._pieces(new)
-        codes = self.codes
-        raw = [p.encode() if w.isascii() else bytes([codes[c] for c in p]) for w, own in zip(new, pieces) for p in own]
-        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-        flat = np.frombuffer(b"".join(raw), np.uint8)
-        symbols = self.inner[flat]
-        symbols[np.cumsum(sizes) - 1] = self.last[flat[np.cumsum(sizes) - 1]]
-        ids, counts = self.index.encode(symbols, sizes)
+        ids, counts = encode_bytes(self.index, [p for own in pieces for p in own], self.inner, self.last)
         per_word = np.concatenate(([0], np.cumsum([len(own) for own in pieces], dtype=np.int64)))
         ends = np.concatenate(([0], np.cumsum(counts)))[per_word].tolist()
         tokens, listed, packed = self.tokens, ids.tolist(), ids.astype("<u4").tobytes()
         for word, a, b in zip(new, ends, ends[1:]):
             self.known[word] = packed[4 * a:4 * b], " ".join([tokens[i] for i in listed[a:b]])
+        gc.freeze()  # remembered words stay, so the collector need not visit them again
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """For each text its ids, as little-endian 32-bit integers, and the text they decode to."""

@@ -8,8 +8,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, fingerprints, packing, sharding, token_files
+from tillsight.llm import (bpe, compression_quality, fingerprints, line_dedup, near_duplicates, packing, quality_rules,
+                           repeated_passages, sharding, token_files)
 from tillsight.session import scratch_path
 from tillsight.sources.tables import read_table
 
@@ -40,6 +42,21 @@ def token_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_lengths(spark, path)
 
 
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document once and judge it by the current policy."""
+    return quality_rules.judged(read_table(spark, data_dir, "documents"), "2")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their two-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), width=2)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines that each document only repeats, exactly or with a character changed."""
+    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document with this package's own byte-pair encoder."""
     return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_VOCABULARY))
@@ -49,3 +66,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences of 2,048."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_VOCABULARY),
                                   end_id=1)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the 50-byte strings that earlier documents hold from all documents."""
+    found = repeated_passages.drop_repeats(read_table(spark, data_dir, "documents"), digest=True)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.lower(F.hex("kept")).alias("kept_sha256"))
+
+
+def compression_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by how well good and bad examples help to compress it."""
+    return compression_quality.score_quality(read_table(spark, data_dir, "documents"),
+                                             read_table(spark, data_dir, "labels"))

@@ -1,18 +1,24 @@
-"""Token ids of whole texts by the tokenizers library, with every distinct word encoded once."""
+"""Token ids of whole texts, as the tokenizers library gives them, with every distinct word encoded once."""
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tillsight.llm.pair_index import PairIndex, byte_letters, encode_bytes
+
 REMEMBERED_WORDS = 600_000
 #: White space by Python's rules that a tokenizer's \s does not match.
 SEPARATOR_CODES = re.compile("[\x1c-\x1f]")
+#: Latin letters, then perhaps a comma or full stop: two pieces for any of the tokenizers.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
 BEFORE_WORDS = re.compile(r"(?= \S)")
 
 
@@ -26,8 +32,9 @@ class TokenIds:
 
     Where no token can span a gap between words, the words between the gaps are encoded on
     their own and remembered: in tokenizers that drop white space, at all white space; in
-    byte-level ones, before a single space that a word follows. Texts that hold special tokens,
-    and tokenizers of another kind, are encoded whole.
+    byte-level ones, before a single space that a word follows. Words of Latin letters are merged
+    in a pair index, many at once; all else goes through the library. Texts that hold special
+    tokens, and tokenizers of another kind, are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -41,7 +48,15 @@ class TokenIds:
         self.drops_space = bool(parts["model"].get("end_of_word_suffix"))
         self.byte_level = kind.get("type") == "ByteLevel" and kind.get("use_regex") \
             and not kind.get("add_prefix_space") and not parts["normalizer"]
+        model, letters = parts["model"], byte_letters()
+        if self.drops_space or self.byte_level:
+            vocab, end = model["vocab"], model.get("end_of_word_suffix") or ""
+            pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+            self.index = PairIndex([(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs])
+            self.inner = np.array([vocab[letters[b]] for b in range(256)], np.int32)
+            self.last = np.array([vocab[letters[b] + end] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -73,10 +88,39 @@ class TokenIds:
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
         new = [w for w in words if w not in known]
+        if not new:
+            return
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
             new = list(words)
-        known.update(zip(new, self._library([before + w for w in new])))
+        split = [self._split(w, before) for w in new]
+        parts = self.parts
+        if len(parts) > REMEMBERED_WORDS:
+            parts.clear()
+        missing = {p for own in split for p in own if p not in parts}
+        latin = [p for p in missing if PLAIN_WORD.fullmatch(p.removeprefix(" "))]
+        raw = [(p.lower() if self.drops_space else p).encode() for p in latin]
+        if raw:
+            ids, counts = encode_bytes(self.index, raw, self.inner, self.last)
+            flat, ends = ids.astype("<u4").tobytes(), np.append(0, 4 * np.cumsum(counts)).tolist()
+            parts.update(zip(latin, [flat[a:b] for a, b in zip(ends, ends[1:])]))
+        other = list(missing.difference(latin))
+        parts.update(zip(other, self._library(other)))
+        known.update(zip(new, [b"".join([parts[p] for p in own]) for own in split]))
+        gc.freeze()  # remembered words stay, so the collector need not visit them again
+
+    def _split(self, word: str, before: str) -> list[str]:
+        """The word's parts that are encoded on their own whatever stands beside them."""
+        lines = word.split("\n") if self.byte_level else [word]
+        if len(lines) > 1 and not (all(lines) and len(word.split()) == len(lines)):
+            return [before + word]
+        out = []
+        for line in lines:
+            plain = PLAIN_WORD.fullmatch(line)
+            out += [before + plain[1], plain[2]] if plain and plain[2] else [before + line]
+            out.append("\n")
+            before = ""
+        return out[:-1]
 
     def _library(self, texts: list[str]) -> list[bytes]:
         pack = int.to_bytes
