@@ -1,8 +1,8 @@
 """Passages that an earlier document already holds, found without sorting every suffix.
 
 Bucket-pointer refinement: every offset first falls into the bucket of its 16-byte string, and a longer
-string's bucket follows from the buckets at later offsets, so 50-byte strings need no second look at
-the text. Windows that share their smallest 16-byte bucket form a run. Runs, about one for every 18
+string's bucket follows from the buckets at later offsets, so 28- and 50-byte strings need no second look
+at the text. Windows that share their smallest 28-byte bucket form a run. Runs, about one for every 12
 bytes, are compared across documents first; only where documents agree on a run's smallest bucket but
 not on the run, at the edges of a repeat, are its windows compared one by one.
 
@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import bounded_slices, flat_bytes, mixed
-from tillsight.session import scratch_path
 
-WINDOW, GRAM = 50, 16
+WINDOW, GRAM = 50, 28
 SLICE = 1 << 20
 HELD = 2_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -34,7 +33,7 @@ ENTRIES = "bucket int, settled boolean, keys binary, docs binary"
 
 
 def windows(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The 50-byte windows inside the texts: offset, text, smallest 16-byte bucket, and own name."""
+    """The 50-byte windows inside the texts: offset, text, smallest 28-byte bucket, and own name."""
     if len(flat) < WINDOW:
         none = np.zeros(0, np.uint64)
         return none.astype(np.int64), none.astype(np.int64), none, none
@@ -45,7 +44,7 @@ def windows(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     n = len(flat) - WINDOW + 1
     name = bucket[:n] * STEP + bucket[16:16 + n]
     name = mixed(name * STEP + bucket[32:32 + n]) * STEP + gram[42:42 + n]
-    least, span = bucket, 1
+    least, span = mixed(bucket[:-12] * STEP + bucket[12:]), 1
     while span < WINDOW - GRAM + 1:
         more = min(span, WINDOW - GRAM + 1 - span)
         least = np.minimum(least[:-more], least[more:])
@@ -88,7 +87,7 @@ def by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> pa.Table:
 
 
 def values(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+    return np.frombuffer(b"".join(v for v in table.column(column).to_pylist() if v), kind)
 
 
 def compared_runs(parts: int, group: pa.Table) -> pa.Table:
@@ -111,7 +110,7 @@ def compared_windows(parts: int, group: pa.Table) -> pa.Table:
     keys, docs = values(group, "keys", np.uint64), values(group, "docs", np.int64)
     repeated = docs > earliest(keys, docs)
     docs = docs[repeated]
-    return by_bucket(home(docs, parts), docs=docs, places=values(group, "places", np.int64)[repeated])
+    return by_bucket(home(docs, parts), docs=docs, places=values(group, "places", np.uint32)[repeated])
 
 
 def without(flat: np.ndarray, starts: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -136,7 +135,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
     """
     spark = docs.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path, last = scratch_path(spark, "passages"), np.iinfo(np.int64).max
+    last = np.iinfo(np.int64).max
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(int(last))).alias("doc"), F.col(text).alias("text"))
 
     def entries(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -161,19 +160,13 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
         if n:
             yield from entries(held)
 
-    def result(ids: np.ndarray, flat: np.ndarray, starts: np.ndarray, covered: np.ndarray) -> dict[str, pa.Array]:
-        removed, spans, left = without(flat, starts, covered)
-        return {"doc": pa.array(ids, pa.int64()), "n_bytes": pa.array(np.diff(starts)), "n_removed": pa.array(removed),
-                "n_spans": pa.array(spans), "kept": pa.array([sha256(b).digest() if digest else b for b in left], pa.binary())}
-
-    def settle(texts: pa.Table, found: pa.Table) -> pa.Table:
-        """Finish the documents whose runs decide all; send on the others with their open windows."""
+    def judged(texts: pa.Table, found: pa.Table) -> Iterator[tuple]:
+        """The windows of some texts: those in repeated runs, and those that must be compared themselves."""
         keys, about = values(found, "keys", np.uint64), values(found, "docs", np.int64)
         whole = values(found, "whole", np.bool_)
         pairs = mixed(about.view(np.uint64)) * STEP + keys
         order = np.argsort(pairs)
         pairs, whole = np.append(pairs[order], np.uint64(0)), np.append(whole[order], False)
-        out, waiting, asked = [], [], []
         for batch in texts.to_batches():
             for part in bounded_slices(batch, "text", SLICE):
                 ids = part.column("doc").to_numpy()
@@ -184,67 +177,50 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
                 slot = np.searchsorted(pairs[:-1], sought)
                 hit = (pairs[slot] == sought) & (slot < len(pairs) - 1)
                 sizes = np.diff(np.append(begins, len(own)))
-                covered, open_ = np.repeat(hit & whole[slot], sizes), np.repeat(hit & ~whole[slot], sizes)
-                more = np.zeros(len(ids), bool)
-                more[own[open_]] = True
-                done = np.flatnonzero(~more)
-                if len(done):
-                    some = flat_bytes(part.column("text").take(pa.array(done)))
-                    shift = np.zeros(len(ids), np.int64)
-                    shift[done] = starts[done] - some[1][:-1]
-                    mine = covered & ~more[own]
-                    out.append(pa.table(result(ids[done], *some, at[mine] - shift[own[mine]])))
-                place = at - starts[own]
-                for i in np.flatnonzero(more):
-                    waiting.append((int(ids[i]), part.column("text")[int(i)].as_py().encode(),
-                                    place[covered & (own == i)].astype(np.int64).tobytes()))
-                asked.append((name[open_], ids[own[open_]], place[open_]))
-        tables = [t.add_column(0, "kind", pa.array([0] * len(t), pa.int32())) for t in out]
-        if waiting:
-            ids, raw, places = zip(*waiting)
-            tables.append(pa.table({"kind": pa.array([1] * len(ids), pa.int32()), "doc": pa.array(ids, pa.int64()),
-                                    "kept": pa.array(raw, pa.binary()), "places": pa.array(places, pa.binary()),
-                                    "bucket": home(np.array(ids, np.int64), parts)}))
-            names, ids, places = map(np.concatenate, zip(*asked))
-            sent = by_bucket(home(names.view(np.int64), parts), keys=names, docs=ids, places=places)
-            tables.append(sent.add_column(0, "kind", pa.array([2] * len(sent), pa.int32())))
-        return pa.concat_tables([shape.empty_table(), *tables], promote_options="default").select(shape.names).cast(shape)
+                yield ids, flat, starts, at, own, name, np.repeat(hit & whole[slot], sizes), \
+                    np.repeat(hit & ~whole[slot], sizes)
+
+    def open_windows(texts: pa.Table, found: pa.Table) -> pa.Table:
+        asked = [(name[o], ids[own[o]], (at - starts[own])[o].astype(np.uint32))
+                 for ids, _, starts, at, own, name, _, o in judged(texts, found)]
+        names, ids, places = map(np.concatenate, zip(*asked)) if asked else (np.zeros(0, t) for t in ("u8", "i8", "u4"))
+        return by_bucket(home(names.view(np.int64), parts), keys=names, docs=ids, places=places)
 
     def finish(texts: pa.Table, found: pa.Table) -> pa.Table:
-        """Add the windows that earlier documents hold to what the runs had settled."""
-        about, places = values(found, "docs", np.int64), values(found, "places", np.int64)
+        """Remove what runs and windows have shown to be repeated."""
+        by_window = found.filter(pc.is_valid(found.column("places")))
+        about, places = values(by_window, "docs", np.int64), values(by_window, "places", np.uint32)
         order = np.argsort(about, kind="stable")
-        about, places = about[order], places[order]
+        about, places = about[order], places[order].astype(np.int64)
         out = []
-        for row in texts.select(["doc", "kept", "places"]).to_pylist():
-            a, b = (np.searchsorted(about, row["doc"], side) for side in ("left", "right"))
-            covered = np.unique(np.concatenate((np.frombuffer(row["places"], np.int64), places[a:b])))
-            flat = np.frombuffer(row["kept"], np.uint8)
-            out.append(pa.table(result(np.array([row["doc"]]), flat, np.array([0, len(flat)]), covered)))
-        return pa.concat_tables(out) if out else final.empty_table()
-
-    final = pa.schema([("doc", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                       ("kept", pa.binary())])
-    shape = pa.schema([("kind", pa.int32()), *final, ("bucket", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()),
-                       ("places", pa.binary())])
-    final_columns = "doc long, n_bytes long, n_removed long, n_spans long, kept binary"
+        for ids, flat, starts, at, _, _, covered, _ in judged(texts, found.filter(pc.is_null(found.column("places")))):
+            begin, end = (np.searchsorted(about, ids, side) for side in ("left", "right"))
+            n = end - begin
+            more = places[np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())] + np.repeat(starts[:-1], n)
+            sizes = np.repeat(np.diff(starts), n)
+            more = more[more - np.repeat(starts[:-1], n) + WINDOW <= sizes]  # rows with one id may differ in text
+            removed, spans, left = without(flat, starts, np.unique(np.concatenate((at[covered], more))))
+            out.append(pa.table({"doc_id": pa.array(ids, pa.int64()), "n_bytes": pa.array(np.diff(starts)),
+                                 "n_removed": pa.array(removed), "n_spans": pa.array(spans),
+                                 "kept": pa.array([sha256(b).digest() if digest else b for b in left], pa.binary())}))
+        return pa.concat_tables(out) if out else pa.schema([
+            ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
+            ("kept", pa.binary())]).empty_table()
 
     @F.pandas_udf("int")
     def home_of(ids: pd.Series) -> pd.Series:
         return pd.Series(home(ids.to_numpy(), parts))
 
-    found = (rows.mapInArrow(all_runs, ENTRIES).groupBy("bucket")
-             .applyInArrow(lambda group: compared_runs(parts, group), "bucket int, keys binary, docs binary, whole binary"))
-    (rows.withColumn("bucket", home_of("doc")).groupBy("bucket").cogroup(found.groupBy("bucket"))
-     .applyInArrow(settle, f"kind int, {final_columns}, bucket int, keys binary, docs binary, places binary")
-     .write.option("compression", "zstd").parquet(path))
-    state = spark.read.parquet(path)
-    windows_found = (state.where("kind = 2").select("bucket", "keys", "docs", "places").groupBy("bucket")
-                     .applyInArrow(lambda group: compared_windows(parts, group), "bucket int, docs binary, places binary"))
-    rest = (state.where("kind = 1").select("bucket", "doc", "kept", "places").groupBy("bucket")
-            .cogroup(windows_found.groupBy("bucket")).applyInArrow(finish, final_columns))
-    return (state.where("kind = 0").select(rest.columns).unionByName(rest)
-            .withColumn("doc", F.when(F.col("doc") != int(last), F.col("doc"))).withColumnRenamed("doc", "doc_id"))
+    texts = rows.withColumn("bucket", home_of("doc"))  # shuffled once for both passes
+    by_run = (rows.mapInArrow(all_runs, ENTRIES).groupBy("bucket")
+              .applyInArrow(lambda group: compared_runs(parts, group), "bucket int, keys binary, docs binary, whole binary"))
+    by_window = (texts.groupBy("bucket").cogroup(by_run.groupBy("bucket"))
+                 .applyInArrow(open_windows, "bucket int, keys binary, docs binary, places binary").groupBy("bucket")
+                 .applyInArrow(lambda group: compared_windows(parts, group), "bucket int, docs binary, places binary"))
+    found = by_run.unionByName(by_window, allowMissingColumns=True)
+    return (texts.groupBy("bucket").cogroup(found.groupBy("bucket"))
+            .applyInArrow(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+            .withColumn("doc_id", F.when(F.col("doc_id") != int(last), F.col("doc_id"))))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
