@@ -65,3 +65,12 @@ def test_each_line_is_split_once_whatever_is_filtered(spark):
     for df in (csv_lines.ingest_pos_csv(rows), csv_lines.pos_csv_quarantine(rows)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("regexp_extract_all") == 1, plan
+
+
+def test_long_quoted_fields_and_two_carriage_returns(spark):
+    # Made-up till lines: very long quoted names, and a line with a carriage return too many.
+    start = "2024-01-01 10:00:00,Central,1,7,"
+    texts = [f'{start}"{"x" * 200_000}",Burger,1.25', f'{start}"{chr(34) * 100_000}",Burger,1.25', f"{start}Ann,Burger,1.25\r\r"]
+    rows = spark.createDataFrame([("f.csv", i + 2, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
+    got = [(r.status, r.reason) for r in csv_lines.classify_lines(rows).orderBy("line_no").collect()]
+    assert got == [("valid", None), ("valid", None), ("invalid", "bad_price")]

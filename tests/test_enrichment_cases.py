@@ -149,3 +149,29 @@ def test_each_reply_is_parsed_once(spark, data_root):
     for df in (enrichment.parse_responses(replies), enrichment.validate_replies(replies, records)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("from_json(") == 1 and plan.count("parseJson(") == 1, plan
+
+
+def test_only_one_whole_json_object_is_accepted(spark):
+    # Made-up model replies: text after the object, a stray bracket and a repeated member.
+    texts = ['{"employee_name":"A"}', '{"employee_name":"A"}] and more', '{"employee_name":"A"}]', '{"a":1},{"b":2}', '{"a":1} x']
+    rows = spark.createDataFrame(list(enumerate(texts)), "reply_id long, reply string")
+    got = {r.reply_id: r.is_object for r in enrichment.parse_responses(rows).collect()}
+    assert got == {0: True, 1: False, 2: False, 3: False, 4: False}
+
+
+def test_every_prompt_is_sent_once_when_calls_fail(spark, tmp_path):
+    log = str(tmp_path / "calls")
+
+    def failing_model():
+        def client(batch):
+            with open(log, "a") as f:
+                f.write("x" * len(batch) + "\n")
+            if "3" in batch[0][0]["content"]:
+                raise RuntimeError("refused")
+            return ["{}"] * len(batch)
+        return client
+
+    prompts = spark.range(10).selectExpr("id as record_id", "array(struct('user' as role, string(id) as content)) as messages")
+    got = {r.record_id: r.error for r in enrichment.complete_prompts(prompts, failing_model).collect()}
+    assert open(log).read().count("x") == 10
+    assert [i for i, e in got.items() if e] == [3]

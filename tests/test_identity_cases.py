@@ -23,3 +23,10 @@ def test_long_chain_settles(spark):
     got = identity.identity_clusters(spark, lines(spark, rows)).collect()
     assert {r.cluster_id for r in got} == {1}
     assert all(r.cluster_ids == n + 1 and r.cluster_names == n for r in got)
+
+
+def test_chain_of_three_hundred_ids_forms_one_cluster(spark):
+    # Made-up ids and names for the test: each name is shared by two neighbouring ids.
+    rows = [{"employee_id": i + k, "employee_name": f"name{i}", "ts": at("09:00")} for i in range(1, 300) for k in (0, 1)]
+    got = identity.identity_clusters(spark, lines(spark, rows)).collect()
+    assert {(r.cluster_id, r.cluster_ids, r.cluster_names) for r in got} == {(1, 300, 299)}

@@ -47,6 +47,9 @@ CASES = [
     (shifts.overnight_shift_splits, shifts.OVERNIGHT_SHIFT_SPLITS_SQL),
     (reports.busy_hours_report, reports.BUSY_HOURS_REPORT_SQL),
     (reports.sales_questions_report, reports.SALES_QUESTIONS_REPORT_SQL),
+    (quality.item_mix_by_daypart, quality.ITEM_MIX_BY_DAYPART_SQL),
+    (quality.unusual_store_days, quality.UNUSUAL_STORE_DAYS_SQL),
+    (sales.employee_combo_rate, sales.EMPLOYEE_COMBO_RATE_SQL),
     (quality.pos_column_profile, quality.POS_COLUMN_PROFILE_SQL),
     (quality.off_grid_lines, quality.OFF_GRID_LINES_SQL),
     (quality.unknown_item_lines, quality.UNKNOWN_ITEM_LINES_SQL),

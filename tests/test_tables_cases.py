@@ -3,12 +3,19 @@
 import datetime as dt
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.helpers import at, lines
+from tillsight.schema import TRANSACTION_COLUMNS
 from tillsight.sources import csv_lines, sale_tables
 
 
 def test_create_append_overwrite(spark, tmp_path):
     df = lines(spark, [{"ts": at("10:00"), "location": "Central", "item_id": 1}, {"item": "Fry"}])
+    with pytest.raises(ValueError):
+        sale_tables.load_transactions(df, "unused")
+    df = df.select(*TRANSACTION_COLUMNS)
     table = f"sale_lines_{uuid.uuid4().hex[:8]}"
     sale_tables.create_transactions_table(spark, table, str(tmp_path / table))
     sale_tables.create_transactions_table(spark, table, str(tmp_path / table))
@@ -53,3 +60,11 @@ def test_read_transactions_uses_declared_schema(spark, tmp_path):
     assert rows[0].ts == dt.datetime(2024, 4, 1, 8, 15) and rows[0].item_id == 1 and rows[1].price is None
     landed = csv_lines.read_landed_lines(spark, str(f)).collect()
     assert [r.line_no for r in landed] == [1, 2, 3] and landed[0].line.startswith("DateTime")
+
+
+def test_a_run_restarted_after_another_loaded_its_files_adds_nothing(spark, tmp_path):
+    df, path = lines(spark, [{"ts": at("09:00")}, {"ts": at("10:00")}]), str(tmp_path / "once")
+    (sale_tables.first_loads(df).withColumn("run_id", F.lit("r1")).write.partitionBy("run_id").parquet(f"{path}/lines"))
+    assert sale_tables.load_files_once(spark, df, path, "r2").count() == 2
+    assert sale_tables.load_files_once(spark, df, path, "r1").count() == 2
+    assert sale_tables.load_files_once(spark, df.limit(0), str(tmp_path / "empty"), "r1").count() == 0

@@ -27,4 +27,4 @@ def nfc_text(c) -> Column:
 def folded_text(c) -> Column:
     """Text folded for matching: trimmed, inner white space collapsed to one space, lower case."""
     t = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(F.trim(t), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(t, r"\s+", " ")))

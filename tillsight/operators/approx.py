@@ -14,19 +14,18 @@ from tillsight.functions import month_start
 from tillsight.operators.baskets import basket_sizes
 from tillsight.operators.shifts import shift_spans
 
-# Relative standard deviation of the distinct-count sketch. 2% gives 4,096 registers
-# (about 3 KB per group, whatever the data size); for the few dozen employees of a
-# store-day the sketch counts almost exactly, far inside a 5% tolerance.
-DISTINCT_RSD = 0.02
+# Log2 of the distinct-count sketch's registers. Small groups are counted almost exactly, and a
+# sketch stays below 16 KB whatever the data size.
+SKETCH_LOG2 = 14
 # Accuracy of the quantile sketch: rank error about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_employees_by_location_day(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_employees_by_location_day(lines: DataFrame, registers_log2: int = SKETCH_LOG2) -> DataFrame:
     """Estimated distinct employees per (sale_date, location)."""
     return (lines.where(F.col("ts").isNotNull() & F.col("location").isNotNull() & F.col("employee_id").isNotNull())
                  .groupBy(F.to_date("ts").alias("sale_date"), "location")
-                 .agg(F.approx_count_distinct("employee_id", rsd).alias("n_employees")))
+                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", registers_log2)).alias("n_employees")))
 
 
 def approx_basket_size_quantiles(lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -157,3 +157,15 @@ def basket_sizes(lines: DataFrame) -> DataFrame:
     """``(location, n_lines)`` per basket; the input of basket-size quantiles."""
     return _basket_lines(lines).groupBy(*BASKET_KEYS).agg(F.count(F.lit(1)).alias("n_lines")) \
         .select("location", "n_lines")
+
+
+def employee_combo_rate(lines: DataFrame, mapping: Mapping[int, int] = COMBO_CATEGORIES) -> DataFrame:
+    """Per employee and month: baskets, those that complete a combo, and their share."""
+    complete = F.lit(True)
+    for c in sorted(set(mapping.values())):
+        complete = complete & (F.col(f"n_cat_{c}") > 0)
+    per_basket = (_basket_lines(lines).groupBy(*BASKET_KEYS).agg(*_category_count_columns(mapping))
+                  .withColumn("complete", complete))
+    return (per_basket.groupBy("employee_id", month_start("ts").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("n_baskets"), F.count_if("complete").alias("n_combo_baskets"))
+            .withColumn("combo_rate", F.col("n_combo_baskets") / F.col("n_baskets")))

@@ -96,37 +96,35 @@ REPLY_SCHEMA = StructType([StructField("record_id", LongType()), StructField("re
                            StructField("error", StringType())])
 
 
-def _call_model(model: ModelFactory) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _call_model(model: ModelFactory, group: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = model()
         for batch in batches:
             prompts = [[{"role": m["role"], "content": m["content"]} for m in msgs] for msgs in batch["messages"]]
-            try:
-                replies = list(client(prompts))
-                errors = [None] * len(replies)
-                if len(replies) != len(prompts):
-                    raise ValueError("the model returned a different number of replies")
-            except Exception:
-                replies, errors = [], []
-                for p in prompts:
-                    try:
-                        replies.append(client([p])[0])
-                        errors.append(None)
-                    except Exception as exc:
-                        replies.append(None)
-                        errors.append(f"{type(exc).__name__}: {exc}")
+            replies, errors = [], []
+            for i in range(0, len(prompts), group):
+                own = prompts[i:i + group]
+                try:
+                    got, error = list(client(own)), None
+                    if len(got) != len(own):
+                        raise ValueError("the model returned a different number of replies")
+                except Exception as exc:
+                    got, error = [None] * len(own), f"{type(exc).__name__}: {exc}"
+                replies += got
+                errors += [error] * len(own)
             yield pd.DataFrame({"record_id": batch["record_id"], "reply": replies, "error": errors})
     return run
 
 
-def complete_prompts(prompts: DataFrame, model: ModelFactory) -> DataFrame:
+def complete_prompts(prompts: DataFrame, model: ModelFactory, group: int = 1) -> DataFrame:
     """``record_id, reply, error`` for every prompt row: the model's raw reply text.
 
     Runs in Arrow batches with one model client per partition; the number of
-    partitions bounds the concurrent calls. A failed call gives a null reply
-    and the error text rather than failing the job.
+    partitions bounds the concurrent calls. Each call sends ``group`` prompts, and
+    no prompt is sent twice: a failed call gives its own rows a null reply and the
+    error text rather than failing the job.
     """
-    return prompts.select("record_id", "messages").mapInPandas(_call_model(model), REPLY_SCHEMA)
+    return prompts.select("record_id", "messages").mapInPandas(_call_model(model, group), REPLY_SCHEMA)
 
 
 def persist_replies(spark: SparkSession, replies: DataFrame, path: str) -> DataFrame:
@@ -144,8 +142,11 @@ def _with_parsed(replies: DataFrame) -> DataFrame:
     reply = F.col("reply")
     trimmed = F.regexp_replace(reply, r"^\s+|\s+$", "")
     staged = replies.withColumn("_trimmed", trimmed)
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("_trimmed"), F.lit("]")), "array<string>", STRICT_JSON)
-    one_object = F.col("_trimmed").startswith("{") & F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    # The parser ignores what follows a complete value, so an element of our own must come right after the object.
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("_trimmed"), F.lit(',"end of reply"]')), "array<string>", STRICT_JSON)
+    staged = staged.withColumn("_wrapped", wrapped)
+    one_object = F.col("_trimmed").startswith("{") & F.coalesce(
+        (F.size("_wrapped") == 2) & (F.get("_wrapped", F.lit(1)) == "end of reply"), F.lit(False))
     staged = staged.withColumn("is_object", F.when(reply.isNotNull(), one_object))
     members = F.try_variant_get(F.try_parse_json(F.col("_trimmed")), "$", "map<string,variant>")
     staged = staged.withColumn("_members", F.when(F.col("is_object"), members))
@@ -156,7 +157,7 @@ def _with_parsed(replies: DataFrame) -> DataFrame:
                                                   .when(F.schema_of_variant(v) == "VOID", F.lit(None))
                                                   .otherwise(F.to_json(v)))
     return (staged.withColumn("keys", F.array_sort(F.map_keys(m))).withColumn("parsed", values)
-                  .withColumn("types", types).drop("_trimmed", "_members"))
+                  .withColumn("types", types).drop("_trimmed", "_wrapped", "_members"))
 
 
 def parse_responses(replies: DataFrame) -> DataFrame:
@@ -194,7 +195,7 @@ def validate_replies(replies: DataFrame, records: DataFrame) -> DataFrame:
     locked = F.exists(keys, lambda k: F.array_contains("locked", k) | ~F.array_contains(editable, k))
     status = (F.when(F.col("known").isNull() | (F.size("must_fix") == 0), "skipped")
                .when(F.col("no_reply"), "model_error")
-               .when(~F.col("is_object") | bad_type | unknown | null_fix | F.coalesce(bad_date, F.lit(False)),
+               .when(~F.col("is_object") | F.col("parsed").isNull() | bad_type | unknown | null_fix | F.coalesce(bad_date, F.lit(False)),
                      "malformed")
                .when(locked, "locked_field")
                .otherwise("ok"))

@@ -1,12 +1,7 @@
 """Employee identity clusters: ids and names linked through shared sale lines.
 
-Connected components of the bipartite graph id - name, found by min-label
-propagation: every round, each name takes the smallest label among its ids and
-each id the smallest label among its names. Every round is a pair of joins
-and grouped minimums with map-side combining, so a name shared by very many
-ids is reduced before it is shuffled. The labels are checkpointed to the
-shared checkpoint folder each round, which cuts the plan's lineage and lets a
-lost executor resume from the last round. Rounds stop when no label changes.
+The clusters are the connected components of the graph of employee ids and names, over links of
+any length.
 """
 
 from __future__ import annotations
@@ -14,43 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.session import checkpoint_root
+from tillsight.operators.components import connected_components
 
 
-def id_name_edges(lines: DataFrame) -> DataFrame:
-    """Distinct (employee_id, employee_name) pairs seen on a line."""
-    return (lines.where(F.col("employee_id").isNotNull() & F.col("employee_name").isNotNull())
-                 .select("employee_id", "employee_name").distinct())
-
-
-def identity_clusters(spark: SparkSession, lines: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """``employee_id, cluster_id, cluster_ids, cluster_names`` per distinct employee id.
 
     ``cluster_id`` is the smallest id of the component. Ids never seen with a
     name form clusters of their own with no names.
     """
-    checkpoint_root(spark)
-    edges = id_name_edges(lines).checkpoint()
-    ids = lines.where(F.col("employee_id").isNotNull()).select("employee_id").distinct()
-    labels = ids.select("employee_id", F.col("employee_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        name_labels = (edges.join(labels, "employee_id")
-                            .groupBy("employee_name").agg(F.min("label").alias("label")))
-        via_names = (edges.join(name_labels, "employee_name")
-                          .groupBy("employee_id").agg(F.min("label").alias("via")))
-        updated = (labels.join(via_names, "employee_id", "left")
-                         .select("employee_id", F.least("label", F.coalesce("via", "label")).alias("label"),
-                                 (F.col("via") < F.col("label")).alias("moved"))
-                         .checkpoint())
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select("employee_id", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle in {max_rounds} rounds")
-    name_labels = edges.join(labels, "employee_id").groupBy("employee_name").agg(F.min("label").alias("label"))
-    id_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_ids"))
-    name_counts = name_labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_names"))
-    return (labels.join(id_counts, "label").join(name_counts, "label", "left")
-                  .select("employee_id", F.col("label").alias("cluster_id"), "cluster_ids",
-                          F.coalesce("cluster_names", F.lit(0)).cast("bigint").alias("cluster_names")))
+    seen = lines.where(F.col("employee_id").isNotNull()).select("employee_id", "employee_name").distinct()
+    # Ids sort before names, so a component is named by its smallest id.
+    an_id = F.struct(F.lit(0).alias("kind"), F.col("employee_id").alias("id"), F.lit("").alias("name"))
+    a_name = F.struct(F.lit(1).alias("kind"), F.lit(0).cast("long").alias("id"), F.col("employee_name").alias("name"))
+    edges = seen.select(an_id.alias("a"), F.when(F.col("employee_name").isNull(), an_id).otherwise(a_name).alias("b"))
+    nodes = connected_components(edges).select("node.*", F.col("component.id").alias("cluster_id"))
+    sizes = nodes.groupBy("cluster_id").agg(F.count_if(F.col("kind") == 0).alias("cluster_ids"),
+                                            F.count_if(F.col("kind") == 1).alias("cluster_names"))
+    return (nodes.where("kind = 0").join(sizes, "cluster_id")
+            .select(F.col("id").alias("employee_id"), "cluster_id", "cluster_ids", "cluster_names"))

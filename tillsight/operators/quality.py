@@ -7,6 +7,8 @@ side is a fixed-size table that Spark broadcasts by its measured size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,17 +19,17 @@ LATE_AFTER_HOURS = 2
 
 
 def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per column: ``column_name, n_rows, n_null, n_distinct`` from one aggregate."""
-    columns = columns or df.columns
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(columns):
-        aggs += [F.count(F.col(c)).alias(f"nn_{i}"), F.count_distinct(F.col(c)).alias(f"nd_{i}")]
-    wide = df.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"nn_{i}").alias("nn"),
-                                 F.col(f"nd_{i}").alias("nd")) for i, c in enumerate(columns)])
-    return (wide.select("n_rows", F.inline(entries))
-                .select("column_name", "n_rows", (F.col("n_rows") - F.col("nn")).alias("n_null"),
-                        F.col("nd").alias("n_distinct")))
+    """One row per column: ``column_name, n_rows, n_null, n_distinct``.
+
+    Each column is grouped by itself: it is read alone and combined before the shuffle, where one
+    aggregate of all distinct counts would copy every row once per column.
+    """
+    parts = [df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+                    F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+                    F.count("v").alias("n_distinct")).select(F.lit(c).alias("column_name"), "*")
+             for c in columns or df.columns]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def pos_column_profile(lines: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def wrapped(sql_text: str) -> str:
     stripped = sql_text.strip()
     if stripped.endswith(";"):
         stripped = stripped[:-1].strip()
-    return f"SELECT * FROM ({stripped}) AS draft"
+    return f"SELECT * FROM ({stripped}\n) AS draft"  # the break ends a closing comment
 
 
 def planned_each(fn: Callable, items: Sequence) -> list:
@@ -169,14 +169,14 @@ def draft_queries(questions: DataFrame, view_info: str, model: ModelFactory) ->
 
 
 def repair_queries(checked: DataFrame, questions: DataFrame, view_info: str, model: ModelFactory) -> DataFrame:
-    """Next attempts for drafts that failed their check, written from the error and the failed SQL."""
+    """The next attempt for each draft that failed its check, written from the error and the failed SQL."""
     failed = checked.where(F.col("check_status") != "passed").join(questions, "question_id")
     content = F.concat(F.lit(REPAIR_INSTRUCTION), F.lit(view_info), F.lit("\nQuestion: "), F.col("question"),
                        F.lit("\nSQL: "), F.col("sql_text"), F.lit("\nError: "), F.coalesce(F.col("error"), F.lit("")))
-    prompts = failed.select(F.col("question_id").alias("record_id"),
+    prompts = failed.select(F.col("draft_id").alias("record_id"),
                             F.array(F.struct(F.lit("user").alias("role"), content.alias("content"))).alias("messages"))
-    replies = complete_prompts(prompts, model).withColumnRenamed("record_id", "question_id")
-    return (failed.select("question_id", "question", "attempt").join(replies, "question_id")
+    replies = complete_prompts(prompts, model).withColumnRenamed("record_id", "draft_id")
+    return (failed.select("draft_id", "question_id", "question", "attempt").join(replies, "draft_id")
                   .select("question_id", "question", (F.col("attempt") + 1).alias("attempt"),
                           F.coalesce(F.col("reply"), F.lit("")).alias("sql_text")))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions import exact_sum, month_start
+from tillsight.functions import exact_sum, folded_text, month_start
 
 
 def daily_location_sales(lines: DataFrame) -> DataFrame:
@@ -63,3 +63,45 @@ def item_revenue_by_month(lines: DataFrame, menu: DataFrame) -> DataFrame:
                          F.coalesce(exact_sum("price"), F.lit(0.0)).alias("revenue")))
     return (monthly.join(menu.select("item_id", "item", "menu_group"), "item_id", "left")
                    .select("month_start", "item_id", "item", "menu_group", "n_lines", "revenue"))
+
+
+# First hour of each daypart, in the order of the day; the last one runs past midnight.
+DAYPARTS = {"breakfast": 6, "lunch": 11, "dinner": 16, "late": 21}
+
+
+def item_mix_by_daypart(lines: DataFrame, menu: DataFrame, dayparts: dict[str, int] = DAYPARTS) -> DataFrame:
+    """Lines of each menu group per store and daypart, and their share of the store's daypart.
+
+    Lines are counted per store, hour and item before the menu is joined.
+    """
+    part, *later = dayparts
+    daypart = F.when(F.col("hour") < dayparts[part], [part, *later][-1])
+    for name in reversed(later):
+        daypart = daypart.when(F.col("hour") >= dayparts[name], name)
+    counts = (lines.where(F.col("ts").isNotNull() & F.col("location").isNotNull())
+              .groupBy("location", F.hour("ts").alias("hour"), "item_id").agg(F.count(F.lit(1)).alias("n")))
+    groups = (counts.join(menu.select("item_id", "menu_group"), "item_id")
+              .groupBy("location", daypart.otherwise(part).alias("daypart"), "menu_group")
+              .agg(F.sum("n").alias("n_lines")))
+    whole = Window.partitionBy("location", "daypart")
+    return groups.withColumn("share", F.col("n_lines") / F.sum("n_lines").over(whole))
+
+
+def unusual_store_days(lines: DataFrame) -> DataFrame:
+    """Days on which a store sold under half or over twice the lines usual for it on that weekday.
+
+    Spellings of a store that differ in case or white space count as one. Days without lines count
+    as zero from the store's first day to its last.
+    """
+    spelled = (lines.where(F.col("ts").isNotNull() & F.col("location").isNotNull())
+               .groupBy("location", F.to_date("ts").alias("sale_date")).agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("store", folded_text("location")))
+    totals = spelled.groupBy("store", "location").agg(F.sum("n").alias("n"))
+    names = totals.groupBy("store").agg(F.min_by("location", F.struct(-F.col("n"), F.col("location"))).alias("name"))
+    days = spelled.groupBy("store", "sale_date").agg(F.sum("n").alias("n_lines"))
+    span = days.groupBy("store").agg(F.explode(F.sequence(F.min("sale_date"), F.max("sale_date"))).alias("sale_date"))
+    filled = span.join(days, ["store", "sale_date"], "left").na.fill(0, ["n_lines"])
+    usual = F.median("n_lines").over(Window.partitionBy("store", F.dayofweek("sale_date")))
+    kind = F.when(F.col("n_lines") * 2 < F.col("usual_lines"), "low").when(F.col("n_lines") > F.col("usual_lines") * 2, "high")
+    return (filled.withColumn("usual_lines", usual).withColumn("kind", kind).where(F.col("kind").isNotNull())
+            .join(names, "store").select(F.col("name").alias("location"), "sale_date", "n_lines", "usual_lines", "kind"))

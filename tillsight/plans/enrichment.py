@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import enrichment
-from tillsight.sources.tables import employee_records, model_replies
+from tillsight.sources.tables import employee_records, model_replies, written
 
 
 def serialize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,10 @@ def validate_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Directory records with the chosen valid corrections merged in."""
+    """Merge the chosen valid corrections into the directory records, written as the corrected table."""
     records = employee_records(spark, data_dir)
-    return enrichment.apply_corrections(records, enrichment.validate_replies(model_replies(spark, data_dir), records))
+    merged = enrichment.apply_corrections(records, enrichment.validate_replies(model_replies(spark, data_dir), records))
+    return written(merged, "corrected-records")
 
 
 def enrichment_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,19 @@ from tillsight.sources.tables import pos_csv_rows, pos_lines
 
 
 def ingest_pos_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid landed CSV lines as typed sale lines."""
-    return csv_lines.ingest_pos_csv(pos_csv_rows(spark, data_dir))
+    """Land till CSV lines in a sale-lines and a quarantine table and read the sale lines back."""
+    return spark.read.parquet(_landed(spark, data_dir)[0])
 
 
 def pos_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid landed CSV lines with their reason."""
-    return csv_lines.pos_csv_quarantine(pos_csv_rows(spark, data_dir))
+    """Land till CSV lines in a sale-lines and a quarantine table and read the quarantine back."""
+    return spark.read.parquet(_landed(spark, data_dir)[1])
+
+
+def _landed(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    path = scratch_path(spark, "landed")
+    csv_lines.write_landing(csv_lines.classify_lines(pos_csv_rows(spark, data_dir)), f"{path}/lines", f"{path}/quarantine")
+    return f"{path}/lines", f"{path}/quarantine"
 
 
 def load_pos_table(spark: SparkSession, data_dir: str) -> DataFrame:

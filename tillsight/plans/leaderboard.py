@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import leaderboard
-from tillsight.sources.tables import agent_scores, pos_lines
+from tillsight.sources.tables import agent_scores, pos_lines, written
 
 
 def latest_agent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's latest score per contest and metric."""
-    return leaderboard.latest_agent_scores(agent_scores(spark, data_dir))
+    """Write each agent's latest score per contest and metric as the current-scores table."""
+    return written(leaderboard.latest_agent_scores(agent_scores(spark, data_dir)), "current-scores")
 
 
 def podium(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,16 @@ def pos_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.pos_column_profile(pos_lines(spark, data_dir))
 
 
+def item_mix_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each menu group in a store's sales per daypart, to plan menus by time of day."""
+    return summaries.item_mix_by_daypart(pos_lines(spark, data_dir), menu_items(spark, data_dir))
+
+
+def unusual_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a store sold far less or more than usual, to spot lost or doubled till files."""
+    return summaries.unusual_store_days(pos_lines(spark, data_dir))
+
+
 def off_grid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines off the quarter-hour grid."""
     return quality.off_grid_lines(pos_lines(spark, data_dir))
@@ -270,3 +280,24 @@ SELECT location, h AS hour, COUNT(*) AS n_days, SUM(n_staff) AS staff_hours, SUM
        CASE WHEN SUM(n_staff) > 0 THEN SUM(n) / SUM(n_staff) END AS lines_per_staff_hour
 FROM dh GROUP BY 1, 2
 """
+
+ITEM_MIX_BY_DAYPART_SQL = """
+WITH c AS (SELECT location, menu_group,
+                  CASE WHEN hour(ts) < 6 OR hour(ts) >= 21 THEN 'late' WHEN hour(ts) < 11 THEN 'breakfast'
+                       WHEN hour(ts) < 16 THEN 'lunch' ELSE 'dinner' END AS daypart, COUNT(*) AS n_lines
+           FROM pos_lines JOIN menu_items USING (item_id) WHERE ts IS NOT NULL AND location IS NOT NULL GROUP BY ALL)
+SELECT location, daypart, menu_group, n_lines, n_lines / SUM(n_lines) OVER (PARTITION BY location, daypart) AS share FROM c
+"""
+
+UNUSUAL_STORE_DAYS_SQL = r"""
+WITH s AS (SELECT location, lower(trim(regexp_replace(location, '\s+', ' ', 'g'))) AS store, CAST(ts AS DATE) AS d
+           FROM pos_lines WHERE ts IS NOT NULL AND location IS NOT NULL),
+     names AS (SELECT store, location FROM (SELECT store, location, COUNT(*) AS n FROM s GROUP BY ALL)
+               QUALIFY row_number() OVER (PARTITION BY store ORDER BY n DESC, location) = 1),
+     days AS (SELECT store, unnest(generate_series(MIN(d), MAX(d), INTERVAL 1 DAY))::DATE AS d FROM s GROUP BY store),
+     n AS (SELECT days.store, days.d, COUNT(s.store) AS n_lines FROM days LEFT JOIN s ON s.store = days.store AND s.d = days.d
+           GROUP BY ALL),
+     u AS (SELECT *, median(n_lines) OVER (PARTITION BY store, dayofweek(d)) AS usual_lines FROM n)
+SELECT location, d AS sale_date, n_lines, usual_lines, CASE WHEN n_lines * 2 < usual_lines THEN 'low' ELSE 'high' END AS kind
+FROM u JOIN names USING (store) WHERE n_lines * 2 < usual_lines OR n_lines > 2 * usual_lines
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import questions, summaries
-from tillsight.sources.tables import pos_lines, query_drafts
+from tillsight.sources.tables import pos_lines, query_drafts, written
 
 
 def read_only_draft_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +19,8 @@ def draft_attempt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_answer_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per question, the outcome and accepted SQL of its last attempt."""
-    return questions.question_answer_log(query_drafts(spark, data_dir))
+    """Write, per question, the outcome and accepted SQL of its last attempt as an audit table."""
+    return written(questions.question_answer_log(query_drafts(spark, data_dir)), "answer-log")
 
 
 def chart_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ def item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.item_counts(pos_lines(spark, data_dir))
 
 
+def employee_combo_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of an employee's baskets that complete a combo, per month."""
+    return baskets.employee_combo_rate(pos_lines(spark, data_dir))
+
+
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines per location text."""
     return popularity.location_counts(pos_lines(spark, data_dir))
@@ -287,3 +292,11 @@ SELECT location, CAST(date_trunc('month', ts) AS DATE) AS month_start, COUNT(*)
        COUNT(*) FILTER (WHERE near AND c2 = 0) AS missing_fry, COUNT(*) FILTER (WHERE near AND c3 = 0) AS missing_beverage
 FROM n GROUP BY 1, 2
 """
+
+EMPLOYEE_COMBO_RATE_SQL = f"""
+WITH b AS (SELECT ts, location, employee_id, COUNT(DISTINCT {_CATEGORY}) = 3 AS complete FROM pos_lines
+           WHERE ts IS NOT NULL AND location IS NOT NULL AND employee_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT employee_id, CAST(date_trunc('month', ts) AS DATE) AS month_start, COUNT(*) AS n_baskets,
+       COUNT(*) FILTER (WHERE complete) AS n_combo_baskets, COUNT(*) FILTER (WHERE complete) / COUNT(*) AS combo_rate
+FROM b GROUP BY 1, 2
+"""

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tillsight.schema import CSV_HEADER, TRANSACTION_SCHEMA
 
 # One CSV field followed by its comma: a double-quoted field (quotes doubled inside) or a
-# run of non-commas. A comma is appended to the line so that every field has one.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
+# run of non-commas. A comma is appended to the line so that every field has one. The repeat never
+# gives text back, so a quoted field of any length needs no stack.
+FIELD_PATTERN = r'("(?:[^"]|"")*+"|[^,]*),'
 # Accepted sale times: yyyy-MM-dd HH:mm:ss or yyyy-MM-dd HH:mm.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
-INTEGER_SHAPE = r"^-?[0-9]+$"
-DECIMAL_SHAPE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
+INTEGER_SHAPE = r"^-?[0-9]+\z"
+DECIMAL_SHAPE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 QUARANTINE_REASONS = ["field_count", "bad_timestamp", "bad_item_id", "bad_employee_id", "bad_price"]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.schema import POS_LINE_COLUMNS, TRANSACTION_COLUMNS
+from tillsight.schema import POS_LINE_COLUMNS, POS_LINE_SCHEMA, TRANSACTION_COLUMNS
 from tillsight.session import checkpoint_root
 from tillsight.sources.tables import path_exists
 
@@ -23,7 +23,9 @@ def load_transactions(df: DataFrame, table: str, mode: str = "append") -> None:
     """Insert rows into the table by column position; ``append`` twice doubles the rows."""
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
-    df.select(*df.columns[:len(TRANSACTION_COLUMNS)]).write.insertInto(table, overwrite=(mode == "overwrite"))
+    if len(df.columns) != len(TRANSACTION_COLUMNS):
+        raise ValueError(f"the table has {len(TRANSACTION_COLUMNS)} columns, the rows have {len(df.columns)}")
+    df.write.insertInto(table, overwrite=(mode == "overwrite"))
 
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
@@ -54,10 +56,12 @@ def _data_path(table_path: str) -> str:
 
 
 def read_loaded_lines(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows of a load-once table: runs whose files are in the ledger."""
-    ledger = spark.read.parquet(_ledger_path(table_path)).select("run_id").distinct()
+    """The committed rows of a load-once table: those that the ledger names by run and file."""
+    if not path_exists(spark, _ledger_path(table_path)):
+        return spark.createDataFrame([], POS_LINE_SCHEMA)
+    ledger = spark.read.parquet(_ledger_path(table_path)).select("run_id", "source_file").distinct()
     data = spark.read.parquet(_data_path(table_path))
-    return data.join(ledger, "run_id", "left_semi").select(*POS_LINE_COLUMNS)
+    return data.join(ledger, ["run_id", "source_file"], "left_semi").select(*POS_LINE_COLUMNS)
 
 
 def load_files_once(spark: SparkSession, lines: DataFrame, table_path: str, run_id: str) -> DataFrame:
@@ -80,11 +84,11 @@ def load_files_once(spark: SparkSession, lines: DataFrame, table_path: str, run_
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
+    if candidates.isEmpty():  # what an earlier start of this run left behind was loaded by another run since
+        return read_loaded_lines(spark, table_path)
     (candidates.withColumn("run_id", F.lit(run_id))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("run_id").parquet(data_path))
-    if not path_exists(spark, f"{data_path}/run_id={run_id}"):
-        return read_loaded_lines(spark, table_path)
     written = spark.read.parquet(f"{data_path}/run_id={run_id}")
     (written.groupBy("source_file")
             .agg(F.min(F.to_date("ingested_at")).alias("load_date"), F.count(F.lit(1)).alias("n_rows"))
