@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tillsight.llm.batches import bounded_slices, flat_bytes, mixed
 
 WINDOW, GRAM = 50, 28
-SLICE = 1 << 20
-HELD = 2_000_000
+SLICE = 1 << 19
+HELD = 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 ENTRIES = "bucket int, settled boolean, keys binary, docs binary"
 
@@ -134,7 +134,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
     the same id don't repeat each other, other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     last = np.iinfo(np.int64).max
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(int(last))).alias("doc"), F.col(text).alias("text"))
 
