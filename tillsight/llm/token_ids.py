@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tillsight.llm.pair_index import PairIndex, byte_letters, encode_bytes
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 #: White space by Python's rules that a tokenizer's \s does not match.
 SEPARATOR_CODES = re.compile("[\x1c-\x1f]")
 #: Latin letters, then perhaps a comma or full stop: two pieces for any of the tokenizers.
