@@ -3,7 +3,7 @@
 import datetime as dt
 
 from tests.helpers import at, lines
-from tillsight.operators import questions
+from tillsight.operators import answers, questions
 
 # Made-up drafted SQL for the test.
 DRAFTS = [
@@ -30,15 +30,15 @@ def test_read_only_check(spark):
     assert got == {d: expected for d, _, _, _, expected in DRAFTS}
 
 
-def test_checked_drafts_never_run_commands(spark):
+def test_checked_drafts_never_run_commands(spark, tmp_path):
     questions.register_transactions_view(lines(spark, [{"ts": at("10:00"), "location": "Central"}]))
     drafts = _drafts(spark).unionByName(spark.createDataFrame(
         [(9, 5, 1, "SELECT prices FROM transactions", dt.datetime(2024, 1, 1), "q")],
         "draft_id BIGINT, question_id BIGINT, attempt INT, sql_text STRING, drafted_at TIMESTAMP_NTZ, question STRING"))
-    checked = {r.draft_id: r for r in questions.run_checked(spark, questions.check_drafts(spark, drafts)).collect()}
+    checked = {r.draft_id: r for r in answers.run_drafts(drafts, str(tmp_path / "a")).collect()}
     assert checked[4].check_status == "refused" and checked[5].check_status == "refused"
     assert checked[9].check_status == "invalid" and "prices" in checked[9].error
-    assert checked[1].check_status == "passed" and checked[1].n_result_rows == 1
+    assert checked[1].check_status == "passed" and checked[1].n_rows == 1
     assert spark.table("transactions").count() == 1
 
 
@@ -54,12 +54,3 @@ def test_chart_suggestions(spark):
     assert questions.suggest_charts(single).count() == 0
     no_measure = questions.chart_readiness(result.select("day", "store"))
     assert not no_measure.first().ready
-
-
-def test_answer_summary_agrees_with_profile_rules(spark):
-    result = spark.createDataFrame([(dt.date(2024, 1, 1), "A", 3, 1.5), (dt.date(2024, 1, 2), "B", 4, 2.5)],
-                                   "day DATE, store STRING, n BIGINT, v DOUBLE")
-    row = questions.answer_summary(result).first()
-    expected = sorted(tuple(r) for r in questions.suggest_charts(questions.chart_readiness(result)).collect())
-    assert row.n_rows == 2 and sorted(tuple(c) for c in row.charts) == expected
-    assert questions.answer_summary(result.limit(1)).first().charts == []

@@ -80,6 +80,24 @@ def test_score_upserts_ignore_older_reports(spark, tmp_path):
     assert got == sorted(map(tuple, leaderboard.latest_agent_scores(df).collect()))
 
 
+def test_score_table_keeps_one_row_per_key_and_survives_replays(spark, tmp_path):
+    t, out = dt.datetime(2024, 1, 1), str(tmp_path / "current")
+    rows = [(1, "A", "units", 5, "a", 3.0, t), (2, "A", "units", 5, "a", 9.0, t + dt.timedelta(hours=1)),
+            (3, "B", "units", 5, "a", 1.0, t), (4, None, "units", 7, "c", 2.0, t), (5, "A", "units", 6, "b", 4.0, t)]
+    df = spark.createDataFrame(rows, score_stream.SCORE_SCHEMA)
+    handle = score_stream.score_handler(out)
+    handle(df.where("score_id in (1, 3, 4)"), 0)
+    handle(df.where("score_id = 2"), 1)
+    handle(df.where("score_id in (2, 5)"), 1)  # a stopped batch comes again
+    expected = sorted(map(tuple, leaderboard.latest_agent_scores(df).collect()), key=str)
+    assert sorted(map(tuple, score_stream.read_current_scores(spark, out).collect()), key=str) == expected
+    handle(df.where("score_id = 4"), 2)
+    stored = spark.read.parquet(f"{out}/current_scores")
+    assert {r.contest_code for r in stored.where("batch_id = 1").collect()} == {"A"}
+    assert {r.contest_code for r in stored.where("batch_id = 2").collect()} == {None}
+    assert score_stream.read_current_scores(spark, out).count() == 4
+
+
 def test_csv_stream_matches_batch_ingest(spark, tmp_path):
     # Made-up till lines for the test.
     rows = spark.createDataFrame(

@@ -1,4 +1,4 @@
-"""Questions to SQL: drafts from a user-supplied model, checks, repairs, answers and chart suggestions.
+"""Questions to SQL: drafts from a user-supplied model, checks, repairs and chart suggestions.
 
 Drafted SQL is untrusted text. It reaches the engine only after
 ``read_only_check`` accepts it as one ``SELECT``/``WITH`` statement, and even
@@ -12,20 +12,14 @@ needs a session with restricted permissions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, NumericType, StringType, StructField, StructType,
-                               TimestampNTZType, TimestampType)
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from tillsight.operators.enrichment import ModelFactory, complete_prompts
 from tillsight.schema import TRANSACTION_COLUMNS
 
 TRANSACTIONS_VIEW = "transactions"
-PLANNING_THREADS = 8
 DRAFT_INSTRUCTION = ("Write one Spark SQL SELECT statement over the view described below that answers the "
                      "question. Reply with the SQL only.\n")
 REPAIR_INSTRUCTION = ("The Spark SQL below failed its check with the error shown. Reply with a corrected "
@@ -94,65 +88,6 @@ def wrapped(sql_text: str) -> str:
     return f"SELECT * FROM ({stripped}\n) AS draft"  # the break ends a closing comment
 
 
-def planned_each(fn: Callable, items: Sequence) -> list:
-    """``[fn(x) for x in items]`` with driver-side planning of several texts at once.
-
-    Parsing and analysis run on the Spark driver; independent texts are
-    planned from a few threads so the driver's cores share the work.
-    """
-    if len(items) < 2:
-        return [fn(x) for x in items]
-    with ThreadPoolExecutor(max_workers=min(PLANNING_THREADS, len(items))) as pool:
-        return list(pool.map(fn, items))
-
-
-def analyse_sql(spark: SparkSession, sql_text: str) -> str | None:
-    """None when Spark can analyse the wrapped draft; else the error text. Nothing runs."""
-    try:
-        spark.sql(wrapped(sql_text)).schema
-        return None
-    except Exception as exc:
-        lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
-        return f"{type(exc).__name__}: {lines[0] if lines else ''}"
-
-
-CHECK_SCHEMA = StructType([StructField("sql_text", StringType()), StructField("error", StringType())])
-
-
-def check_drafts(spark: SparkSession, drafts: DataFrame) -> DataFrame:
-    """``draft_id, question_id, attempt, sql_text, check_status, error`` for every draft.
-
-    ``check_status`` is ``refused`` (not one read-only query), ``invalid`` (Spark
-    cannot analyse it against the registered views) or ``passed``. Each
-    distinct accepted text is analysed once on the driver.
-    """
-    marked = drafts.withColumn("accepted", is_read_only(F.col("sql_text")))
-    texts = [row["sql_text"] for row in marked.where("accepted").select("sql_text").distinct().toLocalIterator()]
-    verdicts = list(zip(texts, planned_each(lambda t: analyse_sql(spark, t), texts)))
-    checked = spark.createDataFrame(verdicts, CHECK_SCHEMA)
-    j = marked.join(F.broadcast(checked), "sql_text", "left")
-    status = (F.when(~F.col("accepted"), "refused")
-               .when(F.col("error").isNotNull(), "invalid").otherwise("passed"))
-    return j.select("draft_id", "question_id", "attempt", "sql_text", status.alias("check_status"),
-                    F.when(~F.col("accepted"), F.lit("refused: not a single read-only query"))
-                     .otherwise(F.col("error")).alias("error"))
-
-
-def run_checked(spark: SparkSession, checked: DataFrame) -> DataFrame:
-    """Row counts of the answers of passed drafts, one Spark job for all distinct texts.
-
-    Adds ``n_result_rows`` (null unless passed).
-    """
-    texts = [r["sql_text"] for r in
-             checked.where(F.col("check_status") == "passed").select("sql_text").distinct().toLocalIterator()]
-    if not texts:
-        return checked.withColumn("n_result_rows", F.lit(None).cast("bigint"))
-    parts = planned_each(lambda t: spark.sql(wrapped(t)).agg(F.count(F.lit(1)).alias("n_result_rows"))
-                                   .withColumn("sql_text", F.lit(t)), texts)
-    counts = reduce(DataFrame.unionByName, parts)
-    return checked.join(F.broadcast(counts), "sql_text", "left").select(*checked.columns, "n_result_rows")
-
-
 def draft_prompts(questions: DataFrame, view_info: str) -> DataFrame:
     """One message per question: the instruction, the view description and the question."""
     content = F.concat(F.lit(DRAFT_INSTRUCTION), F.lit(view_info), F.lit("\nQuestion: "), F.col("question"))
@@ -169,7 +104,10 @@ def draft_queries(questions: DataFrame, view_info: str, model: ModelFactory) ->
 
 
 def repair_queries(checked: DataFrame, questions: DataFrame, view_info: str, model: ModelFactory) -> DataFrame:
-    """The next attempt for each draft that failed its check, written from the error and the failed SQL."""
+    """The next attempt for each draft that failed, written from the error and the failed SQL.
+
+    ``draft_id`` names the draft that it replaces.
+    """
     failed = checked.where(F.col("check_status") != "passed").join(questions, "question_id")
     content = F.concat(F.lit(REPAIR_INSTRUCTION), F.lit(view_info), F.lit("\nQuestion: "), F.col("question"),
                        F.lit("\nSQL: "), F.col("sql_text"), F.lit("\nError: "), F.coalesce(F.col("error"), F.lit("")))
@@ -177,11 +115,12 @@ def repair_queries(checked: DataFrame, questions: DataFrame, view_info: str, mod
                             F.array(F.struct(F.lit("user").alias("role"), content.alias("content"))).alias("messages"))
     replies = complete_prompts(prompts, model).withColumnRenamed("record_id", "draft_id")
     return (failed.select("draft_id", "question_id", "question", "attempt").join(replies, "draft_id")
-                  .select("question_id", "question", (F.col("attempt") + 1).alias("attempt"),
+                  .select("draft_id", "question_id", "question", (F.col("attempt") + 1).alias("attempt"),
                           F.coalesce(F.col("reply"), F.lit("")).alias("sql_text")))
 
 
-def _role(data_type) -> str:
+def chart_role(data_type) -> str:
+    """What a column of this type can be in a chart: ``measure``, ``dimension`` or ``none``."""
     if isinstance(data_type, NumericType):
         return "measure"
     if isinstance(data_type, (StringType, DateType, TimestampType, TimestampNTZType)):
@@ -196,7 +135,7 @@ def chart_readiness(result: DataFrame) -> DataFrame:
     ``ready`` needs two rows or more, a measure and a dimension.
     """
     fields = result.schema.fields
-    roles = [_role(f.dataType) for f in fields]
+    roles = [chart_role(f.dataType) for f in fields]
     has_pair = "measure" in roles and "dimension" in roles
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, f in enumerate(fields):
@@ -232,81 +171,3 @@ def suggest_charts(profile: DataFrame, min_bar_values: int = 2, max_bar_values:
     chart = (F.when(F.col("x_type").isin(*TIME_TYPES), "line")
               .when((F.col("x_type") == "string") & F.col("x_distinct").between(min_bar_values, max_bar_values), "bar"))
     return pairs.select(chart.alias("chart"), "x", "y").where(F.col("chart").isNotNull())
-
-
-def answer_summary(result: DataFrame, min_bar_values: int = 2, max_bar_values: int = 50) -> DataFrame:
-    """One row: ``n_rows`` of an answer and its ``charts`` (``chart, x, y``), from one aggregate.
-
-    The same rules as ``chart_readiness`` and ``suggest_charts``; the candidate
-    pairs come from the answer's schema, and only text dimensions need a
-    distinct count.
-    """
-    fields = result.schema.fields
-    dims = [f for f in fields if _role(f.dataType) == "dimension"]
-    measures = [f for f in fields if _role(f.dataType) == "measure"]
-    texts = [f for f in dims if isinstance(f.dataType, StringType)]
-    aggs = [F.count(F.lit(1)).alias("n_rows")] + [
-        F.count_distinct(F.col(f"`{f.name}`")).alias(f"nd_{i}") for i, f in enumerate(texts)]
-    entries = []
-    for d in dims:
-        if isinstance(d.dataType, StringType):
-            i = texts.index(d)
-            kind = F.when(F.col(f"nd_{i}").between(min_bar_values, max_bar_values), F.lit("bar"))
-        else:
-            kind = F.lit("line")
-        for m in measures:
-            entries.append(F.struct(kind.alias("chart"), F.lit(d.name).alias("x"), F.lit(m.name).alias("y")))
-    charts = F.filter(F.array(*entries), lambda e: e["chart"].isNotNull()) if entries else \
-        F.array().cast("array<struct<chart:string,x:string,y:string>>")
-    ready = F.col("n_rows") >= 2
-    return result.agg(*aggs).select("n_rows", F.when(ready, charts).otherwise(
-        F.array().cast("array<struct<chart:string,x:string,y:string>>")).alias("charts"))
-
-
-def chart_suggestions_for(spark: SparkSession, texts: Sequence[str]) -> DataFrame | None:
-    """Per distinct passing SQL text: its answer's row count and chart suggestions, in one job."""
-    if not texts:
-        return None
-    parts = planned_each(lambda t: answer_summary(spark.sql(wrapped(t))).withColumn("sql_text", F.lit(t)), texts)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def question_to_chart(spark: SparkSession, lines: DataFrame, questions_df: DataFrame, model: ModelFactory,
-                      workdir: str, max_attempts: int = 3) -> DataFrame:
-    """Questions to checked SQL, answers and chart suggestions.
-
-    Drafts come from the model; drafts that fail their check are repaired by
-    the model up to ``max_attempts`` in total. Every round of model replies is
-    written under ``workdir`` before use. Returns one row per question:
-    ``question_id, question, attempts, outcome`` (``answered`` or ``failed``),
-    ``sql_text, error, n_rows`` and ``charts`` (``chart, x, y`` suggestions).
-    """
-    register_transactions_view(lines)
-    info = view_information(spark)
-    qs = questions_df.select("question_id", "question")
-    current = draft_queries(qs, info, model)
-    current.write.mode("overwrite").parquet(f"{workdir}/drafts/attempt=1")
-    current = spark.read.parquet(f"{workdir}/drafts/attempt=1")
-    settled = []
-    for attempt in range(1, max_attempts + 1):
-        checked = check_drafts(spark, current.withColumn("draft_id", F.col("question_id")))
-        failed = checked.where(F.col("check_status") != "passed")
-        if attempt == max_attempts or failed.isEmpty():
-            settled.append(checked)
-            break
-        settled.append(checked.where(F.col("check_status") == "passed"))
-        path = f"{workdir}/drafts/attempt={attempt + 1}"
-        repair_queries(failed, qs, info, model).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    finals = reduce(DataFrame.unionByName, settled)
-    finals = finals.join(qs, "question_id")
-    texts = [r["sql_text"] for r in finals.where(F.col("check_status") == "passed")
-             .select("sql_text").distinct().toLocalIterator()]
-    answers = chart_suggestions_for(spark, texts)
-    out = finals if answers is None else finals.join(F.broadcast(answers), "sql_text", "left")
-    if answers is None:
-        out = out.withColumn("n_rows", F.lit(None).cast("bigint")).withColumn(
-            "charts", F.lit(None).cast("array<struct<chart:string,x:string,y:string>>"))
-    return out.select("question_id", "question", F.col("attempt").alias("attempts"),
-                      F.when(F.col("check_status") == "passed", "answered").otherwise("failed").alias("outcome"),
-                      "sql_text", "error", "n_rows", "charts")

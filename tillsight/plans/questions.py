@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import questions, summaries
+from tillsight.operators import answers, questions, summaries
+from tillsight.session import scratch_path
 from tillsight.sources.tables import pos_lines, query_drafts, written
 
 
@@ -33,10 +34,11 @@ def suggest_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.suggest_charts(chart_readiness(spark, data_dir))
 
 
-def run_checked_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every recorded draft against the transactions view and count the rows of passing answers."""
+def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the data that answers each recorded question, from its first draft that works."""
     questions.register_transactions_view(pos_lines(spark, data_dir))
-    return questions.run_checked(spark, questions.check_drafts(spark, query_drafts(spark, data_dir)))
+    found = answers.question_answers(query_drafts(spark, data_dir), scratch_path(spark, "draft-answers"))
+    return written(found, "question-answers")
 
 
 # Reference SQL (DuckDB).

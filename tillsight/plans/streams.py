@@ -1,51 +1,27 @@
-"""Streaming jobs fed by landing folders that are staged from the given tables.
+"""Streaming jobs over the tables of a data folder, each read as a stream of the files that it holds.
 
-Staging only lays the tables out as files arriving over time: sale lines in
-ranges of arrival time, CSV lines one landing file per till file, score
-reports in ranges of report time. The streams then do all of the work and the
-registered query returns what the stream wrote, read back.
+Every job processes what has landed, then stops, and returns the table that the stream keeps.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillsight.plans.ingest import INGEST_POS_CSV_SQL
 from tillsight.plans.leaderboard import LATEST_AGENT_SCORES_SQL
 from tillsight.session import scratch_path
-from tillsight.sources.tables import agent_scores, pos_csv_rows, pos_lines
 from tillsight.streaming import csv_stream, sale_streams, score_stream
 
-LANDING_FILES = 12
-FILES_PER_BATCH = 3
 
+def _table(data_dir: str, name: str) -> str:
+    # A pattern, as a stream can't start from the path of a single file.
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
 
-def stage_sale_lines(spark: SparkSession, data_dir: str) -> str:
-    landing = scratch_path(spark, "landing_sale_lines")
-    pos_lines(spark, data_dir).repartitionByRange(LANDING_FILES, "ingested_at").write.parquet(landing)
-    return landing
 
-
-def stage_csv_lines(spark: SparkSession, data_dir: str) -> str:
-    landing = scratch_path(spark, "landing_csv")
-    (pos_csv_rows(spark, data_dir).withColumn("landing_file", F.col("file_name"))
-        .repartition("landing_file").write.partitionBy("landing_file").parquet(landing))
-    return f"{landing}/*"
-
-
-def stage_scores(spark: SparkSession, data_dir: str) -> str:
-    landing = scratch_path(spark, "landing_scores")
-    agent_scores(spark, data_dir).repartitionByRange(LANDING_FILES, "reported_at").write.parquet(landing)
-    return landing
-
-
-def _run_sale_streams(spark: SparkSession, data_dir: str, output: str) -> str:
+def _run_sale_streams(spark: SparkSession, data_dir: str, *outputs: str) -> str:
     out = scratch_path(spark, "sale_streams")
-    query = sale_streams.start_sale_line_streams(spark, stage_sale_lines(spark, data_dir), out,
-                                                 f"{out}/_checkpoint", max_files_per_batch=FILES_PER_BATCH,
-                                                 outputs=[output])
-    query.awaitTermination()
+    sale_streams.start_sale_line_streams(spark, _table(data_dir, "pos_lines"), out, f"{out}/_checkpoint",
+                                         outputs=outputs).awaitTermination()
     return out
 
 
@@ -55,8 +31,8 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time sale lines per clock hour and store, counted by the stream."""
-    return sale_streams.read_hourly_counts(spark, _run_sale_streams(spark, data_dir, "hourly_counts"))
+    """On-time sale lines per clock hour and store, counted by the stream; late ones go to a table beside it."""
+    return sale_streams.read_hourly_counts(spark, _run_sale_streams(spark, data_dir, "hourly_counts", "late_rows"))
 
 
 def stream_basket_combos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,25 +46,21 @@ def stream_shift_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refund_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Free and refunded lines per store and hour from the stream, with alerts."""
-    return sale_streams.read_refund_alerts(spark, _run_sale_streams(spark, data_dir, "refunds"))
+    """Free and refunded lines per store and hour, with alerts; late lines go to a table beside it."""
+    return sale_streams.read_refund_alerts(spark, _run_sale_streams(spark, data_dir, "refunds", "late_rows"))
 
 
 def stream_pos_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Till CSV lines ingested by the stream; each landed file is read whole within one batch."""
+    """Till CSV lines ingested by the stream; invalid ones go to the quarantine table beside it."""
     out = scratch_path(spark, "csv_stream")
-    query = csv_stream.start_csv_ingest(spark, stage_csv_lines(spark, data_dir), out, f"{out}/_checkpoint",
-                                        max_files_per_batch=FILES_PER_BATCH)
-    query.awaitTermination()
+    csv_stream.start_csv_ingest(spark, _table(data_dir, "pos_csv_rows"), out, f"{out}/_checkpoint").awaitTermination()
     return csv_stream.read_ingested(spark, out)
 
 
 def stream_agent_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-scores table kept by the stream."""
     out = scratch_path(spark, "score_stream")
-    query = score_stream.start_score_upserts(spark, stage_scores(spark, data_dir), out, f"{out}/_checkpoint",
-                                             max_files_per_batch=FILES_PER_BATCH)
-    query.awaitTermination()
+    score_stream.start_score_upserts(spark, _table(data_dir, "agent_scores"), out, f"{out}/_checkpoint").awaitTermination()
     return score_stream.read_current_scores(spark, out)
 
 

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from tillsight.sources.tables import path_exists
 
 
+BATCH_BYTES = 64 << 30
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to their own folder; a replay rewrites the same folder."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
@@ -24,12 +27,15 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def stream_files(spark: SparkSession, source: str, schema: StructType, max_files_per_batch: int | None = None,
-                 fmt: str = "parquet") -> DataFrame:
-    """A stream over the files landing in ``source``, read with a declared schema."""
-    reader = spark.readStream.format(fmt).schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
-    return reader.load(source)
+                 max_batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream over the Parquet files landing in ``source``, read with a declared schema.
+
+    Batches are sized by bytes, so their number follows the data and not the number of files, unless
+    ``max_files_per_batch`` is given.
+    """
+    limit = (("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch
+             else ("maxBytesPerTrigger", max_batch_bytes))
+    return spark.readStream.schema(schema).option(limit[0], str(limit[1])).parquet(source)
 
 
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
