@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,17 @@ def bounded_slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) ->
         at = to
 
 
+def release_memory() -> None:
+    """Give memory that this worker has freed back to the system, as far as its C library can.
+
+    Spark reuses workers, so what one stage's tasks have freed would otherwise count beside the next one's.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit affects every output bit (a bijection)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import bounded_slices
+from tillsight.llm.batches import bounded_slices, release_memory
 from tillsight.llm.positions import with_positions
 from tillsight.llm.token_ids import token_ids, tokenizer_text
 from tillsight.session import scratch_path
@@ -88,6 +88,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     end = end_id.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder = token_ids(shared.value)
         for batch in batches:
             for part in bounded_slices(batch, "text"):

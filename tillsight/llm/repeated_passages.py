@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import bounded_slices, flat_bytes, mixed
+from tillsight.llm.batches import bounded_slices, flat_bytes, mixed, release_memory
 
 WINDOW, GRAM = 50, 28
 SLICE = 1 << 19
@@ -147,6 +147,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
             yield from table.add_column(1, "settled", pa.array([done] * len(table), pa.bool_())).to_batches()
 
     def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         held, n = [], 0
         for batch in batches:
             for part in bounded_slices(batch, "text", SLICE):
@@ -188,6 +189,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
 
     def finish(texts: pa.Table, found: pa.Table) -> pa.Table:
         """Remove what runs and windows have shown to be repeated."""
+        release_memory()
         by_window = found.filter(pc.is_valid(found.column("places")))
         about, places = values(by_window, "docs", np.int64), values(by_window, "places", np.uint32)
         order = np.argsort(about, kind="stable")

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tillsight.llm.batches import release_memory
 from tillsight.llm.pair_index import PairIndex, byte_letters, encode_bytes
 
 REMEMBERED_WORDS = 300_000
@@ -131,4 +132,6 @@ class TokenIds:
 @lru_cache(maxsize=2)
 def token_ids(definition: str) -> TokenIds:
     """One encoder for each worker process, so that its words are remembered across tasks."""
-    return TokenIds(definition)
+    encoder = TokenIds(definition)
+    release_memory()
+    return encoder
