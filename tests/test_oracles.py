@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck_connection
-from tillsight.plans import approx, enrichment, ingest, leaderboard, quality, questions, reports, sales, shifts, streams
+from tillsight.plans import approx, enrichment, ingest, leaderboard, quality, questions, reports, sales, shifts, staff, streams
 
 CASES = [
     (sales.item_counts, sales.ITEM_COUNTS_SQL),
@@ -90,6 +90,8 @@ CASES = [
     (questions.suggest_charts, questions.SUGGEST_CHARTS_SQL),
     (approx.approx_top_items_by_location, approx.APPROX_TOP_ITEMS_BY_LOCATION_SQL),
     (approx.employee_identity_clusters, approx.EMPLOYEE_IDENTITY_CLUSTERS_SQL),
+    (staff.employee_weekly_workload, staff.EMPLOYEE_WEEKLY_WORKLOAD_SQL),
+    (staff.contest_score_audit, staff.CONTEST_SCORE_AUDIT_SQL),
     (streams.stream_late_rows, streams.STREAM_LATE_ROWS_SQL),
     (streams.stream_hourly_location_counts, streams.STREAM_HOURLY_LOCATION_COUNTS_SQL),
     (streams.stream_basket_combos, streams.STREAM_BASKET_COMBOS_SQL),
