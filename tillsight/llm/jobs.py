@@ -53,7 +53,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines that each document only repeats, exactly or with a character changed."""
+    """List the lines that each document only repeats, exactly or with a few characters changed."""
     return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
 
 
