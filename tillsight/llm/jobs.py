@@ -44,7 +44,7 @@ def token_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document once and judge it by the current policy."""
-    return quality_rules.judged(read_table(spark, data_dir, "documents"), "2")
+    return quality_rules.judged(read_table(spark, data_dir, "documents"), "3")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ RULES: dict[str, str] = {
     "capitals": "2 * n_capitals > word_chars",
 }
 #: Policies by version; a new version is added, so that earlier decisions can be repeated.
-POLICIES = {"base": ("few_words", "repeated_words"), "2": tuple(RULES)}
+POLICIES = {"base": ("few_words", "repeated_words"), "2": tuple(RULES),
+            "3": tuple(r for r in RULES if r != "many_words")}  # books and long reports are no worse for their length
 
 
 def mask(rules: tuple[str, ...] | list[str]) -> int:
