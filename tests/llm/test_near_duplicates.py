@@ -51,3 +51,12 @@ def test_missing_ids_and_no_rows(spark):
     got = nd.near_duplicates(rows).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 4), (4, 4), (4, 4)]
     assert nd.near_duplicates(rows.limit(0)).count() == 0
+
+
+def test_one_row_of_each_component_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (1, a), (None, b), (None, f"{b} more"), (None, b), (3, c), (5, f"{c} more"), (5, d), (None, ""), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, r.text[:1]) for r in nd.one_of_each(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, "a"), (None, "b"), (3, "c"), (5, "d"), (None, ""), (None, "")], key=str)
+    assert nd.near_duplicates(docs).where("kept").count() == 6

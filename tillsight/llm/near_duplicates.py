@@ -80,13 +80,14 @@ def signed_sets(docs: DataFrame, width: int) -> DataFrame:
                     bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + keys[:, k::ROWS])
                 flat = pa.array(bands.view(np.int64).reshape(-1))
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                    *[part.column(c) for c in ("doc_id", "of_text", "row")], pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([int(s.sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                     pa.array([int(mixed(~s).sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, flat)],
-                    ["doc_id", "n_shingles", "key", "other_key", "bands"])
+                    ["doc_id", "of_text", "row", "n_shingles", "key", "other_key", "bands"])
 
-    return docs.mapInArrow(signed, "doc_id long, n_shingles long, key long, other_key long, bands array<long>")
+    return docs.mapInArrow(signed, "doc_id long, of_text long, row long, n_shingles long, key long, other_key long, "
+                                   "bands array<long>")
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -123,17 +124,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``, true for one document of each component.
     ASCII capitals count as small letters. Texts without words (null ones too) have an empty set and stay
-    alone; repeated ids share a component if their texts do; rows without an id are never a component's
-    name; other columns are ignored, and no rows give no rows.
+    alone; rows that share an id, or have none, are judged each by its own text; rows without an id are kept
+    last and never a component's name; other columns are ignored, and no rows give no rows.
     """
+    return _judged(docs, width, percent, doc_id, text).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _judged(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of :func:`near_duplicates` with ``of_text``, a hash that tells apart texts with one id."""
     spark = docs.sparkSession
     path = scratch_path(spark, "near-duplicates")
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed_sets(rows, width).write.parquet(f"{path}/sets")
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                       F.xxhash64(text).alias("of_text"))
+    signed_sets(rows.withColumn("row", F.monotonically_increasing_id()), width).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
     same = ["n_shingles", "key", "other_key"]
-    (sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
-     .agg(F.min("doc_id").alias("member"), F.any_value("bands").alias("bands")).write.parquet(f"{path}/members"))
+    (sets.where("n_shingles > 0").groupBy(*same)
+     .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "of_text", "row")).alias("first"),
+          F.any_value("bands").alias("bands"))
+     .withColumn("member", F.xxhash64(*same)).write.parquet(f"{path}/members"))
     members = spark.read.parquet(f"{path}/members")
 
     buckets = members.select("member", F.explode("bands").alias("bucket"))
@@ -155,16 +164,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                                                  ["member", "block", "parts", "shingles"])
 
     def confirmed(group: pa.Table) -> pa.Table:
-        group = group.sort_by("member")
-        names = group.column("member").to_numpy()
-        root = linked([np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()], percent)
+        names, at = np.unique(group.column("member").to_numpy(), return_index=True)  # equal rows are one member
+        root = linked([np.frombuffer(s, np.uint64) for s in group.column("shingles").take(at).to_pylist()], percent)
         return pa.table({"member": names, "root": names[root]})
 
     # A block too large for one task is cut, and every two of its parts meet in a task of their own.
     part, parts = F.pmod(F.xxhash64("member"), F.col("parts")).cast("int"), F.col("parts")
     meets = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.struct(
         F.least(i, part).alias("i"), F.greatest(i, part).alias("j")))
-    full = rows.join(blocks, F.col("doc_id") == F.col("member")).select("member", "block", "parts", "text")
+    named = blocks.join(members.select("member", F.col("first.doc_id").alias("_id"), F.col("first.of_text").alias("_of")),
+                        "member")
+    full = (rows.join(named, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("of_text") == F.col("_of")))
+            .select("member", "block", "parts", "text"))
     links = (full.mapInArrow(hashed, "member long, block long, parts int, shingles binary")
              .select("member", "block", "shingles", F.explode(meets).alias("pair"))
              .groupBy("block", "pair").applyInArrow(confirmed, "member long, root long"))
@@ -173,13 +184,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     if blocks.where("parts > 1").limit(1).count():
         links = connected_components(links, "member", "root").toDF("member", "root")
 
-    named = members.join(links, "member", "left").select(*same, F.coalesce("root", "member").alias("component_id"))
-    return (sets.select("doc_id", *same).join(named, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    named = members.join(links, "member", "left").select(*same, "first", F.coalesce("root", "member").alias("root"))
+    firsts = named.groupBy("root").agg(F.min("first").alias("first"))
+    named = named.drop("first").join(firsts, "root").select(*same, "first")
+    return (sets.select("doc_id", "of_text", "row", *same).join(named, same, "left")
+            .select("doc_id", "of_text", "n_shingles",
+                    F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+                    (F.col("first").isNull() | (F.col("row") == F.col("first.row"))).alias("kept")))
 
 
 def one_of_each(docs: DataFrame, **settings) -> DataFrame:
-    """The documents without those that are near a document with a smaller id, all columns kept."""
-    gone = near_duplicates(docs, **settings).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each component, the one with the smallest id, all columns kept.
+
+    Of rows with the same id and text any one stays, unless they have no words.
+    """
+    path = scratch_path(docs.sparkSession, "one-of-each")
+    (_judged(docs, **settings).groupBy(F.col("doc_id").alias("_id"), F.col("of_text").alias("_of"))
+     .agg(F.count_if("kept").alias("n_kept"), F.count("*").alias("n")).where("n_kept < n").write.parquet(path))
+    found = docs.sparkSession.read.parquet(path)
+    doc_id, text = settings.get("doc_id", "doc_id"), settings.get("text", "text")
+    same = F.col(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_of"))
+    out = docs.join(found, same, "left_anti")
+    repeated = found.where("n_kept > 0")
+    if repeated.limit(1).count():
+        out = out.unionByName(docs.join(repeated, same).dropDuplicates(["_id", "_of"]).select(*docs.columns))
+    return out.select(*docs.columns)
