@@ -1,7 +1,8 @@
 from hashlib import sha256
 
 from tests.llm.rows import ODD_TEXTS, documents
-from tillsight.llm.fingerprints import fingerprint, fingerprint_edits, with_paragraphs, without_paragraphs
+from tillsight.llm.fingerprints import (fingerprint, fingerprint_edits, likeness, vectors, with_paragraphs,
+                                        without_paragraphs)
 
 
 def test_order_does_not_matter_and_paragraphs_can_be_added_and_removed():
@@ -12,6 +13,12 @@ def test_order_does_not_matter_and_paragraphs_can_be_added_and_removed():
     assert without_paragraphs(whole, fingerprint(a)) == fingerprint(f"{b}\n{c}")
 
 
+def test_a_string_repeated_many_times_still_counts_as_shared():
+    whole, half = "-" * 40_000, "-" * 20_000 + " ".join(map(str, range(4_000)))
+    assert likeness(vectors([whole]), vectors([half]))[0] > 0.5
+    assert without_paragraphs(fingerprint(f"{whole}\n{half}"), fingerprint(half)) == fingerprint(whole)
+
+
 def edited(texts):
     """The half-replaced text of each document, by position, one after another."""
     order = sorted(range(len(texts)), reverse=True)

@@ -4,7 +4,8 @@ Every paragraph (a line of the text) is hashed to a wide vector, and a document'
 the sum over its paragraphs. The first lanes come from a cryptographic digest and are summed
 modulo 2**64: texts with the same paragraphs, in any order, have equal lanes, and others
 practically never. The remaining lanes count the paragraph's 8-byte strings, each added to
-or taken from one lane, modulo 2**16: their scalar product estimates how much two texts share.
+or taken from one lane, modulo 2**32 (no text is long enough to wrap): their scalar product
+estimates how much two texts share.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ GRAM = 8
 
 
 def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The exact lanes (uint64) and the likeness lanes (int16) of each text, one row per text."""
+    """The exact lanes (uint64) and the likeness lanes (int32) of each text, one row per text."""
     raw = [t.encode() for t in texts]
     parts = [r.split(b"\n") for r in raw]
     digests = np.frombuffer(b"".join(blake2b(p).digest() for ps in parts for p in ps), np.uint64)
@@ -44,7 +45,7 @@ def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         inside = breaks[GRAM:] == breaks[:-GRAM]
         whole.append(_lanes(mixed(gram[inside]), owner[inside]))
     like = sum(np.bincount(lane, sign, len(texts) * LIKE_LANES) for lane, sign in whole)
-    return exact, like.astype(np.int64).astype(np.int16).reshape(len(texts), LIKE_LANES)
+    return exact, like.astype(np.int64).astype(np.int32).reshape(len(texts), LIKE_LANES)
 
 
 def _lanes(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +65,7 @@ def _written(exact: np.ndarray, like: np.ndarray) -> list[str]:
 
 def _read(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = bytes.fromhex(fingerprint)
-    return np.frombuffer(raw[:8 * EXACT_LANES], np.uint64), np.frombuffer(raw[8 * EXACT_LANES:], np.int16)
+    return np.frombuffer(raw[:8 * EXACT_LANES], np.uint64), np.frombuffer(raw[8 * EXACT_LANES:], np.int32)
 
 
 def with_paragraphs(document: str, added: str) -> str:
