@@ -66,6 +66,15 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     return out.select(*docs.columns, F.inline(F.array(found)))
 
 
+def failed_rules() -> Column:
+    """A bit for each of :data:`RULES` that a measured row fails."""
+    bits = [F.when(F.expr(failed), F.lit(1 << i)).otherwise(F.lit(0)) for i, failed in enumerate(RULES.values())]
+    failures = bits[0]
+    for b in bits[1:]:
+        failures = failures.bitwiseOR(b)
+    return failures.cast("long")
+
+
 def quality_ledger(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Measure every document and record the rules that it fails.
 
@@ -74,11 +83,7 @@ def quality_ledger(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ignored, and no rows give no rows.
     """
     measured = measure(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
-    bits = [F.when(F.expr(failed), F.lit(1 << i)).otherwise(F.lit(0)) for i, failed in enumerate(RULES.values())]
-    failures = bits[0]
-    for b in bits[1:]:
-        failures = failures.bitwiseOR(b)
-    return measured.drop("text").withColumn("failures", failures.cast("long"))
+    return measured.drop("text").withColumn("failures", failed_rules())
 
 
 def passes(policy: str, failures: str = "failures") -> Column:
@@ -108,5 +113,4 @@ def judged(docs: DataFrame, policy: str, doc_id: str = "doc_id", text: str = "te
 def passing_documents(docs: DataFrame, policy: str, text: str = "text") -> DataFrame:
     """The documents that fail none of a policy's rules, with all their columns."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
-    failed = [RULES[r] for r in POLICIES[policy]]
-    return measure(rows).where(" and ".join(f"not ({f})" for f in failed)).select("row.*")
+    return measure(rows).withColumn("failures", failed_rules()).where(passes(policy)).select("row.*")
