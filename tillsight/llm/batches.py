@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = PIECE_BYTES = 1 << 20
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,6 +39,28 @@ def bounded_slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) ->
         at = to
 
 
+def word_pieces(raw: bytes, width: int = 1) -> Iterator[list[bytes]]:
+    """The words of a text, split at ASCII white space, in lists of bounded size.
+
+    Each list begins with the last ``width`` - 1 words of the one before.
+    """
+    at, held = 0, []
+    while at < len(raw):
+        words = raw[at:at + PIECE_BYTES].split()
+        to = at + PIECE_BYTES
+        if to < len(raw) and words:  # the last word may go on: leave it to the next piece
+            last = words.pop()
+            to = raw.rindex(last, at, to)
+            if not words and to == at:  # a word longer than a piece
+                word, *after = raw[at:].split(None, 1)
+                words, to = [word], len(raw) - len(after[0]) if after else len(raw)
+        at = to
+        held += words
+        if len(held) >= width or at >= len(raw):
+            yield held
+            held = held[len(held) - width + 1:] if width > 1 else []
+
+
 def release_memory() -> None:
     """Give memory that this worker has freed back to the system, as far as its C library can.
 

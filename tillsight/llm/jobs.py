@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import (bpe, compression_quality, fingerprints, line_dedup, near_duplicates, packing, quality_rules,
-                           repeated_passages, sharding, token_files)
+                           repeated_passages, sharding, simhash, source_divergence, token_files)
 from tillsight.session import scratch_path
 from tillsight.sources.tables import read_table
 
@@ -78,3 +78,13 @@ def compression_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how well good and bad examples help to compress it."""
     return compression_quality.score_quality(read_table(spark, data_dir, "documents"),
                                              read_table(spark, data_dir, "labels"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints differ in three bits at most."""
+    return simhash.simhash_components(read_table(spark, data_dir, "documents"))
+
+
+def source_word_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the vocabularies of each language's sources and list what marks each source."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
