@@ -74,6 +74,7 @@ REPLIES = [
     (16, 3, 2, '{"hired_on": "2019-03-01"}', "ok"),
     (17, 1, 1, '{"employee_name": "A"} {"role": "x"}', "malformed"),
     (18, 1, 1, "{'employee_name': 'A'}", "malformed"),
+    (19, 1, 0, '{"employee_name": 7, "location": "x", "employee_name": "B", "location": null}', "ok"),
 ]
 
 
@@ -87,6 +88,7 @@ def test_parse_responses(replies):
     assert got[2].is_object and got[2].keys == ["employee_name", "location"]
     assert got[2].parsed == {"employee_name": "Anna Lee", "location": None}
     assert got[9].parsed == {"employee_name": "5"}
+    assert got[19].keys == ["employee_name", "location"] and got[19].parsed == {"employee_name": "B", "location": None}
     assert got[7].is_object is None and got[7].parsed is None
     for rid in (3, 4, 5, 6, 17, 18):
         assert got[rid].is_object is False and got[rid].keys is None
@@ -131,6 +133,22 @@ def test_model_calls_keep_rows_and_turn_failures_into_errors(spark, records):
     assert enriched.columns[:len(records.columns)] == records.columns
 
 
+def test_actions_on_enriched_records_send_no_prompt_again(records, tmp_path):
+    log = str(tmp_path / "calls")
+
+    def counting_model():
+        def client(batch):
+            with open(log, "a") as calls:
+                calls.write("call\n" * len(batch))
+            return ["{}"] * len(batch)
+        return client
+
+    enriched = enrichment.enrich_records(records, counting_model)
+    assert enriched.count() == enriched.count() == 3
+    with open(log) as calls:
+        assert len(calls.readlines()) == 2
+
+
 def test_retries_resend_failed_records(spark, records, tmp_path):
     def fixing_model():
         def client(batch):
@@ -148,7 +166,7 @@ def test_each_reply_is_parsed_once(spark, data_root):
     records = spark.read.parquet(f"{data_root}/odd/employee_records.parquet")
     for df in (enrichment.parse_responses(replies), enrichment.validate_replies(replies, records)):
         plan = df._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("from_json(") == 1 and plan.count("parseJson(") == 1, plan
+        assert plan.count("from_json(ArrayType(") == 1 and plan.count("from_json(MapType(") == 1, plan
 
 
 def test_only_one_whole_json_object_is_accepted(spark):

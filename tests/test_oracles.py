@@ -90,6 +90,9 @@ CASES = [
     (questions.suggest_charts, questions.SUGGEST_CHARTS_SQL),
     (approx.approx_top_items_by_location, approx.APPROX_TOP_ITEMS_BY_LOCATION_SQL),
     (approx.employee_identity_clusters, approx.EMPLOYEE_IDENTITY_CLUSTERS_SQL),
+    (sales.combo_meal_candidates, sales.COMBO_MEAL_CANDIDATES_SQL),
+    (enrichment.current_employee_directory, enrichment.CURRENT_EMPLOYEE_DIRECTORY_SQL),
+    (ingest.clean_sales_table, ingest.CLEAN_SALES_TABLE_SQL),
     (staff.employee_weekly_workload, staff.EMPLOYEE_WEEKLY_WORKLOAD_SQL),
     (staff.contest_score_audit, staff.CONTEST_SCORE_AUDIT_SQL),
     (streams.stream_late_rows, streams.STREAM_LATE_ROWS_SQL),

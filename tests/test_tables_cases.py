@@ -68,3 +68,20 @@ def test_a_run_restarted_after_another_loaded_its_files_adds_nothing(spark, tmp_
     assert sale_tables.load_files_once(spark, df, path, "r2").count() == 2
     assert sale_tables.load_files_once(spark, df, path, "r1").count() == 2
     assert sale_tables.load_files_once(spark, df.limit(0), str(tmp_path / "empty"), "r1").count() == 0
+
+
+@pytest.mark.parametrize("first, second", [("007", "7"), ("20240101", "retry-1"), ("2024-01-01", "1e3")])
+def test_run_names_are_text(spark, tmp_path, first, second):
+    path = str(tmp_path / "once")
+    for run_id in (first, second, first):
+        assert sale_tables.load_files_once(spark, _files(spark), path, run_id).count() == 3
+
+
+def test_landed_lines_are_kept_by_status(spark, tmp_path):
+    # Made-up till lines for the test: a header, a valid line and one with too few fields.
+    rows = [("f", 1, csv_lines.CSV_HEADER), ("f", 2, "2024-04-01 08:15,Central,1,7,E7,Burger,5.5"), ("f", 3, "a,b")]
+    classified = csv_lines.classify_lines(spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING"))
+    csv_lines.write_landing(classified, str(tmp_path / "landed"))
+    landed = spark.read.schema(classified.schema).parquet(str(tmp_path / "landed"))
+    assert [(r.line_no, r.item) for r in csv_lines.valid_sale_lines(landed).collect()] == [(2, "Burger")]
+    assert [tuple(r) for r in csv_lines.quarantined_lines(landed).collect()] == [("f", 3, "a,b", "field_count")]

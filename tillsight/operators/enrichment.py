@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tillsight.session import scratch_path
+
 # Columns of a directory record, in table order.
 RECORD_COLUMNS = ["record_id", "employee_id", "employee_name", "location", "role", "hired_on",
                   "email", "phone", "notes", "changed_at", "fixes"]
@@ -148,8 +150,12 @@ def _with_parsed(replies: DataFrame) -> DataFrame:
     one_object = F.col("_trimmed").startswith("{") & F.coalesce(
         (F.size("_wrapped") == 2) & (F.get("_wrapped", F.lit(1)) == "end of reply"), F.lit(False))
     staged = staged.withColumn("is_object", F.when(reply.isNotNull(), one_object))
-    members = F.try_variant_get(F.try_parse_json(F.col("_trimmed")), "$", "map<string,variant>")
-    staged = staged.withColumn("_members", F.when(F.col("is_object"), members))
+    staged = staged.withColumn("_entries", F.when(F.col("is_object"), F.map_entries(
+        F.from_json("_trimmed", "map<string,variant>", STRICT_JSON))))
+    entries = F.col("_entries")
+    last_of_each = F.filter(entries, lambda e, i: ~F.exists(  # a member named twice has its last value
+        F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    staged = staged.withColumn("_members", F.map_from_entries(last_of_each))
     m = F.col("_members")
     types = F.transform_values(m, lambda k, v: F.schema_of_variant(v))
     values = F.transform_values(m, lambda k, v: F.when(F.schema_of_variant(v) == "STRING",
@@ -157,13 +163,13 @@ def _with_parsed(replies: DataFrame) -> DataFrame:
                                                   .when(F.schema_of_variant(v) == "VOID", F.lit(None))
                                                   .otherwise(F.to_json(v)))
     return (staged.withColumn("keys", F.array_sort(F.map_keys(m))).withColumn("parsed", values)
-                  .withColumn("types", types).drop("_trimmed", "_wrapped", "_members"))
+                  .withColumn("types", types).drop("_trimmed", "_wrapped", "_entries", "_members"))
 
 
 def parse_responses(replies: DataFrame) -> DataFrame:
     """``reply_id, is_object, keys, parsed`` for every reply.
 
-    ``is_object`` holds when the trimmed reply is exactly one JSON object under
+    A member named twice counts with its last value. ``is_object`` holds when the trimmed reply is exactly one JSON object under
     strict JSON rules; prose around it, code fences, arrays and empty text are
     not. ``parsed`` maps members to text: strings as their text, JSON null as
     null, anything else as compact JSON.
@@ -213,10 +219,9 @@ def chosen_corrections(validated: DataFrame) -> DataFrame:
                              F.col("c.enrichment").alias("enrichment")))
 
 
-def apply_corrections(records: DataFrame, validated: DataFrame) -> DataFrame:
-    """Every record with its chosen corrections merged in; other fields keep their values."""
-    chosen = chosen_corrections(validated)
-    j = records.drop("fixes").join(chosen, "record_id", "left")
+def _with_corrections(records: DataFrame, validated: DataFrame) -> DataFrame:
+    """Every record with the chosen reply's values merged in, that reply's id and its ``enrichment``."""
+    j = records.join(chosen_corrections(validated), "record_id", "left")
     enr = F.col("enrichment")
 
     def merged(field: str) -> Column:
@@ -225,9 +230,36 @@ def apply_corrections(records: DataFrame, validated: DataFrame) -> DataFrame:
             new = F.to_date(new, "yyyy-MM-dd")
         return F.when(F.coalesce(F.map_contains_key(enr, field), F.lit(False)), new).otherwise(F.col(field))
 
-    out = [merged(c).alias(c) if c in EDITABLE_FIELDS else F.col(c)
-           for c in RECORD_COLUMNS if c != "fixes"]
-    return j.select(*out, F.col("reply_id").isNotNull().alias("corrected"), "reply_id")
+    return j.select(*[merged(c).alias(c) if c in EDITABLE_FIELDS else F.col(c) for c in RECORD_COLUMNS],
+                    "reply_id", "enrichment")
+
+
+def apply_corrections(records: DataFrame, validated: DataFrame) -> DataFrame:
+    """Every record with its chosen corrections merged in; other fields keep their values."""
+    return _with_corrections(records, validated).select(
+        *[c for c in RECORD_COLUMNS if c != "fixes"], F.col("reply_id").isNotNull().alias("corrected"), "reply_id")
+
+
+DIRECTORY_FIELDS = ["employee_name", "location", "role", "hired_on", "email", "phone"]
+
+
+def current_directory(records: DataFrame, validated: DataFrame) -> DataFrame:
+    """One entry per employee, each field from the latest record that has a value to trust.
+
+    A value counts unless it is null or still flagged as wrong: a chosen reply supplied it, or its flag in ``fixes``
+    isn't false. So neither a newer null nor a value awaiting correction replaces an older good one. Of records changed
+    at the same time the larger ``record_id`` wins. A field without any such value is null. One grouping with a
+    maximum per field serves all of them, so an employee with very many records is reduced before the shuffle.
+    """
+    def latest(field: str) -> Column:
+        name = F.lit(field)
+        supplied = F.coalesce(F.map_contains_key("enrichment", name), F.lit(False))
+        wrong = F.coalesce(~F.try_element_at("fixes", name), F.lit(False))
+        return F.max_by(field, F.when(F.col(field).isNotNull() & (supplied | ~wrong), F.struct("changed_at", "record_id")))
+
+    return (_with_corrections(records, validated).groupBy("employee_id")
+            .agg(*[latest(f).alias(f) for f in DIRECTORY_FIELDS], F.count(F.lit(1)).alias("n_records"),
+                 F.max("changed_at").alias("last_changed_at")))
 
 
 def status_summary(validated: DataFrame) -> DataFrame:
@@ -241,10 +273,12 @@ def enrich_records(records: DataFrame, model: ModelFactory, instruction: str = D
     """Records with ``enrichment`` and ``status`` added; source columns unchanged.
 
     With ``only_flagged`` records with nothing to fix are not sent and get
-    ``skipped``.
+    ``skipped``. The prompts are sent once, when this is called: replies are
+    written before they are used, so actions on the result don't send them again.
     """
+    spark = records.sparkSession
     prompts = build_prompts(records, instruction, only_flagged=only_flagged)
-    replies = (complete_prompts(prompts, model)
+    replies = (persist_replies(spark, complete_prompts(prompts, model), scratch_path(spark, "model-replies"))
                .select(F.col("record_id").alias("reply_id"), "record_id", F.lit(1).alias("attempt"), "reply"))
     validated = validate_replies(replies, records).select("record_id", "status", "enrichment")
     return (records.join(validated, "record_id", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import enrichment
-from tillsight.sources.tables import employee_records, model_replies, written
+from tillsight.sources.tables import employee_records, model_replies, published, written
 
 
 def serialize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,13 @@ def apply_record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(merged, "corrected-records")
 
 
+def current_employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directory with one trusted entry per employee, published as ``employee_directory``."""
+    records = employee_records(spark, data_dir)
+    validated = enrichment.validate_replies(model_replies(spark, data_dir), records)
+    return published(enrichment.current_directory(records, validated), "employee_directory")
+
+
 def enrichment_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies and records per attempt and status."""
     return enrichment.status_summary(validate_model_replies(spark, data_dir))
@@ -113,3 +120,22 @@ SELECT r.record_id, r.employee_id,
   r.changed_at, ce.reply_id IS NOT NULL AS corrected, ce.reply_id
 FROM employee_records r LEFT JOIN ce USING (record_id)
 """
+
+CURRENT_EMPLOYEE_DIRECTORY_SQL = _VALIDATED + """,
+c AS (SELECT record_id, arg_max(enrichment, (attempt, reply_id)) AS e FROM v WHERE status = 'ok' GROUP BY 1),
+f AS (SELECT unnest(['employee_name', 'location', 'role', 'hired_on', 'email', 'phone']) AS field),
+u AS (SELECT r.employee_id, f.field, r.changed_at, r.record_id,
+  CASE WHEN COALESCE(map_contains(e, field), false) THEN e[field]
+       WHEN COALESCE(fixes[field], true) THEN CASE field WHEN 'employee_name' THEN employee_name WHEN 'location' THEN location
+         WHEN 'role' THEN role WHEN 'hired_on' THEN CAST(hired_on AS VARCHAR) WHEN 'email' THEN email ELSE phone END
+  END AS value
+  FROM employee_records r LEFT JOIN c USING (record_id) CROSS JOIN f),
+w AS (SELECT * FROM u WHERE value IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY employee_id, field ORDER BY changed_at DESC, record_id DESC) = 1),
+n AS (SELECT employee_id, COUNT(*) AS n_records, MAX(changed_at) AS last_changed_at FROM employee_records GROUP BY 1)
+SELECT n.employee_id, MAX(value) FILTER (field = 'employee_name') AS employee_name,
+  MAX(value) FILTER (field = 'location') AS location, MAX(value) FILTER (field = 'role') AS role,
+  CAST(MAX(value) FILTER (field = 'hired_on') AS DATE) AS hired_on, MAX(value) FILTER (field = 'email') AS email,
+  MAX(value) FILTER (field = 'phone') AS phone, n_records, last_changed_at
+FROM n LEFT JOIN w USING (employee_id) GROUP BY n.employee_id, n_records, last_changed_at
+"""

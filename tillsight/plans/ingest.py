@@ -6,26 +6,27 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.operators.main_names import uniform_names
 from tillsight.schema import TRANSACTION_COLUMNS
 from tillsight.session import scratch_path
 from tillsight.sources import csv_lines, sale_tables
-from tillsight.sources.tables import pos_csv_rows, pos_lines
+from tillsight.sources.tables import menu_items, pos_csv_rows, pos_lines, published
 
 
 def ingest_pos_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land till CSV lines in a sale-lines and a quarantine table and read the sale lines back."""
-    return spark.read.parquet(_landed(spark, data_dir)[0])
+    """Land till CSV lines, invalid ones set aside, and read the sale lines back."""
+    return csv_lines.valid_sale_lines(_landed(spark, data_dir))
 
 
 def pos_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land till CSV lines in a sale-lines and a quarantine table and read the quarantine back."""
-    return spark.read.parquet(_landed(spark, data_dir)[1])
+    """Land till CSV lines, invalid ones set aside, and read those back."""
+    return csv_lines.quarantined_lines(_landed(spark, data_dir))
 
 
-def _landed(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    path = scratch_path(spark, "landed")
-    csv_lines.write_landing(csv_lines.classify_lines(pos_csv_rows(spark, data_dir)), f"{path}/lines", f"{path}/quarantine")
-    return f"{path}/lines", f"{path}/quarantine"
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    path, classified = scratch_path(spark, "landed"), csv_lines.classify_lines(pos_csv_rows(spark, data_dir))
+    csv_lines.write_landing(classified, path)
+    return spark.read.schema(classified.schema).parquet(path)  # a status without lines has no partition
 
 
 def load_pos_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,18 @@ def load_pos_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
                                        scratch_path(spark, "load_once"), run_id="initial")
 
 
+def clean_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sale lines, loaded and newly landed, under uniform names, published as ``clean_sales``.
+
+    Both sources are written before they are read here, so the counts behind the names cost no second load. CSV lines
+    that fail validation stay in the quarantine table.
+    """
+    landed = ingest_pos_csv(spark, data_dir).withColumnRenamed("file_name", "source_file")
+    columns = ["ts", "location", "item_id", "employee_id", "employee_name", "item", "price", "source_file"]
+    lines = load_pos_files_once(spark, data_dir).select(*columns).unionByName(landed.select(*columns))
+    return published(uniform_names(lines, menu_items(spark, data_dir)), "clean_sales")
+
+
 # Reference SQL (DuckDB).
 
 _CSV = r"""
@@ -87,3 +100,21 @@ SELECT p.* FROM pos_lines p
 JOIN (SELECT source_file, MIN(CAST(ingested_at AS DATE)) AS d FROM pos_lines GROUP BY 1) f
   ON p.source_file = f.source_file AND CAST(p.ingested_at AS DATE) = f.d
 """
+
+CLEAN_SALES_TABLE_SQL = "WITH " + _CSV + f""",
+l AS (SELECT ts, location, item_id, employee_id, employee_name, item, price, source_file FROM ({LOAD_POS_FILES_ONCE_SQL})
+      UNION ALL
+      SELECT COALESCE(try_strptime(f[1], '%Y-%m-%d %H:%M:%S'), try_strptime(f[1], '%Y-%m-%d %H:%M')), nullif(f[2], ''),
+             CAST(nullif(f[3], '') AS BIGINT), CAST(nullif(f[4], '') AS BIGINT), nullif(f[5], ''), nullif(f[6], ''),
+             CAST(nullif(f[7], '') AS DOUBLE), file_name FROM v WHERE reason IS NULL),
+k AS (SELECT location, lower(trim(regexp_replace(location, '\\s+', ' ', 'g'))) AS key, COUNT(*) AS n FROM l
+      WHERE location IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT location, first_value(location) OVER (PARTITION BY key ORDER BY n DESC, encode(location)) AS store FROM k),
+e AS (SELECT employee_id, employee_name AS main_name FROM l WHERE employee_name IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY COUNT(*) DESC, encode(employee_name)) = 1)
+SELECT l.ts, n.store AS location, l.item_id, l.employee_id,
+       CASE WHEN l.employee_id IS NULL THEN l.employee_name ELSE e.main_name END AS employee_name,
+       COALESCE(m.item, l.item) AS item, l.price, l.source_file
+FROM l LEFT JOIN n ON l.location = n.location LEFT JOIN e ON l.employee_id = e.employee_id
+LEFT JOIN menu_items m ON l.item_id = m.item_id
+"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import baskets, popularity, traffic
-from tillsight.sources.tables import pos_lines
+from tillsight.operators import baskets, forecast, itemsets, popularity, traffic
+from tillsight.sources.tables import menu_items, pos_lines
 
 
 def item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,16 @@ def employee_combo_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.employee_combo_rate(pos_lines(spark, data_dir))
 
 
+def combo_meal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu items that at least one basket in a hundred holds together."""
+    return itemsets.combo_meal_candidates(pos_lines(spark, data_dir), menu_items(spark, data_dir))
+
+
+def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily lines per store for the next four weeks, and for the last four as a backtest."""
+    return forecast.store_demand_forecast(pos_lines(spark, data_dir))
+
+
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines per location text."""
     return popularity.location_counts(pos_lines(spark, data_dir))
@@ -300,3 +310,19 @@ SELECT employee_id, CAST(date_trunc('month', ts) AS DATE) AS month_start, COUNT(
        COUNT(*) FILTER (WHERE complete) AS n_combo_baskets, COUNT(*) FILTER (WHERE complete) / COUNT(*) AS combo_rate
 FROM b GROUP BY 1, 2
 """
+
+COMBO_MEAL_CANDIDATES_SQL = """
+WITH RECURSIVE l AS (SELECT DISTINCT ts, location, employee_id, item_id FROM pos_lines
+  WHERE ts IS NOT NULL AND location IS NOT NULL AND employee_id IS NOT NULL AND item_id IN (SELECT item_id FROM menu_items)),
+b AS (SELECT list_sort(list(item_id)) AS items FROM l GROUP BY ts, location, employee_id),
+k AS (SELECT items, COUNT(*) AS n FROM b GROUP BY 1),
+t AS (SELECT SUM(n) AS total FROM k),
+g AS (SELECT [i.item_id] AS item_ids, items, n FROM k, UNNEST(items) AS i(item_id)
+      UNION ALL
+      SELECT list_append(item_ids, i.item_id), items, n FROM g, UNNEST(items) AS i(item_id) WHERE i.item_id > item_ids[-1]),
+s AS (SELECT item_ids, CAST(SUM(n) AS BIGINT) AS n_baskets, SUM(n) / ANY_VALUE(total) AS support FROM g, t GROUP BY 1),
+p AS (SELECT s.item_ids, s.n_baskets, s.support, list(m.item ORDER BY m.item_id) AS items, product(o.support) AS expected
+      FROM s, UNNEST(s.item_ids) AS i(item_id) JOIN s o ON o.item_ids = [i.item_id] JOIN menu_items m ON m.item_id = i.item_id
+      WHERE len(s.item_ids) > 1 AND s.support >= 0.01 GROUP BY 1, 2, 3)
+SELECT item_ids, items, n_baskets, support, support / expected AS lift FROM p
+"""

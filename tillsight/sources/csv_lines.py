@@ -128,10 +128,14 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
         .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def write_landing(classified: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Append valid typed lines to the sale-lines table and invalid lines to the quarantine table."""
-    valid_sale_lines(classified).write.mode("append").parquet(table_path)
-    quarantined_lines(classified).write.mode("append").parquet(quarantine_path)
+def write_landing(classified: DataFrame, path: str) -> None:
+    """Append valid and invalid lines to a landing table in one pass, partitioned by ``status``.
+
+    :func:`valid_sale_lines` and :func:`quarantined_lines` of the table each read their own partition.
+    """
+    kept = classified.where(F.col("status") != "skipped")
+    text = F.when(F.col("status") == "invalid", F.col("line"))  # a valid line is kept in its typed columns
+    kept.withColumn("line", text).write.mode("append").partitionBy("status").parquet(path)
 
 
 def read_transactions(spark: SparkSession, path: str, ts_format: str | None = None) -> DataFrame:

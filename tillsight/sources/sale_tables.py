@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillsight.schema import POS_LINE_COLUMNS, POS_LINE_SCHEMA, TRANSACTION_COLUMNS
 from tillsight.session import checkpoint_root
@@ -55,13 +56,23 @@ def _data_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}/lines"
 
 
+def _read_ledger(spark: SparkSession, table_path: str) -> DataFrame:
+    """The loaded files by run. Run names are text, whatever they look like: 007 is not 7."""
+    return spark.read.schema("source_file STRING, load_date DATE, n_rows BIGINT, run_id STRING").parquet(
+        _ledger_path(table_path))
+
+
+def _read_runs(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(StructType([*POS_LINE_SCHEMA, StructField("run_id", StringType())])).parquet(
+        _data_path(table_path))
+
+
 def read_loaded_lines(spark: SparkSession, table_path: str) -> DataFrame:
     """The committed rows of a load-once table: those that the ledger names by run and file."""
     if not path_exists(spark, _ledger_path(table_path)):
         return spark.createDataFrame([], POS_LINE_SCHEMA)
-    ledger = spark.read.parquet(_ledger_path(table_path)).select("run_id", "source_file").distinct()
-    data = spark.read.parquet(_data_path(table_path))
-    return data.join(ledger, ["run_id", "source_file"], "left_semi").select(*POS_LINE_COLUMNS)
+    ledger = _read_ledger(spark, table_path).select("run_id", "source_file").distinct()
+    return _read_runs(spark, table_path).join(ledger, ["run_id", "source_file"], "left_semi").select(*POS_LINE_COLUMNS)
 
 
 def load_files_once(spark: SparkSession, lines: DataFrame, table_path: str, run_id: str) -> DataFrame:
@@ -76,7 +87,7 @@ def load_files_once(spark: SparkSession, lines: DataFrame, table_path: str, run_
     data_path = _data_path(table_path)
     candidates = first_loads(lines)
     try:
-        done = spark.read.parquet(ledger_path).where(F.col("run_id") != F.lit(run_id)).select("source_file")
+        done = _read_ledger(spark, table_path).where(F.col("run_id") != F.lit(run_id)).select("source_file")
         # The list of loaded files is small; checkpointing it cuts the plan off the ledger folder
         # that this run writes to.
         checkpoint_root(spark)
@@ -89,7 +100,7 @@ def load_files_once(spark: SparkSession, lines: DataFrame, table_path: str, run_
     (candidates.withColumn("run_id", F.lit(run_id))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("run_id").parquet(data_path))
-    written = spark.read.parquet(f"{data_path}/run_id={run_id}")
+    written = _read_runs(spark, table_path).where(F.col("run_id") == F.lit(run_id))
     (written.groupBy("source_file")
             .agg(F.min(F.to_date("ingested_at")).alias("load_date"), F.count(F.lit(1)).alias("n_rows"))
             .withColumn("run_id", F.lit(run_id))

@@ -21,6 +21,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def published(df: DataFrame, name: str) -> DataFrame:
+    """Write a result as a new version of a table and point the view ``name`` at it.
+
+    Readers of the view see the old version until the new one is complete, and a job that is run again replaces it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return df.sparkSession.table(name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; columns and filters prune at the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
