@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, documents
@@ -60,3 +61,15 @@ def test_one_row_of_each_component_stays_whatever_the_ids(spark):
     left = [(r.doc_id, r.text[:1]) for r in nd.one_of_each(docs).collect()]
     assert sorted(left, key=str) == sorted([(1, "a"), (None, "b"), (3, "c"), (5, "d"), (None, ""), (None, "")], key=str)
     assert nd.near_duplicates(docs).where("kept").count() == 6
+
+
+def test_texts_from_one_template_are_hardly_compared(monkeypatch):
+    rng, compared = np.random.default_rng(4), []
+    template = rng.integers(0, 1 << 60, 85, np.uint64)
+    sets = [np.unique(np.append(template, rng.integers(0, 1 << 60, own, np.uint64))) for own in [15, 40] * 1000]
+    sets.append(np.append(sets[7][:-3], np.uint64(1 << 62)))
+    add = np.add.reduceat
+    monkeypatch.setattr(nd.np, "add", type("add", (), {"reduceat": lambda x, at: compared.append(len(at)) or add(x, at)}))
+    root = nd.linked(sets, 80)
+    assert [i for i, r in enumerate(root) if r != i] == [len(sets) - 1] and root[-1] == 7
+    assert sum(compared) < 10

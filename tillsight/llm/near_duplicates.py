@@ -93,28 +93,39 @@ def signed_sets(docs: DataFrame, width: int) -> DataFrame:
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the position of the first one in its component.
 
-    Links need an intersection of at least ``percent`` per cent of the union. Every set is compared with
-    those it isn't linked to yet, all at once, until one component is left.
+    Links need an intersection of at least ``percent`` per cent of the union. So each set must share one of its
+    rarest shingles with its neighbour, as all the others are too few: only sets that meet in such a shingle are
+    compared. Texts from one template, which share frequent shingles alone, never are.
     """
     sizes = np.array([len(s) for s in sets])
-    starts = np.cumsum(sizes) - sizes
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    root, marked = np.arange(len(sets)), np.zeros(codes.max() + 1, bool)
-    for i in range(len(sets) - 1):
-        rest = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
-        rest = rest[(100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i]))]
-        if not len(rest):
-            continue
-        own = codes[starts[i]:starts[i] + sizes[i]]
-        marked[own] = True
-        n = sizes[rest]
-        at = np.repeat(starts[rest] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        shared = np.add.reduceat(marked[codes[at]].astype(np.int64), np.cumsum(n) - n)
-        marked[own] = False
-        near = rest[100 * shared >= percent * (n + sizes[i] - shared)]
-        if len(near):
-            joined = np.isin(root, np.append(root[near], root[i]))
-            root[joined] = root[joined].min()
+    starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sets)), sizes)
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    most_shared = sizes - np.bincount(owner, counts[codes] == 1, len(sets)).astype(np.int64)
+    rare_first = np.lexsort((codes, counts[codes], owner))
+    front = rare_first[np.arange(len(codes)) - starts[owner] <= (sizes - -(-percent * sizes // 100))[owner]]
+    front = front[counts[codes[front]] > 1]
+    front = front[np.lexsort((owner[front], codes[front], counts[codes[front]]))]
+    root, marked = np.arange(len(sets)), np.zeros(len(counts), bool)
+    for met in np.split(owner[front], np.flatnonzero(np.diff(codes[front])) + 1):
+        while len(met) > 1:
+            i, met = met[0], met[1:]
+            rest = met[root[met] != root[i]]
+            possible = np.minimum(most_shared[rest], most_shared[i])
+            rest = rest[100 * possible >= percent * (sizes[rest] + sizes[i] - possible)]
+            if not len(rest):
+                if (root[met] == root[i]).all():
+                    break
+                continue
+            own = codes[starts[i]:starts[i] + sizes[i]]
+            marked[own] = True
+            n = sizes[rest]
+            at = np.repeat(starts[rest] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            shared = np.add.reduceat(marked[codes[at]].astype(np.int64), np.cumsum(n) - n)
+            marked[own] = False
+            near = rest[100 * shared >= percent * (n + sizes[i] - shared)]
+            if len(near):
+                joined = np.isin(root, np.append(root[near], root[i]))
+                root[joined] = root[joined].min()
     return root
 
 
