@@ -1,7 +1,10 @@
 import random
 from hashlib import sha256
 
+import numpy as np
+
 from tests.llm.rows import ODD_TEXTS, documents
+from tillsight.llm import repeated_passages as rp
 from tillsight.llm.repeated_passages import drop_repeats
 
 
@@ -58,3 +61,20 @@ def test_missing_and_equal_ids(spark):
     got = drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (0, 60), (3, 0), (3, 0)]
     assert drop_repeats(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_keys_that_collide_are_told_apart_by_their_buckets():
+    rng = np.random.default_rng(0)
+    keys, least, docs = rng.integers(0, 9, 500).astype(np.uint64), rng.integers(0, 5, 500).astype(np.uint64), rng.integers(0, 99, 500)
+    plain = [docs[(keys == k) & (least == b)].min() for k, b in zip(keys, least)]
+    assert rp.earliest(keys, least, docs).tolist() == plain
+
+
+def test_rows_keep_their_own_columns(spark):
+    rows = [(1, "y" * 60 + " a", "x", 7), (1, "b", "z", 8), (2, "y" * 60, "gone", 9), (2, "y" * 60 + " c", "w", 10),
+            (None, "y" * 61 + "é", "n", 11), (None, None, "m", 12)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, _id string, n_removed int")
+    got = rp.without_repeats(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (1, "y" * 60 + " a", "x", 7), (1, "b", "z", 8), (2, " c", "w", 10), (None, "é", "n", 11), (None, "", "m", 12)], key=str)

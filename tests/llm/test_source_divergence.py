@@ -36,9 +36,7 @@ def plain_divergence(rows, top):
     return sorted(out)
 
 
-def test_matches_a_plain_audit(spark, monkeypatch):
-    monkeypatch.setattr(sd, "MOST_COLUMNS", 12)  # small blocks of rows and columns
-    monkeypatch.setattr(sd, "HELD_TERMS", 50)
+def test_matches_a_plain_audit(spark):
     rng = random.Random(3)
     rows = [(None, "odd", t) for t in ODD_TEXTS] + [("xx", "lone", "once"), ("yy", "a", None), ("yy", None, "é É")]
     for _ in range(150):
@@ -52,3 +50,15 @@ def test_matches_a_plain_audit(spark, monkeypatch):
 def test_prices_are_exact_for_huge_counts():
     counts, total = [0, 7, 10 ** 12, 4 * 10 ** 15 - 1], 4 * 10 ** 15
     assert sd.price(np.array(counts), np.full(4, total)).tolist() == [1 + 10 ** 9 * (c + 1) // total for c in counts]
+
+
+def test_blocks_of_any_size_give_the_same_sums(monkeypatch):
+    rng = np.random.default_rng(1)
+    counts = rng.integers(0, 4, (300, 7)) ** rng.integers(0, 5, (300, 1))
+    totals = counts.sum(0) + len(counts)
+    whole = sd.divergences(counts, totals)
+    p = 1 + 10 ** 9 * (counts + 1) // totals
+    assert (whole == [[((p[:, a] - p[:, b]) ** 2 // p[:, b]).sum() for b in range(7)] for a in range(7)]).all()
+    for columns in (3, 12, 40):  # fewer than a row's sources, too
+        monkeypatch.setattr(sd, "MOST_COLUMNS", columns)
+        assert (sd.divergences(counts, totals) == whole).all()

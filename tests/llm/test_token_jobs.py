@@ -27,8 +27,8 @@ def encoders():
     return [TokenIds(open(p, encoding="utf-8").read()) for p in (WORDS, BYTES)]
 
 
-@settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from([*"ab'ſS1 \t\n\x1c\x85\xa0é.İΣ", "<|endoftext|>", "  ", " \n"]), max_size=12)
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from([*"ab'ſS1 \t\n\x1c\x85\xa0é.,İΣ×漢\u0301\u3000", "<|endoftext|>", "  ", " \n", "Ab, ", "é.\n", "x" * 300]), max_size=12)
        .map("".join))
 def test_ids_match_the_library_on_odd_spacing(encoders, text):
     for own in encoders:

@@ -24,8 +24,13 @@ from tokenizers import Tokenizer
 
 from tillsight.llm.batches import bounded_slices
 from tillsight.llm.pair_index import PairIndex, byte_letters, encode_bytes
-from tillsight.llm.token_ids import PLAIN_WORD, REMEMBERED_WORDS, SEPARATOR_CODES, tokenizer_text
+from tillsight.llm.token_ids import tokenizer_text
 
+REMEMBERED_WORDS = 300_000
+#: White space by Python's rules that a tokenizer's \s does not match.
+SEPARATOR_CODES = re.compile("[\x1c-\x1f]")
+#: Latin letters, then perhaps a comma or full stop: two pieces for any of the tokenizers.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 

@@ -94,7 +94,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
             for part in bounded_slices(batch, "text"):
                 rows = []
                 names = part.column("doc_id").to_pylist()
-                for name, ids in zip(names, encoder.encode([t or "" for t in part.column("text").to_pylist()])):
+                for name, ids in zip(names, encoder.encode(part.column("text"))):
                     ids += end
                     for at in range(0, len(ids), 4 * capacity):
                         own = ids[at:at + 4 * capacity]

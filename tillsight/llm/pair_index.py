@@ -12,6 +12,46 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
 
 
+class NumberTable:
+    """Numbers from 0 by 64-bit key, looked up and added many at once."""
+
+    def __init__(self, room: int):
+        size = 1 << max(4, int(2 * room).bit_length())
+        self.mask, self.held = np.int64(size - 1), 0
+        self.keys, self.numbers = np.zeros(size, np.int64), np.full(size, -1, np.int32)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        h = keys * np.int64(0x1B873593CC9E2D51)
+        return (h ^ (h >> 32)) & self.mask
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, or -1."""
+        slot = self._slot(keys)
+        out = self.numbers[slot]
+        todo = np.flatnonzero((self.keys[slot] != keys) & (out >= 0))
+        while len(todo):
+            slot[todo] = (slot[todo] + 1) & self.mask
+            out[todo] = self.numbers[slot[todo]]
+            todo = todo[(self.keys[slot[todo]] != keys[todo]) & (out[todo] >= 0)]
+        return out
+
+    def put(self, keys: np.ndarray, numbers: np.ndarray) -> None:
+        """Add keys that are distinct and new. The table grows when half full."""
+        if 2 * (self.held + len(keys)) > len(self.keys):
+            old = self.numbers >= 0
+            keys, numbers = np.append(self.keys[old], keys), np.append(self.numbers[old], numbers)
+            self.__init__(2 * len(keys))
+        self.held += len(keys)
+        slot, todo = self._slot(keys), np.arange(len(keys))
+        while len(todo):  # each free slot takes one key; the others try the next slot
+            free = todo[self.numbers[slot[todo]] < 0]
+            self.keys[slot[free]] = keys[free]
+            taken = free[self.keys[slot[free]] == keys[free]]
+            self.numbers[slot[taken]] = numbers[taken]
+            todo = todo[self.numbers[slot[todo]] != numbers[todo]]
+            slot[todo] = (slot[todo] + 1) & self.mask
+
+
 class PairIndex:
     """The merges of a vocabulary, applied to all words of a batch at once.
 
@@ -27,37 +67,14 @@ class PairIndex:
             raise ValueError("two merges make the same token, so ranks don't only rise as words are merged")
         self.none = len(merges)
         self.made = np.append(self.made, -1).astype(np.int32)
-        size = 1 << max(4, int(8 * len(merges)).bit_length())
-        self.mask = np.int64(size - 1)
-        self.keys, self.ranks = np.full(size, -1, np.int64), np.full(size, self.none, np.int32)
-        pairs, todo = left << 32 | right, np.arange(len(merges))
-        slot = self._slot(pairs)
-        while len(todo):  # each free slot takes one pair; the others try the next slot
-            free = self.keys[slot[todo]] == -1
-            self.keys[slot[todo[free]]] = pairs[todo[free]]
-            done = self.keys[slot[todo]] == pairs[todo]
-            self.ranks[slot[todo[done]]] = todo[done]
-            todo = todo[~done]
-            slot[todo] = (slot[todo] + 1) & self.mask
-
-    def _slot(self, pairs: np.ndarray) -> np.ndarray:
-        h = pairs * np.int64(0x1B873593CC9E2D51)
-        return (h ^ (h >> 32)) & self.mask
+        self.ranks = NumberTable(4 * len(merges))
+        self.ranks.put(left << 32 | right, np.arange(len(merges), dtype=np.int32))
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or the number of merges where there is none."""
-        pairs = left.astype(np.int64) << 32 | right
-        slot = self._slot(pairs)
-        at = self.keys[slot]
-        out = np.where(at == pairs, self.ranks[slot], self.none).astype(np.int32)
-        todo = np.flatnonzero((at != pairs) & (at != -1))
-        while len(todo):
-            slot[todo] = (slot[todo] + 1) & self.mask
-            at = self.keys[slot[todo]]
-            hit = at == pairs[todo]
-            out[todo[hit]] = self.ranks[slot[todo[hit]]]
-            todo = todo[~hit & (at != -1)]
-        return out
+        ranks = self.ranks.get(left.astype(np.int64) << 32 | right)
+        ranks[ranks < 0] = self.none
+        return ranks
 
     def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words given as one run of symbols; returns the ids in one run and each word's count.
@@ -98,7 +115,9 @@ class PairIndex:
             new = at - np.arange(len(at))
             symbols, ranks, ends = symbols[keep], ranks[keep], ends[keep]
             counts = counts - np.bincount(word, minlength=len(words))
-            touched = np.unique(np.concatenate((new, new[new > 0] - 1)))
+            beside = np.zeros(len(symbols), bool)
+            beside[new] = beside[new[new > 0] - 1] = True
+            touched = np.flatnonzero(beside)
             inner = touched[~ends[touched]]
             ranks[touched] = self.none
             ranks[inner] = self.rank(symbols[inner], symbols[inner + 1])

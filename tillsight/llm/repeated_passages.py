@@ -6,9 +6,10 @@ at the text. Windows that share their smallest 28-byte bucket form a run. Runs,
 bytes, are compared across documents first; only where documents agree on a run's smallest bucket but
 not on the run, at the edges of a repeat, are its windows compared one by one.
 
-Buckets and strings are named by 64-bit hashes. Tasks exchange them in binary blocks that are spread by hash,
+Buckets, runs and windows are named by 64-bit hashes. Runs and windows count as equal only if their smallest
+buckets are too, so a match rests on two hashes. Tasks exchange them in binary blocks that are spread by hash,
 and a task settles what its own documents repeat before it sends anything, so a passage that very
-many documents hold is sent once for each task.
+many documents hold is sent once for each task. Texts about which nothing was found are not looked at again.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tillsight.llm.batches import bounded_slices, flat_bytes, mixed, release_memory
 
@@ -29,7 +31,7 @@ WINDOW, GRAM = 50, 28
 SLICE = 1 << 19
 HELD = 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
-ENTRIES = "bucket int, settled boolean, keys binary, docs binary"
+ENTRIES = "bucket int, settled boolean, keys binary, least binary, docs binary"
 
 
 def windows(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,20 +58,25 @@ def windows(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def runs(text: np.ndarray, least: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of windows begins, and its key: half for the bucket, half for what is in the run."""
+    """Where each run of windows begins, and its key: a hash of all that is in the run."""
     if not len(text):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     begins = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (text[1:] != text[:-1]))))
-    inside = mixed(np.add.reduceat(name, begins) + np.diff(np.append(begins, len(text))).astype(np.uint64))
-    return begins, (mixed(least[begins]) & np.uint64(0xFFFFFFFF00000000)) | (inside >> np.uint64(32))
-
-
-def earliest(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """For each entry the smallest document that has its key."""
-    order = np.lexsort((docs, keys))
-    fresh = np.concatenate(([True], keys[order][1:] != keys[order][:-1]))[:len(keys)]
+    return begins, mixed(np.add.reduceat(name, begins) + np.diff(np.append(begins, len(text))).astype(np.uint64))
+
+
+def earliest(keys: np.ndarray, least: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each entry the smallest document that has its key and smallest bucket."""
+    if not len(keys):
+        return docs
+    order = np.argsort(keys)
+    same = keys[order][1:] == keys[order][:-1]
+    if (same & (least[order][1:] != least[order][:-1])).any():  # two kinds of entries share a key by chance
+        order = np.lexsort((least, keys))
+        same = (keys[order][1:] == keys[order][:-1]) & (least[order][1:] == least[order][:-1])
+    begins = np.flatnonzero(np.concatenate(([True], ~same)))
     out = np.empty_like(docs)
-    out[order] = docs[order][np.maximum.accumulate(np.where(fresh, np.arange(len(keys)), 0))] if len(keys) else docs
+    out[order] = np.repeat(np.minimum.reduceat(docs[order], begins), np.diff(np.append(begins, len(keys))))
     return out
 
 
@@ -78,39 +85,51 @@ def home(docs: np.ndarray, parts: int) -> np.ndarray:
     return (mixed(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
 
 
-def by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row for each bucket, its entries as binary columns."""
-    order = np.argsort(bucket, kind="stable")
-    own = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
-    return pa.table({"bucket": pa.array([int(bucket[o[0]]) for o in own], pa.int32()),
-                     **{n: pa.array([c[o].tobytes() for o in own], pa.binary()) for n, c in columns.items()}})
+def by_bucket(bucket: np.ndarray, docs: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row for each bucket, its entries as binary columns.
+
+    Entries are ordered by document, and documents are written as the gaps between them, which compress well.
+    """
+    order = np.lexsort((docs, bucket))
+    begins = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    gaps = np.diff(docs[order], prepend=0)
+    gaps[begins] = docs[order][begins]
+    columns = {"docs": gaps, **{n: c[order] for n, c in columns.items()}}
+    ends = np.append(begins, len(order))
+    return pa.table({"bucket": pa.array(bucket[order][begins], pa.int32()),
+                     **{n: pa.array([c[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+                        for n, c in columns.items()}})
 
 
 def values(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(v for v in table.column(column).to_pylist() if v), kind)
+    """All entries of a binary column."""
+    own = [np.frombuffer(v, kind) for v in table.column(column).to_pylist() if v]
+    if column == "docs":
+        own = [np.cumsum(v) for v in own]
+    return np.concatenate(own) if own else np.zeros(0, kind)
 
 
 def compared_runs(parts: int, group: pa.Table) -> pa.Table:
     """Tell documents which of their runs an earlier one holds, and which runs need a closer look."""
     settled = group.column("settled")
     done, open_ = group.filter(settled), group.filter(pc.invert(settled))
-    keys, docs = values(open_, "keys", np.uint64), values(open_, "docs", np.int64)
-    repeated = docs > earliest(keys, docs)
+    keys, least, docs = (values(open_, c, t) for c, t in (("keys", np.uint64), ("least", np.uint64), ("docs", np.int64)))
+    repeated = docs > earliest(keys, least, docs)
     # Several runs with one smallest bucket: their windows may still agree.
-    halves, kinds = np.unique(np.unique(keys) >> np.uint64(32), return_counts=True)
-    unlike = ~repeated & np.isin(keys >> np.uint64(32), halves[kinds > 1])
+    kinds = np.sort(least[np.unique(keys, return_index=True)[1]])
+    unlike = ~repeated & np.isin(least, kinds[1:][kinds[1:] == kinds[:-1]])
     keys = np.concatenate((keys[repeated], values(done, "keys", np.uint64), keys[unlike]))
     docs = np.concatenate((docs[repeated], values(done, "docs", np.int64), docs[unlike]))
     whole = np.arange(len(keys)) < len(keys) - unlike.sum()
-    return by_bucket(home(docs, parts), keys=keys, docs=docs, whole=whole)
+    return by_bucket(home(docs, parts), docs, keys=keys, whole=whole).select(["bucket", "keys", "docs", "whole"])
 
 
 def compared_windows(parts: int, group: pa.Table) -> pa.Table:
     """Tell documents which of their windows an earlier one holds."""
-    keys, docs = values(group, "keys", np.uint64), values(group, "docs", np.int64)
-    repeated = docs > earliest(keys, docs)
+    keys, least, docs = (values(group, c, t) for c, t in (("keys", np.uint64), ("least", np.uint64), ("docs", np.int64)))
+    repeated = docs > earliest(keys, least, docs)
     docs = docs[repeated]
-    return by_bucket(home(docs, parts), docs=docs, places=values(group, "places", np.uint32)[repeated])
+    return by_bucket(home(docs, parts), docs, places=values(group, "places", np.uint32)[repeated])
 
 
 def without(flat: np.ndarray, starts: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -133,18 +152,29 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
     with ``digest`` their SHA-256. Null texts are empty, rows without an id come after all others, rows with
     the same id don't repeat each other, other columns are ignored, and no rows give no rows.
     """
+    return _judged(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
+                   "doc_id", "text", digest).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+
+
+def _judged(docs: DataFrame, doc_id: str, text: str, digest: bool) -> DataFrame:
+    """The results of :func:`drop_repeats`, each with all other columns of its document in ``row``."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     last = np.iinfo(np.int64).max
-    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(int(last))).alias("doc"), F.col(text).alias("text"))
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(int(last))).alias("doc"), F.col(text).alias("text"),
+                       F.struct(*[F.col(c) for c in docs.columns if c != text]).alias("row"))
 
-    def entries(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        keys, ids = map(np.concatenate, zip(*held))
-        settled = ids > earliest(keys, ids)
+    def entries(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        keys, least, ids = map(np.concatenate, zip(*held))
+        settled = ids > earliest(keys, least, ids)
         for own, done in ((settled, True), (~settled, False)):
-            bucket = home(ids[own], parts) if done else home((keys[own] >> np.uint64(32)).view(np.int64), parts)
-            table = by_bucket(bucket, keys=keys[own], docs=ids[own])
-            yield from table.add_column(1, "settled", pa.array([done] * len(table), pa.bool_())).to_batches()
+            bucket = home(ids[own] if done else least[own].view(np.int64), parts)
+            names = {"keys": keys[own]} if done else {"keys": keys[own], "least": least[own]}
+            table = by_bucket(bucket, ids[own], **names)
+            none = pa.nulls(len(table), pa.binary())  # what is settled isn't compared again
+            yield from pa.table({"bucket": table["bucket"], "settled": pa.array([done] * len(table), pa.bool_()),
+                                 "keys": table["keys"], "least": none if done else table["least"],
+                                 "docs": table["docs"]}).to_batches()
 
     def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
@@ -153,7 +183,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
             for part in bounded_slices(batch, "text", SLICE):
                 _, own, least, name = windows(*flat_bytes(part.column("text")))
                 begins, keys = runs(own, least, name)
-                held.append((keys, part.column("doc").to_numpy()[own[begins]]))
+                held.append((keys, least[begins], part.column("doc").to_numpy()[own[begins]]))
                 n += len(keys)
                 if n > HELD:
                     yield from entries(held)
@@ -162,7 +192,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
             yield from entries(held)
 
     def judged(texts: pa.Table, found: pa.Table) -> Iterator[tuple]:
-        """The windows of some texts: those in repeated runs, and those that must be compared themselves."""
+        """The windows of all texts with findings: those in repeated runs, and those to be compared themselves."""
         keys, about = values(found, "keys", np.uint64), values(found, "docs", np.int64)
         whole = values(found, "whole", np.bool_)
         pairs = mixed(about.view(np.uint64)) * STEP + keys
@@ -178,66 +208,84 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
                 slot = np.searchsorted(pairs[:-1], sought)
                 hit = (pairs[slot] == sought) & (slot < len(pairs) - 1)
                 sizes = np.diff(np.append(begins, len(own)))
-                yield ids, flat, starts, at, own, name, np.repeat(hit & whole[slot], sizes), \
+                yield part, flat, starts, at, own, least, name, np.repeat(hit & whole[slot], sizes), \
                     np.repeat(hit & ~whole[slot], sizes)
 
+    def concerned(texts: pa.Table, found: pa.Table) -> np.ndarray:
+        return np.isin(texts.column("doc").to_numpy(), values(found, "docs", np.int64))
+
     def open_windows(texts: pa.Table, found: pa.Table) -> pa.Table:
-        asked = [(name[o], ids[own[o]], (at - starts[own])[o].astype(np.uint32))
-                 for ids, _, starts, at, own, name, _, o in judged(texts, found)]
-        names, ids, places = map(np.concatenate, zip(*asked)) if asked else (np.zeros(0, t) for t in ("u8", "i8", "u4"))
-        return by_bucket(home(names.view(np.int64), parts), keys=names, docs=ids, places=places)
+        """The windows that must be compared one by one."""
+        keys, about, whole = (values(found, c, t) for c, t in (("keys", np.uint64), ("docs", np.int64), ("whole", np.bool_)))
+        asked = [np.zeros(0, t) for t in ("u8", "u8", "i8", "u4")],
+        if not whole.all():
+            about = np.isin(texts.column("doc").to_numpy(), about[~whole])
+            asked += tuple((name[o], least[o], part.column("doc").to_numpy()[own[o]], (at - starts[own])[o].astype(np.uint32))
+                           for part, _, starts, at, own, least, name, _, o in judged(texts.filter(pa.array(about)), found))
+        names, least, ids, places = map(np.concatenate, zip(*asked))
+        return by_bucket(home(names.view(np.int64), parts), ids, keys=names, least=least, places=places).select(
+            ["bucket", "keys", "least", "docs", "places"])
 
     def finish(texts: pa.Table, found: pa.Table) -> pa.Table:
         """Remove what runs and windows have shown to be repeated."""
         release_memory()
-        by_window = found.filter(pc.is_valid(found.column("places")))
+        windows_found = pc.is_valid(found.column("places"))
+        by_window, by_run = found.filter(windows_found), found.filter(pc.invert(windows_found))
         about, places = values(by_window, "docs", np.int64), values(by_window, "places", np.uint32)
         order = np.argsort(about, kind="stable")
         about, places = about[order], places[order].astype(np.int64)
+
+        def result(part: pa.RecordBatch, n_bytes, removed, spans, left: list[bytes]) -> pa.Table:
+            return pa.table({"row": part.column("row"), "n_bytes": pa.array(n_bytes, pa.int64()),
+                             "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
+                             "kept": pa.array([sha256(b).digest() if digest else b for b in left], pa.binary())})
+
+        touched = concerned(texts, found)
         out = []
-        for ids, flat, starts, at, _, _, covered, _ in judged(texts, found.filter(pc.is_null(found.column("places")))):
+        for batch in texts.filter(pa.array(~touched)).to_batches():
+            for part in bounded_slices(batch, "text", SLICE):
+                left = [(t or "").encode() for t in part.column("text").to_pylist()]
+                none = np.zeros(len(left), np.int64)
+                out.append(result(part, [len(b) for b in left], none, none, left))
+        for part, flat, starts, at, _, _, _, covered, _ in judged(texts.filter(pa.array(touched)), by_run):
+            ids = part.column("doc").to_numpy()
             begin, end = (np.searchsorted(about, ids, side) for side in ("left", "right"))
             n = end - begin
             more = places[np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())] + np.repeat(starts[:-1], n)
             sizes = np.repeat(np.diff(starts), n)
             more = more[more - np.repeat(starts[:-1], n) + WINDOW <= sizes]  # rows with one id may differ in text
             removed, spans, left = without(flat, starts, np.unique(np.concatenate((at[covered], more))))
-            out.append(pa.table({"doc_id": pa.array(ids, pa.int64()), "n_bytes": pa.array(np.diff(starts)),
-                                 "n_removed": pa.array(removed), "n_spans": pa.array(spans),
-                                 "kept": pa.array([sha256(b).digest() if digest else b for b in left], pa.binary())}))
-        return pa.concat_tables(out) if out else pa.schema([
-            ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-            ("kept", pa.binary())]).empty_table()
+            out.append(result(part, np.diff(starts), removed, spans, left))
+        return pa.concat_tables(out) if out else result(texts.slice(0, 0), [], [], [], [])
 
     @F.pandas_udf("int")
     def home_of(ids: pd.Series) -> pd.Series:
         return pd.Series(home(ids.to_numpy(), parts))
 
-    texts = rows.withColumn("bucket", home_of("doc"))  # shuffled once for both passes
-    by_run = (rows.mapInArrow(all_runs, ENTRIES).groupBy("bucket")
+    texts = rows.withColumn("bucket", home_of("doc"))
+    bare = texts.drop("row")
+    by_run = (rows.select("doc", "text").mapInArrow(all_runs, ENTRIES).groupBy("bucket")
               .applyInArrow(lambda group: compared_runs(parts, group), "bucket int, keys binary, docs binary, whole binary"))
-    by_window = (texts.groupBy("bucket").cogroup(by_run.groupBy("bucket"))
-                 .applyInArrow(open_windows, "bucket int, keys binary, docs binary, places binary").groupBy("bucket")
+    by_window = (bare.groupBy("bucket").cogroup(by_run.groupBy("bucket"))
+                 .applyInArrow(open_windows, "bucket int, keys binary, least binary, docs binary, places binary").groupBy("bucket")
                  .applyInArrow(lambda group: compared_windows(parts, group), "bucket int, docs binary, places binary"))
     found = by_run.unionByName(by_window, allowMissingColumns=True)
-    return (texts.groupBy("bucket").cogroup(found.groupBy("bucket"))
-            .applyInArrow(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumn("doc_id", F.when(F.col("doc_id") != int(last), F.col("doc_id"))))
+    schema = StructType([rows.schema["row"], *[StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")],
+                         StructField("kept", BinaryType())])
+    return texts.groupBy("bucket").cogroup(found.groupBy("bucket")).applyInArrow(finish, schema)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without the passages that :func:`drop_repeats` removes, all columns kept.
 
     What is left of a character whose other bytes went goes too, and so does a document that loses its
-    last word. Of rows with the same id, the other columns are those of one of them.
+    last word.
     """
 
     @F.pandas_udf("string")
     def decoded(left: pd.Series) -> pd.Series:
         return left.map(lambda b: b.decode("utf-8", "ignore"))
 
-    left = drop_repeats(docs).select(F.col("doc_id").alias("_id"), "n_removed", decoded("kept").alias("_text"))
-    left = left.where((F.col("n_removed") == 0) | (F.length(F.btrim("_text", F.lit(" \t\n\x0b\f\r"))) > 0))
-    others = docs.drop("text").dropDuplicates(["doc_id"])
-    return (left.join(others, F.col("_id").eqNullSafe(F.col("doc_id"))).withColumnRenamed("_text", "text")
-            .select(*docs.columns))
+    left = _judged(docs, doc_id, text, digest=False).select("row", "n_removed", decoded("kept").alias("kept"))
+    left = left.where((F.col("n_removed") == 0) | (F.length(F.btrim("kept", F.lit(" \t\n\x0b\f\r"))) > 0))
+    return left.select(*[F.col("kept").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

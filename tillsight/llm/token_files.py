@@ -94,7 +94,7 @@ def write_token_pages(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         for batch in batches:
             for part in bounded_slices(batch, "text"):
                 names = part.column("doc_id")
-                own = [ids + end for ids in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
+                own = [ids + end for ids in encoder.encode(part.column("text"))]
                 if page == 0:
                     run = names[0].as_py()
                 ids = np.frombuffer(b"".join(own), "<u4")

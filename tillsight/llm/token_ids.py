@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-import gc
 import json
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillsight.llm.batches import release_memory
-from tillsight.llm.pair_index import PairIndex, byte_letters, encode_bytes
+from tillsight.llm.batches import flat_bytes, mixed, release_memory
+from tillsight.llm.pair_index import NumberTable, PairIndex, byte_letters, encode_bytes
 
-REMEMBERED_WORDS = 300_000
-#: White space by Python's rules that a tokenizer's \s does not match.
-SEPARATOR_CODES = re.compile("[\x1c-\x1f]")
-#: Latin letters, then perhaps a comma or full stop: two pieces for any of the tokenizers.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
-BEFORE_WORDS = re.compile(r"(?= \S)")
+REMEMBERED_WORDS = 500_000
+#: Longer words are encoded each time they occur.
+LONGEST_WORD = 256
+PLACES = mixed(np.arange(1, LONGEST_WORD + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
+    """Which of the 256 bytes lie in some ranges, both ends included."""
+    codes = np.arange(256)
+    return np.logical_or.reduce([(codes >= a) & (codes <= b) for a, b in ranges])
+
+
+SPACE = byte_set((9, 13), (32, 32))
+ASCII_LETTER = byte_set((65, 90), (97, 122))
+#: First bytes of the two-byte letters from À to ɏ; × and ÷ among them are told apart by the second byte.
+LATIN_LEAD = byte_set((0xC3, 0xC9))
+#: Bytes after white space that can't belong to more white space, as those of non-breaking and wide spaces can.
+OPENS = ~SPACE & ~byte_set((0x80, 0xC2), (0xE1, 0xE3))
 
 
 def tokenizer_text(spark: SparkSession, path: str) -> str:
@@ -31,11 +42,11 @@ def tokenizer_text(spark: SparkSession, path: str) -> str:
 class TokenIds:
     """Encode texts as a tokenizer file does, without adding special tokens.
 
-    Where no token can span a gap between words, the words between the gaps are encoded on
-    their own and remembered: in tokenizers that drop white space, at all white space; in
-    byte-level ones, before a single space that a word follows. Words of Latin letters are merged
-    in a pair index, many at once; all else goes through the library. Texts that hold special
-    tokens, and tokenizers of another kind, are encoded whole.
+    Texts are cut where no token can span: in tokenizers that drop white space, at all white space; in byte-level
+    ones, before a single space or line break that a word follows; in both, before a comma or full stop that ends a word
+    of Latin letters. The parts, called words here, are looked up by a 64-bit hash, all of a batch at once. New
+    words of Latin letters are merged together in a pair index; all else goes through the library. Texts that
+    hold special tokens, and tokenizers of another kind, are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -44,89 +55,124 @@ class TokenIds:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        kind = parts["pre_tokenizer"] or {}
-        self.drops_space = bool(parts["model"].get("end_of_word_suffix"))
+        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
+        kind, model, letters = parts["pre_tokenizer"] or {}, parts["model"], byte_letters()
+        self.drops_space = bool(model.get("end_of_word_suffix"))
         self.byte_level = kind.get("type") == "ByteLevel" and kind.get("use_regex") \
             and not kind.get("add_prefix_space") and not parts["normalizer"]
-        model, letters = parts["model"], byte_letters()
         if self.drops_space or self.byte_level:
             vocab, end = model["vocab"], model.get("end_of_word_suffix") or ""
             pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
             self.index = PairIndex([(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs])
             self.inner = np.array([vocab[letters[b]] for b in range(256)], np.int32)
             self.last = np.array([vocab[letters[b] + end] for b in range(256)], np.int32)
-        self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.after_space: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        out: list[bytes] = [b""] * len(texts)
-        plain: list[tuple[int, list[str]]] = []
-        spaced: list[tuple[int, str, list[str]]] = []
-        for i, text in enumerate(texts):
-            if any(t in text for t in self.special):
-                out[i] = self._library([text])[0]
-            elif self.drops_space and not SEPARATOR_CODES.search(text):
-                plain.append((i, text.split()))
-            elif self.byte_level:
-                first, *rest = text.split(" ")
-                if all(rest) and not any(w[0].isspace() for w in rest):
-                    spaced.append((i, first, rest))
-                else:
-                    plain.append((i, BEFORE_WORDS.split(text)))
-            else:
-                out[i] = self._library([text])[0]
-        known, after_space = self.known, self.after_space
-        self._learn(known, {w for _, own in plain for w in own} | {w for _, w, _ in spaced}, "")
-        self._learn(after_space, {w for *_, own in spaced for w in own}, " ")
-        for i, own in plain:
-            out[i] = b"".join([known[w] for w in own])
-        for i, first, own in spaced:
-            out[i] = known[first] + b"".join([after_space[w] for w in own])
-        return out
-
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        new = [w for w in words if w not in known]
-        if not new:
-            return
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list(words)
-        split = [self._split(w, before) for w in new]
-        parts = self.parts
-        if len(parts) > REMEMBERED_WORDS:
-            parts.clear()
-        missing = {p for own in split for p in own if p not in parts}
-        latin = [p for p in missing if PLAIN_WORD.fullmatch(p.removeprefix(" "))]
-        raw = [(p.lower() if self.drops_space else p).encode() for p in latin]
-        if raw:
-            ids, counts = encode_bytes(self.index, raw, self.inner, self.last)
-            flat, ends = ids.astype("<u4").tobytes(), np.append(0, 4 * np.cumsum(counts)).tolist()
-            parts.update(zip(latin, [flat[a:b] for a, b in zip(ends, ends[1:])]))
-        other = list(missing.difference(latin))
-        parts.update(zip(other, self._library(other)))
-        known.update(zip(new, [b"".join([parts[p] for p in own]) for own in split]))
-        gc.freeze()  # remembered words stay, so the collector need not visit them again
-
-    def _split(self, word: str, before: str) -> list[str]:
-        """The word's parts that are encoded on their own whatever stands beside them."""
-        lines = word.split("\n") if self.byte_level else [word]
-        if len(lines) > 1 and not (all(lines) and len(word.split()) == len(lines)):
-            return [before + word]
-        out = []
-        for line in lines:
-            plain = PLAIN_WORD.fullmatch(line)
-            out += [before + plain[1], plain[2]] if plain and plain[2] else [before + line]
-            out.append("\n")
-            before = ""
-        return out[:-1]
-
-    def _library(self, texts: list[str]) -> list[bytes]:
-        pack = int.to_bytes
-        return [b"".join([pack(i, 4, "little") for i in e.ids])
-                for e in self.library.encode_batch(texts, add_special_tokens=False)]
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered words."""
+        self.words = NumberTable(REMEMBERED_WORDS)
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers; a null text has none."""
+        flat, starts = flat_bytes(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        if not len(flat):
+            return [b""] * len(texts)
+        begins, used, latin = self._cut(flat, starts)
+        if not len(begins):
+            return [b""] * len(texts)
+        counts, ids = self._look_up(flat, begins, used, latin)
+        ends = 4 * np.append(0, np.cumsum(counts))[np.searchsorted(begins, starts)]
+        raw = ids.astype("<u4").tobytes()
+        return [raw[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
+
+    def _cut(self, flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where words begin, which bytes count, and which belong to Latin letters."""
+        first = starts[:-1][np.diff(starts) > 0]
+        last = np.append(first[1:], len(flat)) - 1
+        before, after = np.roll(flat, 1), np.roll(flat, -1)
+        before[first] = after[last] = 32
+        space, lead = SPACE[flat], LATIN_LEAD[flat]
+        lead &= ~((flat == 0xC3) & ((after == 0x97) | (after == 0xB7)) | (flat == 0xC4) & (after == 0xB0))
+        lead &= ~((flat == 0xC9) & (after > 0x8F))
+        latin = ASCII_LETTER[flat] | lead
+        latin[1:] |= lead[:-1]
+        after_latin = np.roll(latin, 1)
+        after_latin[first] = False
+        begin = ((flat == 44) | (flat == 46)) & after_latin & SPACE[after]
+        used = ~space
+        if self.drops_space:
+            begin |= used & SPACE[before]
+        elif self.byte_level:
+            opens = OPENS[after]
+            line = (flat == 10) & opens & (after_latin | (before < 128) & ~SPACE[before])
+            begin |= (flat == 32) & opens | line
+            begin[1:] |= line[:-1]
+            begin[first] = True
+            used = np.ones(len(flat), bool)
+        else:
+            begin = np.zeros(len(flat), bool)
+        raw = flat.tobytes()
+        whole = set() if self.drops_space or self.byte_level else set(range(len(starts) - 1))
+        for token in self.special:
+            at = raw.find(token)
+            while at >= 0:
+                whole.add(int(np.searchsorted(starts, at, "right")) - 1)
+                at = raw.find(token, at + 1)
+        for i in whole:
+            a, b = starts[i:i + 2]
+            begin[a:b], used[a:b], latin[a:b] = False, True, False
+            begin[a:a + 1] = a < b
+        return np.flatnonzero(begin), used, latin
+
+    def _look_up(self, flat: np.ndarray, begins: np.ndarray, used: np.ndarray,
+                 latin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and all ids in one run."""
+        spans = np.diff(np.append(begins, len(flat)))
+        within = np.arange(begins[0], len(flat)) - np.repeat(begins, spans)
+        codes = (flat[begins[0]:].astype(np.uint64) + np.uint64(1)) * PLACES[within & (LONGEST_WORD - 1)]
+        codes[~used[begins[0]:]] = 0
+        sizes = np.add.reduceat(used[begins[0]:], begins - begins[0], dtype=np.int64)
+        keys = mixed(np.add.reduceat(codes, begins - begins[0])).view(np.int64)
+        if self.words.held > REMEMBERED_WORDS:
+            self.forget()
+        number = self.words.get(keys)
+        long = sizes > LONGEST_WORD
+        number[long] = -1
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            short, of_key = np.unique(keys[new[~long[new]]], return_index=True)
+            one_of_each = np.concatenate((new[~long[new]][of_key], np.flatnonzero(long)))
+            known = len(self.ends) - 1
+            self._learn(flat, begins[one_of_each], sizes[one_of_each], latin)
+            added = np.arange(known, known + len(one_of_each), dtype=np.int32)
+            self.words.put(short, added[:len(short)])
+            number[new] = self.words.get(keys[new])
+            number[long] = added[len(short):]
+        counts = self.ends[number + 1] - self.ends[number]
+        at = np.repeat(self.ends[number] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        return counts, self.ids[at]
+
+    def _learn(self, flat: np.ndarray, begins: np.ndarray, sizes: np.ndarray, latin: np.ndarray) -> None:
+        """Encode some words and remember their ids in this order."""
+        letters = np.append(0, np.cumsum(latin))
+        spaced = (flat[begins] == 32) & (sizes > 1)
+        plain = letters[begins + sizes] - letters[begins] == sizes - spaced
+        raw = flat.tobytes()
+        words = [raw[a:a + n] for a, n in zip(begins.tolist(), sizes.tolist())]
+        of_letters = [w for w, p in zip(words, plain.tolist()) if p]
+        if self.drops_space:
+            of_letters = b"\n".join(of_letters).decode().lower().encode().split(b"\n") if of_letters else []
+        ids, counts = encode_bytes(self.index, of_letters, self.inner, self.last) if of_letters else ([], [])
+        other = self.library.encode_batch([w.decode() for w, p in zip(words, plain.tolist()) if not p],
+                                          add_special_tokens=False)
+        size = np.zeros(len(words), np.int64)
+        size[plain], size[~plain] = counts, [len(e.ids) for e in other]
+        mine = np.repeat(plain, size)
+        out = np.zeros(len(mine), np.int32)
+        out[mine], out[~mine] = ids, [i for e in other for i in e.ids]
+        self.ids = np.concatenate((self.ids, out))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(size)))
 
 
 @lru_cache(maxsize=2)
