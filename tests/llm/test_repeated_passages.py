@@ -71,10 +71,10 @@ def test_keys_that_collide_are_told_apart_by_their_buckets():
 
 
 def test_rows_keep_their_own_columns(spark):
-    rows = [(1, "y" * 60 + " a", "x", 7), (1, "b", "z", 8), (2, "y" * 60, "gone", 9), (2, "y" * 60 + " c", "w", 10),
+    rows = [(1, "y" * 60 + " a", "x", 7), (1, "b", "z", 8), (2, "y" * 60, "gone", 9), (2, "y" * 60 + "c", "w", 10),
             (None, "y" * 61 + "é", "n", 11), (None, None, "m", 12)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, _id string, n_removed int")
     got = rp.without_repeats(docs)
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted([
-        (1, "y" * 60 + " a", "x", 7), (1, "b", "z", 8), (2, " c", "w", 10), (None, "é", "n", 11), (None, "", "m", 12)], key=str)
+        (1, "y" * 60 + " a", "x", 7), (1, "b", "z", 8), (2, "c", "w", 10), (None, "é", "n", 11), (None, "", "m", 12)], key=str)

@@ -7,8 +7,9 @@ bytes, are compared across documents first; only where documents agree on a run'
 not on the run, at the edges of a repeat, are its windows compared one by one.
 
 Buckets, runs and windows are named by 64-bit hashes. Runs and windows count as equal only if their smallest
-buckets are too, so a match rests on two hashes. Tasks exchange them in binary blocks that are spread by hash,
-and a task settles what its own documents repeat before it sends anything, so a passage that very
+buckets are too, so a match rests on two hashes. Tasks exchange them in binary blocks that are spread by hash.
+There half of a bucket's name is enough: the other half has chosen the block, and blocks don't grow with the data.
+A task settles what its own documents repeat before it sends anything, so a passage that very
 many documents hold is sent once for each task. Texts about which nothing was found are not looked at again.
 """
 
@@ -66,7 +67,7 @@ def runs(text: np.ndarray, least: np.ndarray, name: np.ndarray) -> tuple[np.ndar
 
 
 def earliest(keys: np.ndarray, least: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """For each entry the smallest document that has its key and smallest bucket."""
+    """For each entry the smallest document with the same key and smallest bucket."""
     if not len(keys):
         return docs
     order = np.argsort(keys)
@@ -113,7 +114,7 @@ def compared_runs(parts: int, group: pa.Table) -> pa.Table:
     """Tell documents which of their runs an earlier one holds, and which runs need a closer look."""
     settled = group.column("settled")
     done, open_ = group.filter(settled), group.filter(pc.invert(settled))
-    keys, least, docs = (values(open_, c, t) for c, t in (("keys", np.uint64), ("least", np.uint64), ("docs", np.int64)))
+    keys, least, docs = (values(open_, c, t) for c, t in (("keys", np.uint64), ("least", np.uint32), ("docs", np.int64)))
     repeated = docs > earliest(keys, least, docs)
     # Several runs with one smallest bucket: their windows may still agree.
     kinds = np.sort(least[np.unique(keys, return_index=True)[1]])
@@ -126,7 +127,7 @@ def compared_runs(parts: int, group: pa.Table) -> pa.Table:
 
 def compared_windows(parts: int, group: pa.Table) -> pa.Table:
     """Tell documents which of their windows an earlier one holds."""
-    keys, least, docs = (values(group, c, t) for c, t in (("keys", np.uint64), ("least", np.uint64), ("docs", np.int64)))
+    keys, least, docs = (values(group, c, t) for c, t in (("keys", np.uint64), ("least", np.uint32), ("docs", np.int64)))
     repeated = docs > earliest(keys, least, docs)
     docs = docs[repeated]
     return by_bucket(home(docs, parts), docs, places=values(group, "places", np.uint32)[repeated])
@@ -169,7 +170,7 @@ def _judged(docs: DataFrame, doc_id: str, text: str, digest: bool) -> DataFrame:
         settled = ids > earliest(keys, least, ids)
         for own, done in ((settled, True), (~settled, False)):
             bucket = home(ids[own] if done else least[own].view(np.int64), parts)
-            names = {"keys": keys[own]} if done else {"keys": keys[own], "least": least[own]}
+            names = {"keys": keys[own]} if done else {"keys": keys[own], "least": least[own].astype(np.uint32)}
             table = by_bucket(bucket, ids[own], **names)
             none = pa.nulls(len(table), pa.binary())  # what is settled isn't compared again
             yield from pa.table({"bucket": table["bucket"], "settled": pa.array([done] * len(table), pa.bool_()),
@@ -217,10 +218,10 @@ def _judged(docs: DataFrame, doc_id: str, text: str, digest: bool) -> DataFrame:
     def open_windows(texts: pa.Table, found: pa.Table) -> pa.Table:
         """The windows that must be compared one by one."""
         keys, about, whole = (values(found, c, t) for c, t in (("keys", np.uint64), ("docs", np.int64), ("whole", np.bool_)))
-        asked = [np.zeros(0, t) for t in ("u8", "u8", "i8", "u4")],
+        asked = [np.zeros(0, t) for t in ("u8", "u4", "i8", "u4")],
         if not whole.all():
             about = np.isin(texts.column("doc").to_numpy(), about[~whole])
-            asked += tuple((name[o], least[o], part.column("doc").to_numpy()[own[o]], (at - starts[own])[o].astype(np.uint32))
+            asked += tuple((name[o], least[o].astype(np.uint32), part.column("doc").to_numpy()[own[o]], (at - starts[own])[o].astype(np.uint32))
                            for part, _, starts, at, own, least, name, _, o in judged(texts.filter(pa.array(about)), found))
         names, least, ids, places = map(np.concatenate, zip(*asked))
         return by_bucket(home(names.view(np.int64), parts), ids, keys=names, least=least, places=places).select(
@@ -262,11 +263,10 @@ def _judged(docs: DataFrame, doc_id: str, text: str, digest: bool) -> DataFrame:
     def home_of(ids: pd.Series) -> pd.Series:
         return pd.Series(home(ids.to_numpy(), parts))
 
-    texts = rows.withColumn("bucket", home_of("doc"))
-    bare = texts.drop("row")
+    texts = rows.withColumn("bucket", home_of("doc"))  # shuffled once for both passes
     by_run = (rows.select("doc", "text").mapInArrow(all_runs, ENTRIES).groupBy("bucket")
               .applyInArrow(lambda group: compared_runs(parts, group), "bucket int, keys binary, docs binary, whole binary"))
-    by_window = (bare.groupBy("bucket").cogroup(by_run.groupBy("bucket"))
+    by_window = (texts.groupBy("bucket").cogroup(by_run.groupBy("bucket"))
                  .applyInArrow(open_windows, "bucket int, keys binary, least binary, docs binary, places binary").groupBy("bucket")
                  .applyInArrow(lambda group: compared_windows(parts, group), "bucket int, docs binary, places binary"))
     found = by_run.unionByName(by_window, allowMissingColumns=True)
