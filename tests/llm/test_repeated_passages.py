@@ -2,6 +2,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.rows import ODD_TEXTS, documents
 from tillsight.llm import repeated_passages as rp
@@ -63,11 +64,16 @@ def test_missing_and_equal_ids(spark):
     assert drop_repeats(documents(spark, ["a"]).limit(0)).count() == 0
 
 
-def test_keys_that_collide_are_told_apart_by_their_buckets():
-    rng = np.random.default_rng(0)
-    keys, least, docs = rng.integers(0, 9, 500).astype(np.uint64), rng.integers(0, 5, 500).astype(np.uint64), rng.integers(0, 99, 500)
-    plain = [docs[(keys == k) & (least == b)].min() for k, b in zip(keys, least)]
-    assert rp.earliest(keys, least, docs).tolist() == plain
+def test_buckets_that_share_half_a_name_by_chance_only_cost_a_closer_look():
+    """Two runs of unlike windows are compared window by window when half of their buckets' names agree."""
+    keys = np.array([(7 << 32) | 1, (7 << 32) | 2, (7 << 32) | 1, (8 << 32) | 1], np.uint64)
+    docs = np.array([5, 6, 9, 9])
+    entries = rp.by_bucket(np.zeros(4, np.int32), docs, keys=keys)
+    group = entries.append_column("settled", pa.array([False]))
+    found = rp.compared_runs(1, group)
+    got = {(int(k), int(d), bool(w)) for k, d, w in zip(*(rp.values(found, c, t) for c, t in (
+        ("keys", np.uint64), ("docs", np.int64), ("whole", np.bool_))))}
+    assert got == {(int(keys[0]), 5, False), (int(keys[1]), 6, False), (int(keys[0]), 9, True)}
 
 
 def test_rows_keep_their_own_columns(spark):

@@ -6,11 +6,11 @@ at the text. Windows that share their smallest 28-byte bucket form a run. Runs,
 bytes, are compared across documents first; only where documents agree on a run's smallest bucket but
 not on the run, at the edges of a repeat, are its windows compared one by one.
 
-Buckets, runs and windows are named by 64-bit hashes. Runs and windows count as equal only if their smallest
-buckets are too, so a match rests on two hashes. Tasks exchange them in binary blocks that are spread by hash.
-There half of a bucket's name is enough: the other half has chosen the block, and blocks don't grow with the data.
-A task settles what its own documents repeat before it sends anything, so a passage that very
-many documents hold is sent once for each task. Texts about which nothing was found are not looked at again.
+Buckets and strings are named by 64-bit hashes. Tasks exchange them in binary blocks. A run goes to a block by one hash
+of its smallest bucket and is told apart there by half of another and half a hash of what is in it: as more data means
+more blocks, not larger ones, chance matches stay as rare at any size. A task settles what its own documents repeat
+before it sends anything, so a passage that very many documents hold is sent once for each task. Texts about which
+nothing was found are not looked at again.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ WINDOW, GRAM = 50, 28
 SLICE = 1 << 19
 HELD = 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
-ENTRIES = "bucket int, settled boolean, keys binary, least binary, docs binary"
+ENTRIES = "bucket int, settled boolean, keys binary, docs binary"
 
 
 def windows(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,31 +59,28 @@ def windows(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def runs(text: np.ndarray, least: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of windows begins, and its key: a hash of all that is in the run."""
+    """Where each run of windows begins, and its key: half for the bucket, half for what is in the run."""
     if not len(text):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     begins = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (text[1:] != text[:-1]))))
-    return begins, mixed(np.add.reduceat(name, begins) + np.diff(np.append(begins, len(text))).astype(np.uint64))
+    inside = mixed(np.add.reduceat(name, begins) + np.diff(np.append(begins, len(text))).astype(np.uint64))
+    return begins, (least[begins] << np.uint64(32)) | (inside >> np.uint64(32))
 
 
-def earliest(keys: np.ndarray, least: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """For each entry the smallest document with the same key and smallest bucket."""
+def earliest(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each entry the smallest document that has its key."""
     if not len(keys):
         return docs
     order = np.argsort(keys)
-    same = keys[order][1:] == keys[order][:-1]
-    if (same & (least[order][1:] != least[order][:-1])).any():  # two kinds of entries share a key by chance
-        order = np.lexsort((least, keys))
-        same = (keys[order][1:] == keys[order][:-1]) & (least[order][1:] == least[order][:-1])
-    begins = np.flatnonzero(np.concatenate(([True], ~same)))
+    begins = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
     out = np.empty_like(docs)
     out[order] = np.repeat(np.minimum.reduceat(docs[order], begins), np.diff(np.append(begins, len(keys))))
     return out
 
 
-def home(docs: np.ndarray, parts: int) -> np.ndarray:
-    """The bucket in which a document's text and all that is found about it meet."""
-    return (mixed(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+def home(names: np.ndarray, parts: int) -> np.ndarray:
+    """The block for a bucket's name, or for a document, whose text and all that is found about it meet there."""
+    return (mixed(names.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
 
 
 def by_bucket(bucket: np.ndarray, docs: np.ndarray, **columns: np.ndarray) -> pa.Table:
@@ -114,11 +111,11 @@ def compared_runs(parts: int, group: pa.Table) -> pa.Table:
     """Tell documents which of their runs an earlier one holds, and which runs need a closer look."""
     settled = group.column("settled")
     done, open_ = group.filter(settled), group.filter(pc.invert(settled))
-    keys, least, docs = (values(open_, c, t) for c, t in (("keys", np.uint64), ("least", np.uint32), ("docs", np.int64)))
-    repeated = docs > earliest(keys, least, docs)
+    keys, docs = values(open_, "keys", np.uint64), values(open_, "docs", np.int64)
+    repeated = docs > earliest(keys, docs)
     # Several runs with one smallest bucket: their windows may still agree.
-    kinds = np.sort(least[np.unique(keys, return_index=True)[1]])
-    unlike = ~repeated & np.isin(least, kinds[1:][kinds[1:] == kinds[:-1]])
+    kinds = np.unique(keys) >> np.uint64(32)
+    unlike = ~repeated & np.isin(keys >> np.uint64(32), kinds[1:][kinds[1:] == kinds[:-1]])
     keys = np.concatenate((keys[repeated], values(done, "keys", np.uint64), keys[unlike]))
     docs = np.concatenate((docs[repeated], values(done, "docs", np.int64), docs[unlike]))
     whole = np.arange(len(keys)) < len(keys) - unlike.sum()
@@ -127,8 +124,8 @@ def compared_runs(parts: int, group: pa.Table) -> pa.Table:
 
 def compared_windows(parts: int, group: pa.Table) -> pa.Table:
     """Tell documents which of their windows an earlier one holds."""
-    keys, least, docs = (values(group, c, t) for c, t in (("keys", np.uint64), ("least", np.uint32), ("docs", np.int64)))
-    repeated = docs > earliest(keys, least, docs)
+    keys, docs = values(group, "keys", np.uint64), values(group, "docs", np.int64)
+    repeated = docs > earliest(keys, docs)
     docs = docs[repeated]
     return by_bucket(home(docs, parts), docs, places=values(group, "places", np.uint32)[repeated])
 
@@ -167,15 +164,11 @@ def _judged(docs: DataFrame, doc_id: str, text: str, digest: bool) -> DataFrame:
 
     def entries(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         keys, least, ids = map(np.concatenate, zip(*held))
-        settled = ids > earliest(keys, least, ids)
+        settled = ids > earliest(keys, ids)
         for own, done in ((settled, True), (~settled, False)):
-            bucket = home(ids[own] if done else least[own].view(np.int64), parts)
-            names = {"keys": keys[own]} if done else {"keys": keys[own], "least": least[own].astype(np.uint32)}
-            table = by_bucket(bucket, ids[own], **names)
-            none = pa.nulls(len(table), pa.binary())  # what is settled isn't compared again
+            table = by_bucket(home(ids[own] if done else least[own], parts), ids[own], keys=keys[own])
             yield from pa.table({"bucket": table["bucket"], "settled": pa.array([done] * len(table), pa.bool_()),
-                                 "keys": table["keys"], "least": none if done else table["least"],
-                                 "docs": table["docs"]}).to_batches()
+                                 "keys": table["keys"], "docs": table["docs"]}).to_batches()
 
     def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
@@ -218,14 +211,13 @@ def _judged(docs: DataFrame, doc_id: str, text: str, digest: bool) -> DataFrame:
     def open_windows(texts: pa.Table, found: pa.Table) -> pa.Table:
         """The windows that must be compared one by one."""
         keys, about, whole = (values(found, c, t) for c, t in (("keys", np.uint64), ("docs", np.int64), ("whole", np.bool_)))
-        asked = [np.zeros(0, t) for t in ("u8", "u4", "i8", "u4")],
+        asked = [np.zeros(0, t) for t in ("u8", "u8", "i8", "u4")],
         if not whole.all():
             about = np.isin(texts.column("doc").to_numpy(), about[~whole])
-            asked += tuple((name[o], least[o].astype(np.uint32), part.column("doc").to_numpy()[own[o]], (at - starts[own])[o].astype(np.uint32))
+            asked += tuple((name[o], least[o], part.column("doc").to_numpy()[own[o]], (at - starts[own])[o].astype(np.uint32))
                            for part, _, starts, at, own, least, name, _, o in judged(texts.filter(pa.array(about)), found))
         names, least, ids, places = map(np.concatenate, zip(*asked))
-        return by_bucket(home(names.view(np.int64), parts), ids, keys=names, least=least, places=places).select(
-            ["bucket", "keys", "least", "docs", "places"])
+        return by_bucket(home(least, parts), ids, keys=names, places=places).select(["bucket", "keys", "docs", "places"])
 
     def finish(texts: pa.Table, found: pa.Table) -> pa.Table:
         """Remove what runs and windows have shown to be repeated."""
@@ -267,7 +259,7 @@ def _judged(docs: DataFrame, doc_id: str, text: str, digest: bool) -> DataFrame:
     by_run = (rows.select("doc", "text").mapInArrow(all_runs, ENTRIES).groupBy("bucket")
               .applyInArrow(lambda group: compared_runs(parts, group), "bucket int, keys binary, docs binary, whole binary"))
     by_window = (texts.groupBy("bucket").cogroup(by_run.groupBy("bucket"))
-                 .applyInArrow(open_windows, "bucket int, keys binary, least binary, docs binary, places binary").groupBy("bucket")
+                 .applyInArrow(open_windows, "bucket int, keys binary, docs binary, places binary").groupBy("bucket")
                  .applyInArrow(lambda group: compared_windows(parts, group), "bucket int, docs binary, places binary"))
     found = by_run.unionByName(by_window, allowMissingColumns=True)
     schema = StructType([rows.schema["row"], *[StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")],
