@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.batches import bounded_slices, release_memory
 from tillsight.llm.positions import with_positions
-from tillsight.llm.token_ids import token_ids, tokenizer_text
+from tillsight.llm.token_ids import TokenIds, token_ids, tokenizer_text
 from tillsight.session import scratch_path
 
 
@@ -87,20 +87,23 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_text(docs.sparkSession, tokenizer))
     end = end_id.to_bytes(4, "little")
 
+    def cut(encoder: TokenIds, batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for name, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
+            ids += end
+            for at in range(0, len(ids), 4 * capacity):
+                own = ids[at:at + 4 * capacity]
+                rows.append((name, at // 4, len(own) // 4, zlib.crc32(own), len(ids) // 4))
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                          ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
-        encoder = token_ids(shared.value)
         for batch in batches:
             for part in bounded_slices(batch, "text"):
-                rows = []
-                names = part.column("doc_id").to_pylist()
-                for name, ids in zip(names, encoder.encode(part.column("text"))):
-                    ids += end
-                    for at in range(0, len(ids), 4 * capacity):
-                        own = ids[at:at + 4 * capacity]
-                        rows.append((name, at // 4, len(own) // 4, zlib.crc32(own), len(ids) // 4))
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                yield cut(token_ids(shared.value), part)
+        token_ids.cache_clear()  # idle workers would keep it while other stages run
+        release_memory()
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         pieces, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")

@@ -184,6 +184,8 @@ def _judged(docs: DataFrame, doc_id: str, text: str, digest: bool) -> DataFrame:
                     held, n = [], 0
         if n:
             yield from entries(held)
+        held.clear()
+        release_memory()
 
     def judged(texts: pa.Table, found: pa.Table) -> Iterator[tuple]:
         """The windows of all texts with findings: those in repeated runs, and those to be compared themselves."""
