@@ -84,3 +84,9 @@ def test_rows_keep_their_own_columns(spark):
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted([
         (1, "y" * 60 + " a", "x", 7), (1, "b", "z", 8), (2, "c", "w", 10), (None, "é", "n", 11), (None, "", "m", 12)], key=str)
+
+
+def test_blocks_are_the_same_in_spark_and_numpy(spark):
+    ids = [0, 1, -1, 7, 2**63 - 1, -2**63, 123456789012345]
+    rows = spark.createDataFrame([(i,) for i in ids], "id long").selectExpr("id", "pmod(xxhash64(id), 51) AS block").collect()
+    assert {r.id: r.block for r in rows} == dict(zip(ids, rp.home(np.array(ids), 51).tolist()))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import bounded_slices, flat_bytes, mixed
+from tillsight.llm.batches import bounded_slices, flat_bytes, mixed, release_memory
 from tillsight.operators.components import connected_components
 from tillsight.session import scratch_path
 
@@ -85,6 +85,7 @@ def signed_sets(docs: DataFrame, width: int) -> DataFrame:
                     pa.array([int(mixed(~s).sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, flat)],
                     ["doc_id", "of_text", "row", "n_shingles", "key", "other_key", "bands"])
+        release_memory()
 
     return docs.mapInArrow(signed, "doc_id long, of_text long, row long, n_shingles long, key long, other_key long, "
                                    "bands array<long>")
@@ -173,6 +174,7 @@ def _judged(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "d
                 own = [s.tobytes() for s in shingle_sets(part.column("text"), width)]
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in ("member", "block", "parts")], pa.array(own)],
                                                  ["member", "block", "parts", "shingles"])
+        release_memory()
 
     def confirmed(group: pa.Table) -> pa.Table:
         names, at = np.unique(group.column("member").to_numpy(), return_index=True)  # equal rows are one member

@@ -15,11 +15,10 @@ nothing was found are not looked at again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -29,8 +28,8 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tillsight.llm.batches import bounded_slices, flat_bytes, mixed, release_memory
 
 WINDOW, GRAM = 50, 28
-SLICE = 1 << 19
-HELD = 1_000_000
+SLICE = 1 << 18
+HELD = 500_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 ENTRIES = "bucket int, settled boolean, keys binary, docs binary"
 
@@ -79,8 +78,21 @@ def earliest(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def home(names: np.ndarray, parts: int) -> np.ndarray:
-    """The block for a bucket's name, or for a document, whose text and all that is found about it meet there."""
-    return (mixed(names.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    """The block for a bucket's name, or for a document, whose text and all that is found about it meet there.
+
+    The same as Spark's ``pmod(xxhash64(name), parts)``.
+    """
+    one, two, three, four, five = (np.uint64(p) for p in (  # the primes of XXH64
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+    def turned(x: np.ndarray, bits: int) -> np.ndarray:
+        return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+    h = (np.uint64(42 + 8) + five) ^ (turned(names.view(np.uint64) * two, 31) * one)
+    h = turned(h, 27) * one + four
+    h = (h ^ (h >> np.uint64(33))) * two
+    h = (h ^ (h >> np.uint64(29))) * three
+    return ((h ^ (h >> np.uint64(32))).view(np.int64) % parts).astype(np.int32)
 
 
 def by_bucket(bucket: np.ndarray, docs: np.ndarray, **columns: np.ndarray) -> pa.Table:
@@ -150,12 +162,15 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
     with ``digest`` their SHA-256. Null texts are empty, rows without an id come after all others, rows with
     the same id don't repeat each other, other columns are ignored, and no rows give no rows.
     """
-    return _judged(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
-                   "doc_id", "text", digest).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return _judged(rows, "doc_id", "text", (lambda b: sha256(b).digest()) if digest else bytes).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
 
 
-def _judged(docs: DataFrame, doc_id: str, text: str, digest: bool) -> DataFrame:
-    """The results of :func:`drop_repeats`, each with all other columns of its document in ``row``."""
+def _judged(docs: DataFrame, doc_id: str, text: str, written: Callable[[bytes], bytes]) -> DataFrame:
+    """The results of :func:`drop_repeats`, each with all other columns of its document in ``row``.
+
+    ``written`` turns what is left of a text into ``kept``.
+    """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     last = np.iinfo(np.int64).max
@@ -233,7 +248,7 @@ def _judged(docs: DataFrame, doc_id: str, text: str, digest: bool) -> DataFrame:
         def result(part: pa.RecordBatch, n_bytes, removed, spans, left: list[bytes]) -> pa.Table:
             return pa.table({"row": part.column("row"), "n_bytes": pa.array(n_bytes, pa.int64()),
                              "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
-                             "kept": pa.array([sha256(b).digest() if digest else b for b in left], pa.binary())})
+                             "kept": pa.array([written(b) for b in left], pa.binary())})
 
         touched = concerned(texts, found)
         out = []
@@ -253,11 +268,7 @@ def _judged(docs: DataFrame, doc_id: str, text: str, digest: bool) -> DataFrame:
             out.append(result(part, np.diff(starts), removed, spans, left))
         return pa.concat_tables(out) if out else result(texts.slice(0, 0), [], [], [], [])
 
-    @F.pandas_udf("int")
-    def home_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(home(ids.to_numpy(), parts))
-
-    texts = rows.withColumn("bucket", home_of("doc"))  # shuffled once for both passes
+    texts = rows.withColumn("bucket", F.pmod(F.xxhash64("doc"), F.lit(parts)).cast("int"))  # shuffled once for both passes
     by_run = (rows.select("doc", "text").mapInArrow(all_runs, ENTRIES).groupBy("bucket")
               .applyInArrow(lambda group: compared_runs(parts, group), "bucket int, keys binary, docs binary, whole binary"))
     by_window = (texts.groupBy("bucket").cogroup(by_run.groupBy("bucket"))
@@ -276,10 +287,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     last word.
     """
 
-    @F.pandas_udf("string")
-    def decoded(left: pd.Series) -> pd.Series:
-        return left.map(lambda b: b.decode("utf-8", "ignore"))
-
-    left = _judged(docs, doc_id, text, digest=False).select("row", "n_removed", decoded("kept").alias("kept"))
+    found = _judged(docs, doc_id, text, lambda b: b.decode("utf-8", "ignore").encode())
+    left = found.select("row", "n_removed", F.col("kept").cast("string").alias("kept"))
     left = left.where((F.col("n_removed") == 0) | (F.length(F.btrim("kept", F.lit(" \t\n\x0b\f\r"))) > 0))
     return left.select(*[F.col("kept").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
