@@ -59,6 +59,24 @@ def test_dropped_lines_have_an_earlier_one_and_few_near_ones_stay(spark, seed, k
     assert all(r.n_dropped == len(r.dropped) <= r.n_lines for r in got.values())
 
 
+@pytest.mark.parametrize("crowd, pairs", [(10_000, 4_000_000), (0, 4_000_000), (0, 2)])
+@pytest.mark.parametrize("k", [1, 2, 3])
+def test_every_line_near_an_earlier_one_goes_where_many_unlike_lines_share_a_phrase(spark, monkeypatch, k, crowd, pairs):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
+    monkeypatch.setattr(line_dedup, "PAIRS", pairs)
+    rng = random.Random(k)
+    lines = ["The following committee " + "".join(rng.choice("abcde ") for _ in range(24)) + "." for _ in range(15)]
+    for line in lines[:15] * 2:
+        line = list(line)
+        for _ in range(rng.randint(1, k + 1)):
+            at = rng.randrange(len(line))
+            line[at:at + rng.randint(0, 1)] = rng.choice(["", "x", "y"])
+        lines.append("".join(line))
+    near = {i for i, line in enumerate(lines) if any(abs(len(line) - len(a)) <= k and distance(line, a) <= k for a in lines[:i])}
+    got = repeated_lines(documents(spark, lines), k).collect()
+    assert len(near) > 15 and {r.doc_id for r in got if r.n_dropped} == near
+
+
 def test_documents_lose_repeated_lines_but_keep_their_columns(spark):
     shared = "This line of a licence stands in every document, number {}."
     texts = [f"{shared.format(i)}\nOwn text of document {'abcdefgh'[i] * 9}." for i in range(8)] + \

@@ -4,10 +4,11 @@ Segment-partition join: a line within k edits of another leaves one of the other
 untouched, and some untouched segment has no more edits before it than segments, counted from the nearer
 end of the line. Segments are as long for all lines of about one length, so every distinct line is
 indexed by its segments and looks up the few substrings that can match those of lines up to k
-characters shorter. Each segment is represented by the first line that holds it, and only with that one
-the others are compared, by an edit distance that fills a band around the diagonal. So the work follows the
-number of lines, not of pairs in a family. Lines that neither match nor were a representative meet again among
-themselves, :data:`TURNS` times in all. All steps are built-in expressions and joins.
+characters shorter. All lines are first compared with the first line that holds one of their segments, by an
+edit distance that fills a band around the diagonal. That settles most of a family with work that follows the
+number of lines, not of pairs. Lines that share a segment with an earlier one but are not settled are then compared
+with every line that shares one. Where very many do, as with a common phrase, a line must share a segment of
+the rest as well. All steps are built-in expressions and joins.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.quality_rules import SPACE
-from tillsight.session import scratch_path
+from tillsight.sources.tables import written
 
 SHORTEST = 30
 #: How many edits may lie between two lines, by the length of the shorter one from which it holds.
 MAX_EDITS = {SHORTEST: 1, 60: 2, 100: 3}
-#: How often lines look for a representative. More turns only help where very many unlike lines share a segment.
-TURNS = 3
+#: From how many pairs on the lines that share a segment must share another one to be compared.
+CROWD = 10_000
+#: How many pairs of a group one task compares before the group is dealt to several.
+PAIRS = 4_000_000
 #: Lines whose lengths differ by less have segments of one size.
 STEP = 8
 #: How many lines make a family, by the length from which it holds: clean documents share short phrases.
@@ -38,11 +41,10 @@ def by_length(length: Column, setting: int | dict[int, int]) -> Column:
     return value
 
 
-def segment_keys(lines: DataFrame, edits: dict[int, int], moved: bool) -> DataFrame:
-    """Hashes of each line's segments, each a row with a ``key``, or with ``moved`` of the substrings that match a shorter line's.
+def _based(lines: DataFrame, edits: dict[int, int], moved: bool) -> DataFrame:
+    """Each line with the ``base`` length that sizes its segments and the ``k`` edits allowed there.
 
-    Of two lines within k edits, one has a segment that the other holds moved by at most as many characters as
-    segments lie before it, counted from the nearer end.
+    With ``moved``, a row for each base that a line up to k characters shorter can have.
     """
     def rounded(size: Column) -> Column:
         out = F.lit(None).cast("int")
@@ -50,20 +52,38 @@ def segment_keys(lines: DataFrame, edits: dict[int, int], moved: bool) -> DataFr
             out = F.when(size >= start, size - (size - start) % STEP).otherwise(out)
         return out
 
-    most, length = max(edits.values()), F.length("line")
+    length = F.length("line")
     bases = [rounded(length)]
     if moved:
-        bases = [F.when(by_length(length - less, edits) >= less, rounded(length - less)) for less in range(most + 1)]
-    based = (lines.select("*", F.explode(F.array_distinct(F.array(*bases))).alias("base")).where("base is not null")
-             .withColumn("k", by_length(F.col("base"), edits)).withColumn("size", F.floor(F.col("base") / (F.col("k") + 1)).cast("int")))
-    keys, size, k = [], F.col("size"), F.col("k")
+        bases = [F.when(by_length(length - less, edits) >= less, rounded(length - less))
+                 for less in range(max(edits.values()) + 1)]
+    return (lines.select("*", F.explode(F.array_distinct(F.array(*bases))).alias("base")).where("base is not null")
+            .withColumn("k", by_length(F.col("base"), edits)))
+
+
+def _segments(based: DataFrame, most: int, moved: bool, within: Column) -> DataFrame:
+    """A row for each segment of a line: its hash ``key`` (with ``within``), ``size`` and ``start``.
+
+    With ``moved``, for each substring that matches a shorter line's segment. Of two lines within k edits, one has a
+    segment that the other holds moved by at most as many characters as segments lie before it, counted from the
+    nearer end.
+    """
+    size, k, cuts = F.col("size"), F.col("k"), []
     for i in range(most // 2 + 1):
-        head, tail = size * i, length - size * (i + 1)
+        head, tail = size * i, F.length("line") - size * (i + 1)
         for name, start, used in ((i, head, k >= 2 * i), (-i - 1, tail, k >= 2 * i + 1)):
-            keys += [F.when(used, F.xxhash64(F.lit(name), "base", F.substring("line", start + shift + 1, size)))
-                     for shift in (range(-i, i + 1) if moved else [0])]
-    others = [c for c in lines.columns if c != "line"]
-    return based.select(*others, F.explode(F.array(*keys)).alias("key")).where("key is not null")
+            cuts += [F.when(used, F.struct(
+                F.xxhash64(within, F.lit(name), "base", F.substring("line", start + shift + 1, size)).alias("key"),
+                (start + shift).alias("start"))) for shift in (range(-i, i + 1) if moved else [0])]
+    others = [c for c in based.columns if c not in ("key", "start", "size")]
+    return (based.withColumn("size", F.floor(F.col("base") / (k + 1)).cast("int"))
+            .select(*others, "size", F.explode(F.array(*cuts)).alias("cut")).where("cut is not null")
+            .select(*others, "size", "cut.key", "cut.start"))
+
+
+def segment_keys(lines: DataFrame, edits: dict[int, int], moved: bool) -> DataFrame:
+    """Each line's segments, or with ``moved`` the substrings that match a shorter line's: see :func:`_segments`."""
+    return _segments(_based(lines, edits, moved), max(edits.values()), moved, F.lit(0))
 
 
 def hashed_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -89,9 +109,9 @@ def repeated_lines(docs: DataFrame, max_edits: int | dict[int, int] = MAX_EDITS,
     """Find the lines to drop from each document.
 
     Of ``repeats`` or more equal lines (by default two, but six for short lines) only the first one stays, by document
-    id and position. A line of ``shortest`` characters or more also goes, with all its copies, when an earlier line lies
-    within ``max_edits`` edits (by default one to three, by length) that represents it. Lines are judged as they stand
-    in the input. Returns a row for each document: ``doc_id``, ``n_lines`` (with a word), ``n_dropped`` and ``dropped``,
+    id and position. A line of ``shortest`` characters or more also goes, with all its copies, when any other line that
+    occurs earlier lies within ``max_edits`` edits (by default one to three, by length of the shorter one). Lines are
+    judged as they stand in the input, so the earlier line may go as well. Returns a row for each document: ``doc_id``, ``n_lines`` (with a word), ``n_dropped`` and ``dropped``,
     their numbers from 0.
 
     Null and empty texts have no lines, rows with the same id and text count as one document, those with the
@@ -106,41 +126,81 @@ def repeated_lines(docs: DataFrame, max_edits: int | dict[int, int] = MAX_EDITS,
                     F.coalesce("_dropped", F.array().cast("array<int>")).alias("dropped")))
 
 
-def _compared(kinds: DataFrame, edits: dict[int, int]) -> DataFrame:
-    """Compare distinct lines (``h``, ``first``, ``line``) with the representatives of their segments.
+def _judged(pairs: DataFrame, kinds: DataFrame, edits: dict[int, int]) -> DataFrame:
+    """Pairs of lines (``h``, ``other``) with the hash of the ``later`` one and whether the two are ``near``."""
+    others = kinds.select(F.col("h").alias("other"), F.col("first").alias("other_first"), F.col("line").alias("other_line"))
+    return (pairs.join(kinds.select("h", "first", "line"), "h").join(others, "other")
+            .select("h", "other", F.when(F.col("first") > F.col("other_first"), F.col("h")).otherwise(F.col("other")).alias("later"),
+                    _near("line", "other_line", edits).alias("near")))
 
-    Returns them with the representative's ``other`` and ``other_first``, and whether the two are ``near``.
-    """
+
+def _near(line: str, other: str, edits: dict[int, int]) -> Column:
+    within = by_length(F.least(F.length(line), F.length(other)), edits)
+    return F.levenshtein(line, other, max(edits.values())).between(0, within)
+
+
+def _compared(kinds: DataFrame, edits: dict[int, int]) -> DataFrame:
+    """Compare distinct lines (``h``, ``first``, ``line``) with the first line that holds one of their segments."""
     # Every use reads all columns of ``kinds``, so that Spark shuffles the lines once for all of them.
     kinds = kinds.where("first.at >= 0")
     firsts = segment_keys(kinds, edits, False).groupBy("key").agg(F.min(F.struct("first", "h")).alias("rep"))
     pairs = (segment_keys(kinds, edits, True).select("h", "key").join(firsts, "key").where("h != rep.h")
              .select("h", F.col("rep.h").alias("other")).distinct())
-    others = kinds.select(F.col("h").alias("other"), F.col("first").alias("other_first"), F.col("line").alias("other_line"))
-    within = by_length(F.least(F.length("line"), F.length("other_line")), edits)
-    return (pairs.join(kinds.select("h", "first", "line"), "h").join(others, "other")
-            .select("h", "first", "line", "other", "other_first",
-                    F.levenshtein("line", "other_line", max(edits.values())).between(0, within).alias("near")))
+    return _judged(pairs, kinds, edits)
+
+
+def _crowds(longer: DataFrame, shorter: DataFrame, pairs: int) -> DataFrame:
+    """The keys by which more than so many pairs meet, and into how many parts each side is dealt."""
+    n = (longer.select("key", F.lit(1).alias("l"), F.lit(0).alias("s"))
+         .unionAll(shorter.select("key", F.lit(0).alias("l"), F.lit(1).alias("s")))
+         .groupBy("key").agg((F.sum("l") * F.sum("s").cast("double")).alias("n")).where(F.col("n") > pairs))
+    return written(n.select("key", F.ceil(F.sqrt(F.col("n") / PAIRS)).cast("int").alias("parts")), "shared-segments")
+
+
+def _near_in_crowds(longer: DataFrame, shorter: DataFrame, edits: dict[int, int], later: str) -> DataFrame:
+    """Hashes of the later lines of near pairs among segments that very many lines share."""
+    sides = []
+    for side, moved in ((longer, True), (shorter, False)):
+        start, size = F.col("start"), F.col("size")
+        rest = F.concat(F.substring("line", F.lit(1), start), F.substring("line", start + size + 1, F.length("line")))
+        cut = side.select("h", "first", "k", F.col("line").alias("whole"), rest.alias("line"),
+                          (F.col("base") - size).alias("base"), F.col("key").alias("of"))
+        sides.append(_segments(cut, max(edits.values()), moved, F.col("of")).select("h", "first", "whole", "key"))
+    crowds, part = _crowds(*sides, PAIRS), F.pmod("h", F.col("parts"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    longer, shorter = (side.join(crowds, "key", "left").fillna(1, ["parts"]) for side in sides)
+    longer = longer.select("key", "h", "first", "whole", part.alias("row"), every.alias("column"))
+    shorter = shorter.select("key", F.col("h").alias("other"), F.col("first").alias("other_first"),
+                             F.col("whole").alias("other_whole"), part.alias("column"), every.alias("row"))
+    in_order = F.col("first") > F.col("other_first") if later == "h" else F.col("first") < F.col("other_first")
+    return (longer.join(shorter, ["key", "row", "column"]).where(in_order & _near("whole", "other_whole", edits))
+            .select(F.col(later).alias("h")).distinct())
 
 
 def _near_earlier(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
-    """Hashes ``h`` of the distinct lines that a near, earlier one represents."""
-    spark = lines.sparkSession
-    path = scratch_path(spark, "near-lines")
+    """Hashes ``h`` of the distinct lines for which an earlier one is near."""
     kinds = (lines.where(F.length("line") >= min(edits))
              .groupBy("h").agg(F.min("place").alias("first"), F.any_value("line").alias("line")))
-    found = None
-    for turn in range(TURNS):
-        _compared(kinds, edits).write.parquet(f"{path}/{turn}")
-        pairs = spark.read.parquet(f"{path}/{turn}")
-        later = F.when(F.col("first") > F.col("other_first"), F.col("h")).otherwise(F.col("other"))
-        near = pairs.where("near").select(later.alias("h"))
-        found = near if found is None else found.unionByName(near)
-        if near.isEmpty():
-            break
-        settled = near.unionByName(pairs.select(F.col("other").alias("h"))).distinct()
-        kinds = pairs.select("h", "first", "line").dropDuplicates(["h"]).join(settled, "h", "left_anti")
-    return found.distinct()
+    pairs = written(_compared(kinds, edits), "near-lines")
+    near = pairs.where("near").select(F.col("later").alias("h")).distinct()
+    # A line that shares a segment with an earlier one is the later line of some pair, and both are in pairs.
+    met = written(kinds.join(pairs.select(F.explode(F.array("h", "other")).alias("h")).distinct(), "h", "left_semi"),
+                  "lines-with-shared-segments")
+    unsettled = written(met.join(pairs.select(F.col("later").alias("h")).distinct(), "h", "left_semi")
+                        .join(near, "h", "left_anti"), "unsettled-lines")
+    found = near
+    for longer, shorter, later in ((unsettled, met, "h"), (met, unsettled, "other")):
+        longer, shorter = segment_keys(longer, edits, True), segment_keys(shorter, edits, False)
+        crowds = _crowds(longer, shorter, CROWD)
+        few = (longer.select("h", "first", "key").join(crowds, "key", "left_anti")
+               .join(shorter.select(F.col("h").alias("other"), F.col("first").alias("other_first"), "key"), "key")
+               .where(F.col("first") > F.col("other_first") if later == "h" else F.col("first") < F.col("other_first"))
+               .select("h", "other").distinct())
+        found = found.unionByName(_judged(few, met, edits).where("near").select(F.col("later").alias("h")))
+        if not crowds.isEmpty():
+            longer, shorter = (side.join(crowds, "key", "left_semi") for side in (longer, shorter))
+            found = found.unionByName(_near_in_crowds(longer, shorter, edits, later))
+    return written(found.distinct(), "lines-near-earlier-ones")
 
 
 def _dropped(docs: DataFrame, max_edits: int | dict[int, int] = MAX_EDITS, shortest: int = SHORTEST,
