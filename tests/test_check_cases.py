@@ -110,3 +110,10 @@ def test_staffing_counts_each_employee_once_per_date_hour(spark):
                {"ts": None, "location": "Central", "employee_id": 1}])
     got = {r.hour: tuple(r)[2:] for r in summaries.staffing_by_location_hour(lines(spark, rows)).collect()}
     assert got == {10: (2, 3, 5, 1.5, 5 / 3), 11: (1, 0, 1, 0.0, None)}
+
+
+def test_repeated_rows_are_counted_only_after_the_lines_are_shuffled(spark):
+    found = quality.repeated_pos_rows(lines(spark, [{"item_id": 1}, {"item_id": 1}, {"item_id": 2}]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan[plan.rindex("Aggregate"):]
+    assert [(r.item_id, r.n_copies) for r in found.collect()] == [(1, 2)]

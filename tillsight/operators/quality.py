@@ -72,8 +72,12 @@ def namesake_employees(lines: DataFrame) -> DataFrame:
 
 
 def repeated_pos_rows(lines: DataFrame) -> DataFrame:
-    """Groups of lines equal in all nine columns (null equals null), with their size."""
-    return (lines.groupBy(*POS_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    """Groups of lines equal in all nine columns (null equals null), with their size.
+
+    Few lines have a copy, so they are shuffled before they are counted: counting where they are read would hold
+    nearly all lines of a file in memory.
+    """
+    return (lines.repartition(*POS_LINE_COLUMNS).groupBy(*POS_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
                  .where(F.col("n_copies") > 1))
 
 
