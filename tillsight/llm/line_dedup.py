@@ -7,7 +7,7 @@ indexed by its segments and looks up the few substrings that can match those of
 characters shorter. All lines are first compared with the first line that holds one of their segments, by an
 edit distance that fills a band around the diagonal. That settles most of a family with work that follows the
 number of lines, not of pairs. Lines that share a segment with an earlier one but are not settled are then compared
-with every line that shares one. Where very many do, as with a common phrase, a line must share a segment of
+with every line that shares one and holds about the same characters. Where very many do, as with a common phrase, a line must share a segment of
 the rest as well. All steps are built-in expressions and joins.
 """
 
@@ -23,7 +23,7 @@ SHORTEST = 30
 #: How many edits may lie between two lines, by the length of the shorter one from which it holds.
 MAX_EDITS = {SHORTEST: 1, 60: 2, 100: 3}
 #: From how many pairs on the lines that share a segment must share another one to be compared.
-CROWD = 10_000
+CROWD = 1_000_000
 #: How many pairs of a group one task compares before the group is dealt to several.
 PAIRS = 4_000_000
 #: Lines whose lengths differ by less have segments of one size.
@@ -134,6 +134,16 @@ def _judged(pairs: DataFrame, kinds: DataFrame, edits: dict[int, int]) -> DataFr
                     _near("line", "other_line", edits).alias("near")))
 
 
+def _marks() -> Column:
+    """A bit for each character (modulo 64) that a line holds an odd number of times. An edit changes two at most."""
+    return F.expr("aggregate(split(line, ''), 0L, (marks, c) -> marks ^ shiftleft(1L, ascii(c) % 64))")
+
+
+def _alike() -> Column:
+    """Whether the marks of two lines let them be near."""
+    return F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks"))) <= 2 * F.col("k")
+
+
 def _near(line: str, other: str, edits: dict[int, int]) -> Column:
     within = by_length(F.least(F.length(line), F.length(other)), edits)
     return F.levenshtein(line, other, max(edits.values())).between(0, within)
@@ -163,17 +173,17 @@ def _near_in_crowds(longer: DataFrame, shorter: DataFrame, edits: dict[int, int]
     for side, moved in ((longer, True), (shorter, False)):
         start, size = F.col("start"), F.col("size")
         rest = F.concat(F.substring("line", F.lit(1), start), F.substring("line", start + size + 1, F.length("line")))
-        cut = side.select("h", "first", "k", F.col("line").alias("whole"), rest.alias("line"),
+        cut = side.select("h", "first", "marks", "k", F.col("line").alias("whole"), rest.alias("line"),
                           (F.col("base") - size).alias("base"), F.col("key").alias("of"))
-        sides.append(_segments(cut, max(edits.values()), moved, F.col("of")).select("h", "first", "whole", "key"))
+        sides.append(_segments(cut, max(edits.values()), moved, F.col("of")))
     crowds, part = _crowds(*sides, PAIRS), F.pmod("h", F.col("parts"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     longer, shorter = (side.join(crowds, "key", "left").fillna(1, ["parts"]) for side in sides)
-    longer = longer.select("key", "h", "first", "whole", part.alias("row"), every.alias("column"))
+    longer = longer.select("key", "h", "first", "marks", "k", "whole", part.alias("row"), every.alias("column"))
     shorter = shorter.select("key", F.col("h").alias("other"), F.col("first").alias("other_first"),
-                             F.col("whole").alias("other_whole"), part.alias("column"), every.alias("row"))
+                             F.col("marks").alias("other_marks"), F.col("whole").alias("other_whole"), part.alias("column"), every.alias("row"))
     in_order = F.col("first") > F.col("other_first") if later == "h" else F.col("first") < F.col("other_first")
-    return (longer.join(shorter, ["key", "row", "column"]).where(in_order & _near("whole", "other_whole", edits))
+    return (longer.join(shorter, ["key", "row", "column"]).where(in_order & _alike()).where(_near("whole", "other_whole", edits))
             .select(F.col(later).alias("h")).distinct())
 
 
@@ -182,25 +192,28 @@ def _near_earlier(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
     kinds = (lines.where(F.length("line") >= min(edits))
              .groupBy("h").agg(F.min("place").alias("first"), F.any_value("line").alias("line")))
     pairs = written(_compared(kinds, edits), "near-lines")
-    near = pairs.where("near").select(F.col("later").alias("h")).distinct()
     # A line that shares a segment with an earlier one is the later line of some pair, and both are in pairs.
-    met = written(kinds.join(pairs.select(F.explode(F.array("h", "other")).alias("h")).distinct(), "h", "left_semi"),
+    later = F.col("later") == F.col("h")
+    roles = (pairs.select("later", "near", F.explode(F.array("h", "other")).alias("h"))
+             .groupBy("h").agg(F.max(later).alias("later"), F.max(later & F.col("near")).alias("near")))
+    met = written(kinds.join(roles, "h").select("h", "first", "line", _marks().alias("marks"),
+                                                     (F.col("later") & ~F.col("near")).alias("open")),
                   "lines-with-shared-segments")
-    unsettled = written(met.join(pairs.select(F.col("later").alias("h")).distinct(), "h", "left_semi")
-                        .join(near, "h", "left_anti"), "unsettled-lines")
-    found = near
-    for longer, shorter, later in ((unsettled, met, "h"), (met, unsettled, "other")):
-        longer, shorter = segment_keys(longer, edits, True), segment_keys(shorter, edits, False)
-        crowds = _crowds(longer, shorter, CROWD)
-        few = (longer.select("h", "first", "key").join(crowds, "key", "left_anti")
-               .join(shorter.select(F.col("h").alias("other"), F.col("first").alias("other_first"), "key"), "key")
-               .where(F.col("first") > F.col("other_first") if later == "h" else F.col("first") < F.col("other_first"))
-               .select("h", "other").distinct())
-        found = found.unionByName(_judged(few, met, edits).where("near").select(F.col("later").alias("h")))
-        if not crowds.isEmpty():
-            longer, shorter = (side.join(crowds, "key", "left_semi") for side in (longer, shorter))
-            found = found.unionByName(_near_in_crowds(longer, shorter, edits, later))
-    return written(found.distinct(), "lines-near-earlier-ones")
+    longer, shorter = segment_keys(met, edits, True), segment_keys(met, edits, False)
+    crowds = _crowds(longer, shorter, CROWD)
+    few = (longer.select("h", "first", "open", "marks", "k", "key").join(crowds, "key", "left_anti")
+           .join(shorter.select(F.col("h").alias("other"), F.col("first").alias("other_first"),
+                                F.col("open").alias("other_open"), F.col("marks").alias("other_marks"), "key"), "key")
+           .where(_alike())
+           .where(F.when(F.col("first") > F.col("other_first"), F.col("open"))
+                  .otherwise((F.col("h") != F.col("other")) & F.col("other_open")))
+           .select("h", "other").distinct())
+    found = pairs.unionByName(_judged(few, met, edits)).where("near").select(F.col("later").alias("h"))
+    if not crowds.isEmpty():
+        longer, shorter = (side.join(crowds, "key", "left_semi") for side in (longer, shorter))
+        found = (found.unionByName(_near_in_crowds(longer.where("open"), shorter, edits, "h"))
+                 .unionByName(_near_in_crowds(longer, shorter.where("open"), edits, "other")))
+    return found.distinct()
 
 
 def _dropped(docs: DataFrame, max_edits: int | dict[int, int] = MAX_EDITS, shortest: int = SHORTEST,
