@@ -129,3 +129,27 @@ def test_a_large_family_is_compared_with_its_first_line_only(spark):
     pairs = line_dedup._compared(kinds, {30: 3})
     assert pairs.count() < 3 * len(texts) and pairs.where("near").select("h").distinct().count() == len(texts) - 1
     assert line_dedup.repeated_lines(docs, 3).agg(F.sum("n_dropped")).first()[0] == len(texts) - 1
+
+
+def test_lines_of_other_lengths_are_not_alike(spark):
+    line = "A notice that stands in several documents."
+    rows = [(line, line + "aaaa", False), (line, line + "a", True), (line, line.replace("v", "w"), True), (line, line[1:], True)]
+    pairs = spark.createDataFrame(rows, "line string, next string, alike boolean")
+    pairs = pairs.select("alike", "next", F.lit(1).alias("k"), line_dedup._marks().alias("marks"), F.length("line").alias("n_chars"))
+    pairs = pairs.withColumnRenamed("next", "line").select("*", line_dedup._marks().alias("other_marks"),
+                                                           F.length("line").alias("other_n_chars"))
+    assert [r.got == r.alike for r in pairs.select("alike", line_dedup._alike().alias("got")).collect()] == [True] * 4
+
+
+def test_long_lines_are_gathered_from_the_documents_once(spark, monkeypatch, tmp_path):
+    documents(spark, [f"A notice that stands in document {i}, and in others." for i in range(3)]).write.parquet(f"{tmp_path}/docs")
+    keep, reads = line_dedup.written, []
+
+    def written(df, name):
+        reads.append(any(f"{tmp_path}/docs" in path for path in df.inputFiles()))
+        return keep(df, name)
+
+    monkeypatch.setattr(line_dedup, "written", written)
+    lines = line_dedup.hashed_lines(spark.read.parquet(f"{tmp_path}/docs"), "doc_id", "text")
+    near = line_dedup._near_earlier(lines.withColumn("place", F.struct("doc_id", "of_text", "at")), {30: 1})
+    assert near.count() == 2 and reads.count(True) == 1

@@ -68,17 +68,18 @@ def _segments(based: DataFrame, most: int, moved: bool, within: Column) -> DataF
     segment that the other holds moved by at most as many characters as segments lie before it, counted from the
     nearer end.
     """
-    size, k, cuts = F.col("size"), F.col("k"), []
+    size, k, keys, starts = F.col("size"), F.col("k"), [], []
     for i in range(most // 2 + 1):
         head, tail = size * i, F.length("line") - size * (i + 1)
         for name, start, used in ((i, head, k >= 2 * i), (-i - 1, tail, k >= 2 * i + 1)):
-            cuts += [F.when(used, F.struct(
-                F.xxhash64(within, F.lit(name), "base", F.substring("line", start + shift + 1, size)).alias("key"),
-                (start + shift).alias("start"))) for shift in (range(-i, i + 1) if moved else [0])]
+            for shift in (range(-i, i + 1) if moved else [0]):
+                starts.append(start + shift)
+                keys.append(F.when(used, F.xxhash64(within, F.lit(name), "base", F.substring("line", start + shift + 1, size))))
     others = [c for c in based.columns if c not in ("key", "start", "size")]
+    # Starts are found after the rows are made, so that they cost nothing where only keys are used.
     return (based.withColumn("size", F.floor(F.col("base") / (k + 1)).cast("int"))
-            .select(*others, "size", F.explode(F.array(*cuts)).alias("cut")).where("cut is not null")
-            .select(*others, "size", "cut.key", "cut.start"))
+            .select(*others, "size", F.posexplode(F.array(*keys)).alias("cut", "key")).where("key is not null")
+            .select(*others, "size", "key", F.get(F.array(*starts), F.col("cut")).alias("start")))
 
 
 def segment_keys(lines: DataFrame, edits: dict[int, int], moved: bool) -> DataFrame:
@@ -127,21 +128,27 @@ def repeated_lines(docs: DataFrame, max_edits: int | dict[int, int] = MAX_EDITS,
 
 
 def _judged(pairs: DataFrame, kinds: DataFrame, edits: dict[int, int]) -> DataFrame:
-    """Pairs of lines (``h``, ``other``) with the hash of the ``later`` one and whether the two are ``near``."""
+    """Pairs of lines (``h``, ``other``) with the place and text of both, the hash of the ``later`` one and whether the
+    two are ``near``."""
     others = kinds.select(F.col("h").alias("other"), F.col("first").alias("other_first"), F.col("line").alias("other_line"))
     return (pairs.join(kinds.select("h", "first", "line"), "h").join(others, "other")
-            .select("h", "other", F.when(F.col("first") > F.col("other_first"), F.col("h")).otherwise(F.col("other")).alias("later"),
+            .select("h", "first", "line", "other", "other_first", "other_line",
+                    F.when(F.col("first") > F.col("other_first"), F.col("h")).otherwise(F.col("other")).alias("later"),
                     _near("line", "other_line", edits).alias("near")))
 
 
 def _marks() -> Column:
-    """A bit for each character (modulo 64) that a line holds an odd number of times. An edit changes two at most."""
+    """A bit for each character (modulo 64) that a line holds an odd number of times."""
     return F.expr("aggregate(split(line, ''), 0L, (marks, c) -> marks ^ shiftleft(1L, ascii(c) % 64))")
 
 
 def _alike() -> Column:
-    """Whether the marks of two lines let them be near."""
-    return F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks"))) <= 2 * F.col("k")
+    """Whether the marks and lengths of two lines let them be near.
+
+    An edit changes two marks at most, or one and the length.
+    """
+    marks = F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks")))
+    return marks + F.abs(F.col("n_chars") - F.col("other_n_chars")) <= 2 * F.col("k")
 
 
 def _near(line: str, other: str, edits: dict[int, int]) -> Column:
@@ -173,15 +180,16 @@ def _near_in_crowds(longer: DataFrame, shorter: DataFrame, edits: dict[int, int]
     for side, moved in ((longer, True), (shorter, False)):
         start, size = F.col("start"), F.col("size")
         rest = F.concat(F.substring("line", F.lit(1), start), F.substring("line", start + size + 1, F.length("line")))
-        cut = side.select("h", "first", "marks", "k", F.col("line").alias("whole"), rest.alias("line"),
+        cut = side.select("h", "first", "marks", "n_chars", "k", F.col("line").alias("whole"), rest.alias("line"),
                           (F.col("base") - size).alias("base"), F.col("key").alias("of"))
         sides.append(_segments(cut, max(edits.values()), moved, F.col("of")))
     crowds, part = _crowds(*sides, PAIRS), F.pmod("h", F.col("parts"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     longer, shorter = (side.join(crowds, "key", "left").fillna(1, ["parts"]) for side in sides)
-    longer = longer.select("key", "h", "first", "marks", "k", "whole", part.alias("row"), every.alias("column"))
+    longer = longer.select("key", "h", "first", "marks", "n_chars", "k", "whole", part.alias("row"), every.alias("column"))
     shorter = shorter.select("key", F.col("h").alias("other"), F.col("first").alias("other_first"),
-                             F.col("marks").alias("other_marks"), F.col("whole").alias("other_whole"), part.alias("column"), every.alias("row"))
+                             F.col("marks").alias("other_marks"), F.col("n_chars").alias("other_n_chars"),
+                             F.col("whole").alias("other_whole"), part.alias("column"), every.alias("row"))
     in_order = F.col("first") > F.col("other_first") if later == "h" else F.col("first") < F.col("other_first")
     return (longer.join(shorter, ["key", "row", "column"]).where(in_order & _alike()).where(_near("whole", "other_whole", edits))
             .select(F.col(later).alias("h")).distinct())
@@ -193,17 +201,18 @@ def _near_earlier(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
              .groupBy("h").agg(F.min("place").alias("first"), F.any_value("line").alias("line")))
     pairs = written(_compared(kinds, edits), "near-lines")
     # A line that shares a segment with an earlier one is the later line of some pair, and both are in pairs.
+    both = pairs.select("h", "first", "line", "later", "near").unionAll(
+        pairs.select("other", "other_first", "other_line", "later", "near"))
     later = F.col("later") == F.col("h")
-    roles = (pairs.select("later", "near", F.explode(F.array("h", "other")).alias("h"))
-             .groupBy("h").agg(F.max(later).alias("later"), F.max(later & F.col("near")).alias("near")))
-    met = written(kinds.join(roles, "h").select("h", "first", "line", _marks().alias("marks"),
-                                                     (F.col("later") & ~F.col("near")).alias("open")),
-                  "lines-with-shared-segments")
+    met = written(both.groupBy("h").agg(F.any_value("first").alias("first"), F.any_value("line").alias("line"),
+                                        (F.max(later) & ~F.max(later & F.col("near"))).alias("open"))
+                  .withColumns({"marks": _marks(), "n_chars": F.length("line")}), "lines-with-shared-segments")
     longer, shorter = segment_keys(met, edits, True), segment_keys(met, edits, False)
     crowds = _crowds(longer, shorter, CROWD)
-    few = (longer.select("h", "first", "open", "marks", "k", "key").join(crowds, "key", "left_anti")
+    few = (longer.select("h", "first", "open", "marks", "n_chars", "k", "key").join(crowds, "key", "left_anti")
            .join(shorter.select(F.col("h").alias("other"), F.col("first").alias("other_first"),
-                                F.col("open").alias("other_open"), F.col("marks").alias("other_marks"), "key"), "key")
+                                F.col("open").alias("other_open"), F.col("marks").alias("other_marks"),
+                                F.col("n_chars").alias("other_n_chars"), "key"), "key")
            .where(_alike())
            .where(F.when(F.col("first") > F.col("other_first"), F.col("open"))
                   .otherwise((F.col("h") != F.col("other")) & F.col("other_open")))
