@@ -60,7 +60,7 @@ def test_dropped_lines_have_an_earlier_one_and_few_near_ones_stay(spark, seed, k
 
 
 @pytest.mark.parametrize("crowd, pairs", [(10_000, 4_000_000), (0, 4_000_000), (0, 2)])
-@pytest.mark.parametrize("k", [1, 2, 3])
+@pytest.mark.parametrize("k", [1, 2, 3, 4])
 def test_every_line_near_an_earlier_one_goes_where_many_unlike_lines_share_a_phrase(spark, monkeypatch, k, crowd, pairs):
     monkeypatch.setattr(line_dedup, "CROWD", crowd)
     monkeypatch.setattr(line_dedup, "PAIRS", pairs)
@@ -131,6 +131,23 @@ def test_a_large_family_is_compared_with_its_first_line_only(spark):
     assert line_dedup.repeated_lines(docs, 3).agg(F.sum("n_dropped")).first()[0] == len(texts) - 1
 
 
+def test_copies_changed_at_different_places_are_not_compared_in_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    notice = "".join(rng.choice("abcdefgh ") for _ in range(400))  # made up for the test
+    lines = [notice] + [notice[:at] + "".join(rng.sample("KLMNOPQRSTUVWXYZ", 4)) + notice[at:] for at in range(0, 400, 4)]
+    lines += [line[:200] + "x" + line[201:390] + "yz" + line[390:] for line in lines[1:4]]
+    keep, compared = line_dedup._judged, []
+
+    def judged(pairs, *rest):
+        compared.append(pairs.count())
+        return keep(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_judged", judged)
+    got = repeated_lines(documents(spark, lines), 3).collect()
+    assert {r.doc_id for r in got if r.n_dropped} == {101, 102, 103}
+    assert sum(compared) < 2500  # of 5,356 pairs
+
+
 def test_lines_of_other_lengths_are_not_alike(spark):
     line = "A notice that stands in several documents."
     rows = [(line, line + "aaaa", False), (line, line + "a", True), (line, line.replace("v", "w"), True), (line, line[1:], True)]

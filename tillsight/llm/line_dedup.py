@@ -7,8 +7,9 @@ indexed by its segments and looks up the few substrings that can match those of
 characters shorter. All lines are first compared with the first line that holds one of their segments, by an
 edit distance that fills a band around the diagonal. That settles most of a family with work that follows the
 number of lines, not of pairs. Lines that share a segment with an earlier one but are not settled are then compared
-with every line that shares one and holds about the same characters. Where very many do, as with a common phrase, a line must share a segment of
-the rest as well. All steps are built-in expressions and joins.
+with every line that shares one and holds about the same characters. Where many do, as with the copies of a notice that were each
+changed elsewhere, lines are only compared if they differ at one place, or by a single edit at the first or last place where they
+differ: two lines within three edits always do. All steps are built-in expressions and joins.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from tillsight.sources.tables import written
 SHORTEST = 30
 #: How many edits may lie between two lines, by the length of the shorter one from which it holds.
 MAX_EDITS = {SHORTEST: 1, 60: 2, 100: 3}
-#: From how many pairs on the lines that share a segment must share another one to be compared.
-CROWD = 1_000_000
+#: From how many pairs on the lines that share a segment are compared by the places where they differ.
+CROWD = 4_000
+#: How many equal characters after an edit set it apart from the next one.
+RUN = 4
 #: How many pairs of a group one task compares before the group is dealt to several.
 PAIRS = 4_000_000
 #: Lines whose lengths differ by less have segments of one size.
@@ -174,6 +177,79 @@ def _crowds(longer: DataFrame, shorter: DataFrame, pairs: int) -> DataFrame:
     return written(n.select("key", F.ceil(F.sqrt(F.col("n") / PAIRS)).cast("int").alias("parts")), "shared-segments")
 
 
+def _other(lines: DataFrame) -> DataFrame:
+    return lines.withColumnsRenamed({"h": "other", **{c: f"other_{c}" for c in ("first", "open", "marks", "n_chars", "next", "block")}})
+
+
+def _undecided() -> Column:
+    """Whether a pair, met with the longer line first, may be near and would settle the later line."""
+    longer = F.struct("n_chars", "first") > F.struct("other_n_chars", "other_first")
+    return longer & _alike() & F.when(F.col("first") > F.col("other_first"), F.col("open")).otherwise(F.col("other_open"))
+
+
+def _places(based: DataFrame, backwards: bool = False) -> DataFrame:
+    """A row for every few characters of a line: a hash of all ``before``, the ``next`` ones and the ``block`` they begin.
+
+    ``around`` is a hash of all but a stretch from there on that holds up to k edits with short runs between them.
+    Steps are wider in long lines, so that the work follows their length.
+    """
+    line, at, step, k = F.col("line"), F.col("at"), F.col("step"), F.col("k")
+    rows = (based.withColumn("line", F.reverse("line") if backwards else line)
+            .withColumn("step", F.greatest(F.lit(4), F.floor(F.col("base") / 32)).cast("int"))
+            .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("line"), step)))
+            .withColumn("before", F.xxhash64("base", "at", F.substring(line, F.lit(1), at))))
+    after = F.greatest(F.lit(0), F.col("base") - at - step - (k - 1) * (step + RUN) - k)
+    return rows.select("h", "first", "open", "marks", "n_chars", "k", "step", "before", F.substring(line, at + 1, step).alias("next"),
+                       F.substring(line, at + 1, step + RUN).alias("block"),
+                       F.xxhash64("before", F.substring(line, F.length(line) - after + 1, after)).alias("around"))
+
+
+def _forks(longer: DataFrame, shorter: DataFrame, backwards: bool = False) -> list[DataFrame]:
+    """The places of both sides up to which lines are equal that go on differently."""
+    sides = [_places(side, backwards) for side in (longer, shorter)]
+    forks = sides[0].groupBy("before").agg(F.min("next").alias("a"), F.max("next").alias("b")).where("a != b").select("before")
+    return [written(side.join(forks, "before", "left_semi"), "line-places") for side in sides]
+
+
+def _one_edit_first(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Pairs of lines that are equal up to a single edit and for a run after it."""
+    def cut(places: DataFrame) -> DataFrame:
+        block, size = F.col("block"), F.col("step") + RUN
+        less = F.transform(F.sequence(F.lit(0), F.col("step") - 1),
+                           lambda i: F.concat(F.substring(block, F.lit(1), i), F.substring(block, i + 2, size)))
+        every = F.array_distinct(F.array_append(less, F.substring(block, F.lit(1), size - 1)))
+        return places.select("before", "next", "block", "step").distinct().select("before", "next", "block", F.explode(every).alias("cut"))
+
+    # Blocks are matched before lines, as most lines hold the same ones.
+    blocks = (cut(longer).join(_other(cut(shorter)), ["before", "cut"]).where("next != other_next")
+              .select("before", "block", "other_block").distinct())
+    return (longer.join(blocks, ["before", "block"]).drop("k", "next").join(_other(shorter), ["before", "other_block"])
+            .where(_undecided()).select("h", "other"))
+
+
+def _one_place(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Pairs of lines that are equal but for one short stretch."""
+    sides = [side.select("h", "first", "open", "marks", "n_chars", "k", "next", F.col("around").alias("key")).where("k > 1")
+             for side in (longer, shorter)]
+    crowds, part = _crowds(*sides, PAIRS), F.pmod("h", F.col("parts"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    longer, shorter = (side.join(crowds, "key", "left").fillna(1, ["parts"]) for side in sides)
+    longer = longer.select("*", part.alias("row"), every.alias("column"))
+    shorter = _other(shorter.select("*", part.alias("column"), every.alias("row")).drop("k", "parts"))
+    return (longer.join(shorter, ["key", "row", "column"]).where(F.col("next") != F.col("other_next")).where(_undecided())
+            .select("h", "other"))
+
+
+def _pairs_by_place(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
+    """Pairs of lines among which are all within up to three edits.
+
+    Of three edits, the first or the last one stands alone, or all are close together.
+    """
+    longer, shorter = (_based(lines, edits, moved) for moved in (True, False))
+    ahead, back = _forks(longer, shorter), _forks(longer.where("k > 2"), shorter.where("k > 2"), backwards=True)
+    return _one_place(*ahead).unionByName(_one_edit_first(*ahead)).unionByName(_one_edit_first(*back))
+
+
 def _near_in_crowds(longer: DataFrame, shorter: DataFrame, edits: dict[int, int], later: str) -> DataFrame:
     """Hashes of the later lines of near pairs among segments that very many lines share."""
     sides = []
@@ -210,15 +286,15 @@ def _near_earlier(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
     longer, shorter = segment_keys(met, edits, True), segment_keys(met, edits, False)
     crowds = _crowds(longer, shorter, CROWD)
     few = (longer.select("h", "first", "open", "marks", "n_chars", "k", "key").join(crowds, "key", "left_anti")
-           .join(shorter.select(F.col("h").alias("other"), F.col("first").alias("other_first"),
-                                F.col("open").alias("other_open"), F.col("marks").alias("other_marks"),
-                                F.col("n_chars").alias("other_n_chars"), "key"), "key")
-           .where(_alike())
-           .where(F.when(F.col("first") > F.col("other_first"), F.col("open"))
-                  .otherwise((F.col("h") != F.col("other")) & F.col("other_open")))
-           .select("h", "other").distinct())
-    found = pairs.unionByName(_judged(few, met, edits)).where("near").select(F.col("later").alias("h"))
-    if not crowds.isEmpty():
+           .join(_other(shorter.select("h", "first", "open", "marks", "n_chars", "key")), "key")
+           .where(_undecided()).select("h", "other"))
+    by_place = max(edits.values()) <= 3
+    crowded = not crowds.isEmpty()
+    if crowded and by_place:
+        many = longer.join(crowds, "key", "left_semi").select("h").unionAll(shorter.join(crowds, "key", "left_semi").select("h"))
+        few = few.unionByName(_pairs_by_place(written(met.join(many, "h", "left_semi"), "crowded-lines"), edits))
+    found = pairs.unionByName(_judged(few.distinct(), met, edits)).where("near").select(F.col("later").alias("h"))
+    if crowded and not by_place:
         longer, shorter = (side.join(crowds, "key", "left_semi") for side in (longer, shorter))
         found = (found.unionByName(_near_in_crowds(longer.where("open"), shorter, edits, "h"))
                  .unionByName(_near_in_crowds(longer, shorter.where("open"), edits, "other")))
