@@ -139,6 +139,20 @@ def test_uniform_names_keep_every_line(spark, menu):
         ("east side", 2, 9, "B", "Item 2"), ("east side", 2, 9, "B", "Item 2"), ("north ", 2, 9, "B", "Item 2")])
 
 
+def test_uniform_names_are_counted_in_one_pass(spark, menu, tmp_path):
+    rows = [{"location": place, "employee_id": n, "employee_name": name} for place, n, name in [
+        ("North", 7, "Ann"), ("north", 7, "ann"), ("north", 7, "ann"), (None, None, None), ("", 8, ""), (None, None, "Walk-in")]]
+    lines(spark, rows).write.parquet(str(tmp_path / "sale-lines"))
+    df = spark.read.parquet(str(tmp_path / "sale-lines"))
+    got = main_names.uniform_names(df, menu)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [ts#") == 1
+    assert Counter((r.location, r.employee_id, r.employee_name) for r in got.collect()) == Counter([
+        ("north", 7, "ann"), ("north", 7, "ann"), ("north", 7, "ann"), (None, None, None), ("", 8, ""), (None, None, "Walk-in")])
+    counts = main_names.text_counts(df)
+    for names in (main_names.store_names, main_names.employee_names):
+        assert Counter(names(counts, "n_lines").collect()) == Counter(names(df).collect())
+
+
 def test_a_published_table_is_replaced_as_a_whole(spark):
     old = published(spark.range(3), "published_numbers")
     published(spark.range(5), "published_numbers")

Count store and employee names of clean_sales_table in one pass

Symptom: clean_sales_table read all sale lines three times to give them uniform names, and shuffled every line by store and again by employee.
Evidence: On 7.1 million lines it read 63.1 million rows, shuffled 710 MB and took 747 CPU seconds a GB of input.
Fix: Lines are counted per store text and per employee name in one pass, and the counts are written. Their size is then known, so Spark sends small name lists to the lines; lists over the broadcast limit still use a shuffled join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1300 -> 1021 s, shuffle 6.53 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.70 GB, longest task 20 -> 31 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 6516 -> 4805 s, shuffle 39.51 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 22.47 -> 16.37 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 1315 -> 972 s, shuffle 7.11 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.69 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import folded_text
+from tillsight.sources.tables import written
 
 
 def _most_frequent(text: str) -> Column:
@@ -13,21 +14,34 @@ def _most_frequent(text: str) -> Column:
     return F.min(F.struct((-F.col("n_lines")).alias("fewer"), F.col(text).alias("text")))
 
 
-def store_names(lines: DataFrame) -> DataFrame:
+def text_counts(lines: DataFrame) -> DataFrame:
+    """``location, employee_id, employee_name, n_lines``: lines per location text, and lines per name of each employee id.
+
+    One pass counts both. A row has nulls in the columns that it doesn't count by, so there are as many rows as
+    location texts and employee names together, not one for each pair.
+    """
+    names = ["employee_id", "employee_name"]
+    return lines.groupingSets([["location"], names], "location", *names).agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def store_names(lines: DataFrame, n_lines: str = "1") -> DataFrame:
     """``location, store``: for each location text the spelling that most lines of that store carry.
 
     Texts that differ only in case or white space are one store. Lines are counted per text first, so the
-    choice among spellings sees one row for each.
+    choice among spellings sees one row for each. ``n_lines`` is how many lines a row stands for.
     """
-    per_text = lines.where(F.col("location").isNotNull()).groupBy("location").agg(F.count(F.lit(1)).alias("n_lines"))
+    per_text = lines.where(F.col("location").isNotNull()).groupBy("location").agg(F.sum(F.expr(n_lines)).alias("n_lines"))
     best = _most_frequent("location").over(Window.partitionBy(folded_text("location")))
     return per_text.select("location", best["text"].alias("store"))
 
 
-def employee_names(lines: DataFrame) -> DataFrame:
-    """``employee_id, main_name``: the name on most lines of each employee id that has one, as stored."""
+def employee_names(lines: DataFrame, n_lines: str = "1") -> DataFrame:
+    """``employee_id, main_name``: the name on most lines of each employee id that has one, as stored.
+
+    ``n_lines`` is how many lines a row stands for.
+    """
     return (lines.where(F.col("employee_id").isNotNull() & F.col("employee_name").isNotNull())
-                 .groupBy("employee_id", "employee_name").agg(F.count(F.lit(1)).alias("n_lines"))
+                 .groupBy("employee_id", "employee_name").agg(F.sum(F.expr(n_lines)).alias("n_lines"))
                  .groupBy("employee_id").agg(_most_frequent("employee_name")["text"].alias("main_name")))
 
 
@@ -36,8 +50,13 @@ def uniform_names(lines: DataFrame, menu: DataFrame) -> DataFrame:
 
     An item is named as on the menu. A line without an employee id, or with an item id that isn't on the menu, keeps
     its text. An employee without any recorded name has none.
+
+    The counts behind the names are written first: the lines are read once for them, and Spark knows how small they
+    are, so it can send the names to the lines instead of shuffling every line by store and by employee.
     """
-    named = (lines.join(store_names(lines), "location", "left").join(employee_names(lines), "employee_id", "left")
+    counts = written(text_counts(lines), "text-counts")
+    named = (lines.join(store_names(counts, "n_lines"), "location", "left")
+                  .join(employee_names(counts, "n_lines"), "employee_id", "left")
                   .join(menu.select("item_id", F.col("item").alias("menu_name")), "item_id", "left"))
     columns = {"location": F.col("store"), "item": F.coalesce("menu_name", "item"),
                "employee_name": F.when(F.col("employee_id").isNull(), F.col("employee_name")).otherwise(F.col("main_name"))}
