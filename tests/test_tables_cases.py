@@ -51,6 +51,24 @@ def test_load_once_is_idempotent_and_skips_loaded_files(spark, tmp_path):
     assert first == again == later == 3
 
 
+def test_a_load_reads_its_lines_twice(spark, tmp_path):
+    """Once to list the new files, once to copy their rows. Lines without a file or an arrival time are not loaded."""
+    path, seen = str(tmp_path / "once"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    odd = lines(spark, [{"source_file": None}, {"source_file": "c", "ingested_at": None}, {"source_file": "a", "ingested_at": None}])
+    df = _files(spark).unionByName(odd)
+    loaded = sale_tables.load_files_once(spark, df.mapInArrow(counted, df.schema), path, "r1")
+    assert seen.value == 2 * df.count()
+    assert sorted((r.source_file, r.ingested_at.day) for r in loaded.collect()) == [("a", 1), ("a", 1), ("b", 2)]
+    ledger = spark.read.parquet(f"{path}/_loaded_files").select("source_file", "load_date", "n_rows", "run_id")
+    assert sorted(map(tuple, ledger.collect())) == [("a", dt.date(2024, 3, 1), 2, "r1"), ("b", dt.date(2024, 3, 2), 1, "r1")]
+
+
 def test_read_transactions_uses_declared_schema(spark, tmp_path):
     f = tmp_path / "till.csv"
     # Made-up till file for the test.

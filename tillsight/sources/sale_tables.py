List new till files once in load_pos_files_once and load by that list

Symptom: load_pos_files_once read the till lines four times and its own copy of them once more before it handed back the table.
Evidence: On 6.8 million lines it read 41.0 million rows, shuffled 350 MB and took 414 CPU seconds a GB of input. The first load of each file was worked out for the check for new files and again for the copy, and the ledger was counted from the written rows.
Fix: One pass over two columns lists the new files with their load date and row count. The list is written, then picks the rows to copy and becomes the run's part of the ledger. Spark knows its size, so a short list is broadcast and the lines aren't shuffled.
Effect: at 1 GB of input CPU 750 -> 574 s, shuffle 3.41 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.10 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 34 -> 68 MB; at 6 GB of input CPU 3360 -> 2694 s, shuffle 20.45 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 20.14 -> 12.61 GB, longest task 21 -> 30 s, peak JVM execution memory of a task 38 -> 69 MB; with hot keys, at 1 GB of input CPU 698 -> 586 s, shuffle 3.50 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.09 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 34 -> 68 MB.

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillsight.schema import POS_LINE_COLUMNS, POS_LINE_SCHEMA, TRANSACTION_COLUMNS
-from tillsight.session import checkpoint_root
-from tillsight.sources.tables import path_exists
+from tillsight.sources.tables import path_exists, written
 
 TRANSACTION_DDL = ("ts TIMESTAMP_NTZ, location STRING, item_id BIGINT, employee_id BIGINT, "
                    "employee_name STRING, item STRING, price DOUBLE")
@@ -34,17 +33,26 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def first_loads(lines: DataFrame) -> DataFrame:
+def first_load_dates(lines: DataFrame) -> DataFrame:
+    """``source_file, load_date, n_rows``: each till file's earliest ingest date and its rows of that date."""
+    return (lines.where(F.col("source_file").isNotNull() & F.col("ingested_at").isNotNull())
+                 .groupBy("source_file", F.to_date("ingested_at").alias("load_date"))
+                 .agg(F.count(F.lit(1)).alias("n_rows"))
+                 .groupBy("source_file")
+                 .agg(F.min("load_date").alias("load_date"), F.min_by("n_rows", "load_date").alias("n_rows")))
+
+
+def first_loads(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Rows of each till file's first load: those ingested on the file's earliest ingest date.
 
     Later reloads of a file are left out; repeats within the first load stay.
     The per-file earliest date is a small aggregate joined back on the file
     name, so a very large file is never gathered into one window partition.
+    ``files`` limits the rows to some files, given as by :func:`first_load_dates`.
     """
-    first = (lines.groupBy("source_file")
-                  .agg(F.min(F.to_date("ingested_at")).alias("first_load_date")))
-    return (lines.join(first, "source_file")
-                 .where(F.to_date("ingested_at") == F.col("first_load_date"))
+    files = first_load_dates(lines) if files is None else files
+    return (lines.withColumn("load_date", F.to_date("ingested_at"))
+                 .join(files, ["source_file", "load_date"], "left_semi")
                  .select(*POS_LINE_COLUMNS))
 
 
@@ -84,28 +92,19 @@ def load_files_once(spark: SparkSession, lines: DataFrame, table_path: str, run_
     duplicated, and files recorded by other runs are skipped.
     """
     ledger_path = _ledger_path(table_path)
-    data_path = _data_path(table_path)
-    candidates = first_loads(lines)
-    try:
-        done = _read_ledger(spark, table_path).where(F.col("run_id") != F.lit(run_id)).select("source_file")
-        # The list of loaded files is small; checkpointing it cuts the plan off the ledger folder
-        # that this run writes to.
-        checkpoint_root(spark)
-        candidates = candidates.join(done.distinct().checkpoint(), "source_file", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    if candidates.isEmpty():  # what an earlier start of this run left behind was loaded by another run since
+    files = first_load_dates(lines)
+    if path_exists(spark, ledger_path):
+        done = _read_ledger(spark, table_path).where(F.col("run_id") != F.lit(run_id))
+        files = files.join(done, "source_file", "left_anti")
+    # The list of new files is small next to their lines. Written, it is made once, serves as this run's
+    # part of the ledger, and doesn't depend on the ledger folder that this run writes to.
+    files = written(files, "new-files")
+    if files.isEmpty():  # what an earlier start of this run left behind was loaded by another run since
         return read_loaded_lines(spark, table_path)
-    (candidates.withColumn("run_id", F.lit(run_id))
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("run_id").parquet(data_path))
-    written = _read_runs(spark, table_path).where(F.col("run_id") == F.lit(run_id))
-    (written.groupBy("source_file")
-            .agg(F.min(F.to_date("ingested_at")).alias("load_date"), F.count(F.lit(1)).alias("n_rows"))
-            .withColumn("run_id", F.lit(run_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id").parquet(ledger_path))
+    for rows, path in ((first_loads(lines, files), _data_path(table_path)), (files, ledger_path)):  # the ledger last
+        (rows.withColumn("run_id", F.lit(run_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("run_id").parquet(path))
     return read_loaded_lines(spark, table_path)
 
 
